@@ -80,6 +80,6 @@ def assert_same_rows(actual, expected) -> None:
                 if math.isnan(va):
                     assert isinstance(ve, float) and math.isnan(ve), (ra, re_)
                 else:
-                    assert abs(va - float(ve)) <= 1e-6 * max(1.0, abs(va)), (ra, re_)
+                    assert abs(va - float(ve)) <= 1e-6, (ra, re_)
             else:
                 assert va == ve, (ra, re_)

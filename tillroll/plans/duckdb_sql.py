@@ -219,3 +219,68 @@ PROFIT_BY_CATEGORY_SUBCATEGORY = _WITH_STAR + """
 SELECT category, sub_category, COUNT(*) AS lines, SUM(quantity) AS quantity,
        CAST(SUM(CAST(profit AS DECIMAL(38, 2))) AS DOUBLE) AS profit
 FROM star GROUP BY category, sub_category"""
+
+AGGREGATE_LAYER_PUBLISH = PROFIT_AGGREGATE
+
+SCAN_TABLE = STANDARDIZE_CUSTOMERS
+
+SINK_TABLE_OVERWRITE = STANDARDIZE_ORDERS
+
+# A CSV round trip reads the empty string back as NULL.
+SINK_CSV = """
+SELECT nullif(customer_id, '') AS customer_id, nullif(customer_name, '') AS customer_name,
+       nullif(email, '') AS email, nullif(phone, '') AS phone, nullif(address, '') AS address,
+       nullif(segment, '') AS segment, nullif(country, '') AS country, nullif(city, '') AS city,
+       nullif(state, '') AS state, nullif(postal_code, '') AS postal_code,
+       nullif(region, '') AS region
+FROM customer_rows"""
+
+_EXACT = "CAST(SUM(CAST({} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+RAW_LAYER_PUBLISH = """
+SELECT 'products_raw' AS table_name, COUNT(*) AS row_count, 6 AS column_count FROM product_rows
+UNION ALL SELECT 'customers_raw', COUNT(*), 11 FROM customer_rows
+UNION ALL SELECT 'orders_raw', COUNT(*), 11 FROM order_rows"""
+
+ENRICHED_LAYER_PUBLISH = _WITH_STAR + f"""
+SELECT 'products_enriched' AS table_name, COUNT(*) AS row_count,
+       COUNT(DISTINCT product_id) AS distinct_keys, CAST(NULL AS DOUBLE) AS profit_total FROM pdim
+UNION ALL SELECT 'customers_enriched', COUNT(*), COUNT(DISTINCT customer_id), NULL FROM cdim
+UNION ALL SELECT 'orders_custom_enriched', COUNT(*), COUNT(DISTINCT order_id),
+       {_EXACT.format('profit')} FROM star"""
+
+SINK_LAYER = _WITH_STAR + """
+SELECT 'products' AS entity, 'products_enriched' AS table_name, COUNT(*) AS row_count FROM pdim
+UNION ALL SELECT 'customers', 'customers_enriched', COUNT(*) FROM cdim
+UNION ALL SELECT 'orders', 'orders_custom_enriched', COUNT(*) FROM star"""
+
+SNAPSHOT_REFRESH = _WITH_AGGREGATE + f"""
+SELECT 'products_raw' AS table_name, COUNT(*) AS row_count,
+       CAST(NULL AS DOUBLE) AS profit_total FROM product_rows
+UNION ALL SELECT 'customers_raw', COUNT(*), NULL FROM customer_rows
+UNION ALL SELECT 'orders_raw', COUNT(*), {_EXACT.format('profit')} FROM facts
+UNION ALL SELECT 'products_enriched', COUNT(*), NULL FROM pdim
+UNION ALL SELECT 'customers_enriched', COUNT(*), NULL FROM cdim
+UNION ALL SELECT 'orders_custom_enriched', COUNT(*), {_EXACT.format('profit')} FROM star
+UNION ALL SELECT 'year_cat_sub_cat_cust_aggregate', COUNT(*), {_EXACT.format('total_profit')}
+FROM agg"""
+
+LAYER_RECONCILIATION = _WITH_AGGREGATE + f""",
+stages AS (
+  SELECT 'orders_raw' AS stage, COUNT(*) AS rows, {_EXACT.format('profit')} AS profit_total
+  FROM facts
+  UNION ALL SELECT 'order_facts', COUNT(*), {_EXACT.format('profit')} FROM facts
+  UNION ALL SELECT 'star_join', COUNT(*), {_EXACT.format('profit')} FROM star
+  UNION ALL SELECT 'profit_aggregate', COUNT(*), {_EXACT.format('total_profit')} FROM agg
+  UNION ALL SELECT 'profit_by_year', COUNT(DISTINCT year) + MAX(CASE WHEN year IS NULL THEN 1 ELSE 0 END),
+       {_EXACT.format('total_profit')} FROM agg
+  UNION ALL SELECT 'profit_by_year_category',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT year, category FROM agg)), {_EXACT.format('total_profit')} FROM agg
+  UNION ALL SELECT 'profit_by_customer',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT customer_name FROM agg)), {_EXACT.format('total_profit')} FROM agg
+  UNION ALL SELECT 'profit_by_year_customer',
+       (SELECT COUNT(*) FROM (SELECT DISTINCT year, customer_name FROM agg)), {_EXACT.format('total_profit')} FROM agg
+)
+SELECT stage, rows, profit_total,
+       coalesce(profit_total = (SELECT profit_total FROM stages WHERE stage = 'orders_raw'), false) AS balanced
+FROM stages"""
