@@ -284,3 +284,73 @@ stages AS (
 SELECT stage, rows, profit_total,
        coalesce(profit_total = (SELECT profit_total FROM stages WHERE stage = 'orders_raw'), false) AS balanced
 FROM stages"""
+
+_VALID = "({0} IS NOT NULL AND trim({0}, ' ') <> '')"
+
+
+def _key_profile(source: str, column: str) -> str:
+    valid = _VALID.format("k")
+    return f"""
+SELECT '{source}' AS source, '{column}' AS key_column, SUM(n) AS rows,
+       COALESCE(SUM(n) FILTER (WHERE k IS NULL), 0) AS null_keys,
+       COALESCE(SUM(n) FILTER (WHERE k IS NOT NULL AND trim(k, ' ') = ''), 0) AS blank_keys,
+       COALESCE(SUM(n) FILTER (WHERE {valid} AND k <> trim(k, ' ')), 0) AS padded_keys,
+       COUNT(*) FILTER (WHERE {valid}) AS distinct_valid,
+       COUNT(*) FILTER (WHERE {valid} AND n > 1) AS repeated_valid
+FROM (SELECT {column} AS k, COUNT(*) AS n FROM {source} GROUP BY 1)"""
+
+
+KEY_QUALITY_PROFILE = " UNION ALL ".join([
+    _key_profile("product_rows", "product_id"),
+    _key_profile("customer_rows", "customer_id"),
+    _key_profile("order_rows", "customer_id"),
+    _key_profile("order_rows", "product_id"),
+])
+
+ORPHAN_ORDER_KEYS = "WITH " + ",".join([_PRODUCT_DIMENSION, _CUSTOMER_DIMENSION]) + f"""
+SELECT 'customer' AS kind, customer_id AS key_value, COUNT(*) AS lines FROM order_rows
+WHERE {_VALID.format('customer_id')} AND customer_id NOT IN (SELECT customer_id FROM cdim)
+GROUP BY customer_id
+UNION ALL
+SELECT 'product', product_id, COUNT(*) FROM order_rows
+WHERE {_VALID.format('product_id')} AND product_id NOT IN (SELECT product_id FROM pdim)
+GROUP BY product_id"""
+
+DIMENSION_DUPLICATE_AUDIT = "WITH " + ",".join([_PRODUCT_DIMENSION, _CUSTOMER_DIMENSION]) + f""",
+p AS (SELECT product_id, product_name, category, sub_category FROM product_rows
+      WHERE {_VALID.format('product_id')}),
+c AS (SELECT customer_id, customer_name, country FROM customer_rows
+      WHERE {_VALID.format('customer_id')})
+SELECT 'products' AS dimension, p.product_id AS key, COUNT(*) AS rows,
+       COUNT(DISTINCT (p.product_name, p.category, p.sub_category)) AS variants,
+       ANY_VALUE(d.product_name) AS survivor_name
+FROM p JOIN pdim d USING (product_id) GROUP BY p.product_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'customers', c.customer_id, COUNT(*),
+       COUNT(DISTINCT (c.customer_name, c.country)), ANY_VALUE(d.customer_name)
+FROM c JOIN cdim d USING (customer_id) GROUP BY c.customer_id HAVING COUNT(*) > 1"""
+
+REPEATED_ORDER_LINES = """
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_id,
+       quantity, price, discount, profit, COUNT(*) AS copies
+FROM order_rows GROUP BY ALL HAVING COUNT(*) > 1"""
+
+_DMY_OK = """(regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+  AND try_strptime(order_date, '%d/%m/%Y') IS NOT NULL)"""
+
+ORDER_DATE_FORMAT_PROFILE = """
+SELECT format, COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders FROM (
+  SELECT order_id, CASE
+    WHEN order_date IS NULL THEN 'null'
+    WHEN trim(order_date, ' ') = '' THEN 'empty'
+    WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         AND try_strptime(order_date, '%d/%m/%Y') IS NOT NULL THEN 'dmy'
+    WHEN regexp_matches(order_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ')
+         AND try_strptime(split_part(order_date, ' ', 1), '%d/%m/%Y') IS NOT NULL THEN 'dmy_time'
+    WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
+         AND try_strptime(order_date, '%d/%m/%y') IS NOT NULL THEN 'dmy_short'
+    WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL THEN 'iso'
+    ELSE 'other' END AS format
+  FROM order_rows
+) GROUP BY format"""

@@ -160,3 +160,20 @@ def row_counts(spark: SparkSession, written: Mapping[str, str]) -> DataFrame:
         for entity, name in written.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def append_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet",
+                 root: str | None = None) -> None:
+    """Append ``df``'s rows to table ``name``, creating it on first use.
+
+    Columns are matched by name.  Spark's commit protocol publishes the new
+    files only when the whole write succeeded.
+    """
+    if not spark.catalog.tableExists(name):
+        replace_table(spark, df, name, fmt=fmt, root=root)
+        return
+    columns = spark.table(name).columns
+    if sorted(c.lower() for c in columns) != sorted(c.lower() for c in df.columns):
+        raise SchemaChangedError(f"{name}: columns {df.columns} differ from {columns}")
+    df.select(*columns).write.insertInto(name)
+    spark.catalog.refreshTable(name)
