@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import dmy_date, valid_key
 from tillroll.plans import retail
+from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
 from tillroll.sources import landing, snapshot
 from tillroll.sources.workbooks import CUSTOMER_SHEET_COLUMNS, scan_workbooks
@@ -74,6 +75,7 @@ def ingest_order_files(spark: SparkSession, landed: DataFrame, target: TableTarg
     Returns the landing and quarantine table names.
     """
     ensure_namespace(spark, target)
+    ensure_checkpoint_dir(spark)
     tables = {"rows": target.name("orders_landing"), "quarantine": target.name("orders_quarantine")}
     fresh = _unseen(spark, landing.earliest_delivery(landed), "file_name", list(tables.values()))
     # Parse each delivery once for both outputs.
@@ -165,6 +167,7 @@ def typed_products(records: DataFrame) -> DataFrame:
 def ingest_product_files(spark: SparkSession, landed: DataFrame, target: TableTarget) -> dict[str, str]:
     """Append new product files' good records to products_landing; quarantine the rest."""
     ensure_namespace(spark, target)
+    ensure_checkpoint_dir(spark)
     tables = {"rows": target.name("products_landing"), "quarantine": target.name("products_quarantine")}
     fresh = _unseen(spark, landing.earliest_delivery(landed), "file_name", list(tables.values()))
     records = product_records(fresh).checkpoint(eager=True)
@@ -248,6 +251,7 @@ CUSTOMER_LANDING_COLUMNS = ["path", "sheet_row"] + CUSTOMER_SHEET_COLUMNS
 def ingest_customer_workbooks(spark: SparkSession, workbooks: DataFrame, target: TableTarget) -> dict[str, str]:
     """Append new workbooks' sheet rows to customers_landing; quarantine workbooks lacking the sheet."""
     ensure_namespace(spark, target)
+    ensure_checkpoint_dir(spark)
     tables = {"rows": target.name("customers_landing"), "quarantine": target.name("customers_quarantine")}
     fresh = _unseen(spark, workbooks, "path", list(tables.values()))
     decoded = scan_workbooks(fresh).checkpoint(eager=True)

@@ -16,6 +16,7 @@ from tillroll.plans import retail
 from tillroll.plans.landing import ORDER_LANDING_COLUMNS, ingest_order_files, landing_target
 from tillroll.plans.snapshot import publish_aggregate, publish_enriched, publish_raw
 from tillroll.sinks.storage import shared_folder
+from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
 from tillroll.functions.money import money_total
 from tillroll.sources import snapshot
@@ -83,6 +84,7 @@ def orders_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFram
     """
     target = TableTarget(namespace=f"incremental_{_key(source_dir)}")
     ensure_namespace(spark, target)
+    ensure_checkpoint_dir(spark)
     names = {t: target.name(t) for t in (
         "customers_enriched", "products_enriched", "orders_custom_enriched",
         "year_cat_sub_cat_cust_aggregate")}

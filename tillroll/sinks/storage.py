@@ -27,3 +27,13 @@ def new_version_name() -> str:
     """A folder name that sorts by creation time and never repeats."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder if nothing is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_folder(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
