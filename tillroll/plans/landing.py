@@ -25,7 +25,8 @@ from tillroll.plans import retail
 from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
 from tillroll.sources import landing, snapshot
-from tillroll.sources.workbooks import CUSTOMER_SHEET_COLUMNS, scan_workbooks
+from tillroll.sources.workbooks import CUSTOMER_SHEET_COLUMNS
+from tillroll.sources.workbooks import scan_workbooks as scan_workbooks_of
 
 ORDER_LANDING_COLUMNS = ["file_name"] + [name for _, name, _ in landing.ORDER_FIELDS]
 LATE_AFTER_DAYS = 30
@@ -254,7 +255,7 @@ def ingest_customer_workbooks(spark: SparkSession, workbooks: DataFrame, target:
     ensure_checkpoint_dir(spark)
     tables = {"rows": target.name("customers_landing"), "quarantine": target.name("customers_quarantine")}
     fresh = _unseen(spark, workbooks, "path", list(tables.values()))
-    decoded = scan_workbooks(fresh).checkpoint(eager=True)
+    decoded = scan_workbooks_of(fresh).checkpoint(eager=True)
     missing = decoded.where(F.col("missing_sheet")).select(
         "path", F.lit("missing_sheet").alias("reason")
     )
@@ -286,3 +287,8 @@ def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     replace_table(spark, merged.select(*retail.CUSTOMER_DIMENSION_COLUMNS),
                   target.name("customers_enriched"), fmt=target.format, root=target.root)
     return merged
+
+
+def scan_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer workbook decoded: sheet rows, or one row flagging a missing sheet."""
+    return scan_workbooks_of(snapshot.read_snapshot(spark, source_dir, "customer_workbooks"))
