@@ -43,12 +43,16 @@ def attach(
     """Left-join ``columns`` of a one-row-per-key ``dimension`` onto every fact row.
 
     Keys match exactly; NULL, blank and unknown keys get NULL attributes and
-    no fact row is dropped or repeated (the dimension has unique keys).  When
-    ``broadcast`` is None the dimension's size is measured first.
+    no fact row is dropped or repeated (the dimension has unique keys).
+
+    ``broadcast`` True ships the dimension to every task (the caller has
+    checked its size, for example with :func:`fits_broadcast`); False or None
+    leaves the choice to Spark, which broadcasts only below its size threshold
+    (estimated when planning, measured from the shuffled dimension by adaptive
+    execution) and otherwise sort-merge joins, splitting skewed partitions
+    such as the one holding NULL or very frequent keys.
     """
     renamed = renamed or {}
-    if broadcast is None:
-        broadcast = fits_broadcast(dimension.select(key, *columns))
     right = dimension.select(
         F.col(key).alias("_dim_key"),
         *[F.col(c).alias(renamed.get(c, c)) for c in columns],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import money_total, round_money
 from tillroll.plans import retail, snapshot as snapshot_job
 from tillroll.sinks.files import export_csv
-from tillroll.sinks.storage import new_version_name, shared_folder
+from tillroll.sinks.storage import ensure_checkpoint_dir, new_version_name, shared_folder
 from tillroll.sinks.tables import (
     TableTarget,
     ensure_namespace,
@@ -130,28 +130,43 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts and exact profit totals from raw orders through the reports.
 
     Every stage should balance against the raw order lines' rounded profit.
+    The order lines are read twice: once for the raw and fact stages, once
+    through the star join into a per-group table (with line counts) that is
+    checkpointed and feeds the star, aggregate and report stages; exact
+    decimal sums make the per-group totals add up to the line totals.
     """
+    ensure_checkpoint_dir(spark)
     orders = retail.standardize_orders(snapshot.orders(spark, source_dir))
     products = retail.standardize_products(snapshot.products(spark, source_dir))
     customers = retail.standardize_customers(snapshot.customers(spark, source_dir))
     facts = retail.order_facts(orders)
+    first_pass = facts.agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_total("profit").alias("fact_total"),
+    )
+    raw_pass = orders.agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_total(round_money("profit")).alias("raw_total"),
+    )
     star = retail.star_join(facts, retail.customer_dimension(customers), retail.product_dimension(products))
-    aggregate = retail.profit_aggregate(star)
+    grouped = star.groupBy(*retail.AGGREGATE_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"), money_total("profit").alias("total_profit")
+    ).checkpoint()
+    aggregate = grouped.drop("lines")
     stages = [
-        ("orders_raw", orders.select(round_money("profit").alias("profit")), "profit"),
-        ("order_facts", facts, "profit"),
-        ("star_join", star, "profit"),
-        ("profit_aggregate", aggregate, "total_profit"),
-    ] + [(name, retail.report(aggregate, keys), "profit") for name, keys in retail.REPORTS]
-    parts = [
-        frame.agg(
-            F.lit(name).alias("stage"),
-            F.count(F.lit(1)).alias("rows"),
-            money_total(measure).alias("profit_total"),
+        raw_pass.select(F.lit("orders_raw").alias("stage"), "rows", F.col("raw_total").alias("profit_total")),
+        first_pass.select(F.lit("order_facts").alias("stage"), "rows", F.col("fact_total").alias("profit_total")),
+        grouped.agg(F.lit("star_join").alias("stage"), F.sum("lines").alias("rows"),
+                    money_total("total_profit").alias("profit_total")),
+        aggregate.agg(F.lit("profit_aggregate").alias("stage"), F.count(F.lit(1)).alias("rows"),
+                      money_total("total_profit").alias("profit_total")),
+    ] + [
+        retail.report(aggregate, keys).agg(
+            F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"), money_total("profit").alias("profit_total")
         )
-        for name, frame, measure in stages
+        for name, keys in retail.REPORTS
     ]
-    stacked = reduce(DataFrame.unionByName, parts)
+    stacked = reduce(DataFrame.unionByName, stages)
     # One row per stage, so a window over all of them stays tiny.
     raw_total = F.max(F.when(F.col("stage") == "orders_raw", F.col("profit_total"))).over(
         Window.partitionBy()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_total
 from tillroll.operators.aggregates import preview
+from tillroll.operators.joins import fits_broadcast
 from tillroll.plans import retail
 from tillroll.sinks.tables import TableTarget, publish_layer
 from tillroll.sources import snapshot
@@ -54,11 +55,14 @@ def publish_enriched(spark: SparkSession, raw: dict[str, str], target: TableTarg
         "customers": retail.customer_dimension(spark.table(raw["customers"])),
     }
     written = publish_layer(spark, dimensions, "enriched", target)
-    enriched = retail.star_join(
-        retail.order_facts(spark.table(raw["orders"])),
-        spark.table(written["customers"]),
-        spark.table(written["products"]),
-    )
+    customers = spark.table(written["customers"])
+    products = spark.table(written["products"])
+    # The stored dimensions are measured cheaply; a small one is broadcast.
+    facts = retail.order_facts(spark.table(raw["orders"]))
+    with_customers = retail.join_customers(facts, customers, broadcast=fits_broadcast(customers))
+    enriched = retail.join_products(
+        with_customers, products, broadcast=fits_broadcast(products)
+    ).select(*retail.ENRICHED_COLUMNS)
     written.update(publish_layer(spark, {"orders": enriched}, "enriched", target))
     return written
 

@@ -45,12 +45,11 @@ def order_files_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame
 def streaming_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the running profit-by-year stream over the landed files; its current table."""
     paths = stream_paths(spark, source_dir)
-    target = TableTarget(namespace=f"streams_{_key(source_dir)}")
-    ensure_namespace(spark, target)
-    table = target.name("profit_by_year_running")
+    # The results and the checkpoint that produced them share one folder.
+    running = f"{paths.root}/profit_by_year_running"
     landed = order_stream.landed_files_stream(spark, source_dir, ORDER_LOG)
-    order_stream.start_profit_by_year(spark, landed, table, paths.checkpoint("profit_by_year")).awaitTermination()
-    return spark.table(table)
+    order_stream.start_profit_by_year(landed, f"{running}/results", f"{running}/checkpoint").awaitTermination()
+    return order_stream.latest_result(spark, f"{running}/results")
 
 
 def fold_new_orders(

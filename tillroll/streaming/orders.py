@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import money_total, round_money
 from tillroll.functions.text import year_token
 from tillroll.plans.landing import bad_order_bodies, order_rows_of
-from tillroll.sinks.tables import replace_table
 from tillroll.sources.snapshot import LANDED_FILES_SCHEMA
 
 
@@ -82,15 +81,26 @@ def profit_by_year_updates(landed: DataFrame) -> DataFrame:
     )
 
 
-def start_profit_by_year(
-    spark: SparkSession, landed: DataFrame, table: str, checkpoint: str, available_now: bool = True
-):
-    """Keep ``table`` equal to the running profit by year, replaced atomically per batch."""
+def start_profit_by_year(landed: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Keep the running profit by year under ``path``, one complete result per batch.
+
+    Each micro-batch appends its complete result tagged with the batch id; a
+    replayed batch writes the same rows again, which readers drop.  The folder
+    outlives the application, so the latest result stays readable after a
+    restart that finds nothing new to process.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(spark, batch, table)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     writer = (profit_by_year_updates(landed).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The most recent complete result written by :func:`start_profit_by_year`."""
+    results = spark.read.parquet(path)
+    latest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == F.lit(latest)).drop("batch_id").distinct()
