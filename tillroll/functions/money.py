@@ -45,3 +45,26 @@ def money_total(value: str | Column, digits: int = CENTS) -> Column:
     exact_sum = F.sum(exact).cast("double")
     spill_sum = F.sum(F.when(exact.isNull(), amount))
     return F.round(F.coalesce(exact_sum + spill_sum, exact_sum, spill_sum), digits)
+
+
+def money_parts(value: str | Column, prefix: str) -> list[Column]:
+    """Aggregates of a partial money total: ``{prefix}_exact`` and ``{prefix}_spill``.
+
+    Use to total in two steps (for example per key before a join, then per
+    report group after it) without losing exactness: feed the parts to
+    :func:`merge_money_parts`.  Amounts are taken as decimals exactly as in
+    :func:`money_total`.
+    """
+    amount = _as_column(value)
+    exact = amount.try_cast(LINE_DECIMAL)
+    return [
+        F.sum(exact).alias(f"{prefix}_exact"),
+        F.sum(F.when(exact.isNull(), amount)).alias(f"{prefix}_spill"),
+    ]
+
+
+def merge_money_parts(prefix: str, digits: int = CENTS) -> Column:
+    """Aggregate: the rounded total of partial totals made by :func:`money_parts`."""
+    exact_sum = F.sum(F.col(f"{prefix}_exact")).cast("double")
+    spill_sum = F.sum(F.col(f"{prefix}_spill"))
+    return F.round(F.coalesce(exact_sum + spill_sum, exact_sum, spill_sum), digits)

@@ -97,15 +97,17 @@ def loss_line_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers clustered by profit, order count and average discount; segment 0 is most valuable."""
-    star = reports.star_join(spark, source_dir).where(valid_key("customer_id"))
-    per_customer = star.groupBy("customer_id").agg(
-        F.first("customer_name", ignorenulls=True).alias("customer_name"),
+    """Customers clustered by profit, order count and average discount; segment 0 is most valuable.
+
+    Facts are summed per valid customer key first; only the name comes from
+    the customer dimension.
+    """
+    facts = reports.order_facts(spark, source_dir).where(valid_key("customer_id"))
+    per_customer = facts.groupBy("customer_id").agg(
         money_total("profit").alias("profit"),
         F.countDistinct("order_id").alias("orders"),
         F.avg("discount").alias("avg_discount"),
     ).where(F.col("profit").isNotNull() & F.col("avg_discount").isNotNull())
-    segmented = learn.segment(per_customer, ["profit", "orders", "avg_discount"], VALUE_SEGMENTS)
+    named = retail.join_customers(per_customer, reports.customer_dimension(spark, source_dir))
+    segmented = learn.segment(named, ["profit", "orders", "avg_discount"], VALUE_SEGMENTS)
     return segmented.select("customer_id", "customer_name", "profit", "orders", "avg_discount", "segment")
-
-

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money, text
-from tillroll.functions.money import money_total
+from tillroll.functions.money import merge_money_parts, money_total
 from tillroll.functions.text import four_digit_year, valid_key
-from tillroll.operators.aggregates import preview, rollup_levels, top_per_group
+from tillroll.operators.aggregates import preview, top_per_group
 from tillroll.operators.columns import project
 from tillroll.operators.columns import strip_line_breaks as strip_all_line_breaks
 from tillroll.operators.keys import filter_valid_key as keep_valid_key
@@ -133,8 +133,14 @@ def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profit_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact profit by year, category, sub-category and customer name."""
-    return retail.profit_aggregate(star_join(spark, source_dir))
+    """Exact profit by year, category, sub-category and customer name.
+
+    Summed from facts pre-aggregated per year, customer and product, so the
+    dimension joins see one row per key combination.
+    """
+    return retail.profit_aggregate_from_facts(
+        order_facts(spark, source_dir), customer_dimension(spark, source_dir), product_dimension(spark, source_dir)
+    )
 
 
 def _report(spark: SparkSession, source_dir: str, keys: list[str]) -> DataFrame:
@@ -169,9 +175,27 @@ def report_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further profit analyses --------------------------------------------------
 
 
+def _facts_with_products(spark: SparkSession, source_dir: str, keys: list[str]) -> DataFrame:
+    """Facts pre-aggregated per ``keys`` (which include product_id) with category attributes."""
+    partial = retail.facts_by_keys(order_facts(spark, source_dir), keys)
+    return retail.join_products(partial, product_dimension(spark, source_dir))
+
+
 def profit_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profit and lines by year, category and sub-category with all subtotals."""
-    return rollup_levels(star_join(spark, source_dir), ["year", "category", "sub_category"], "profit")
+    """Profit and lines by year, category and sub-category with all subtotals.
+
+    Customer attributes play no part, so only the product join is made, on
+    facts pre-aggregated per year and product.
+    """
+    keys = ["year", "category", "sub_category"]
+    partial = _facts_with_products(spark, source_dir, ["year", "product_id"])
+    grouped = partial.rollup(*keys).agg(
+        F.grouping_id(*keys).alias("_gid"),
+        F.sum("lines").alias("lines"),
+        merge_money_parts("profit").alias("profit"),
+    )
+    level = F.lit(len(keys)) - F.bit_count(F.col("_gid"))
+    return grouped.select(level.cast("int").alias("level"), *keys, "lines", "profit")
 
 
 def top_customers_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,12 +208,12 @@ def top_customers_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_profit_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit per category and calendar year beside the year before and the change."""
-    star = star_join(spark, source_dir)
+    partial = _facts_with_products(spark, source_dir, ["year", "product_id"])
     yearly = (
-        star.select("category", four_digit_year("year").alias("year"), "profit")
+        partial.select("category", four_digit_year("year").alias("year"), "profit_exact", "profit_spill")
         .where(F.col("year").isNotNull())
         .groupBy("category", "year")
-        .agg(money_total("profit").alias("profit"))
+        .agg(merge_money_parts("profit").alias("profit"))
     )
     # The frame holds exactly the row whose year is one less, if present.
     previous = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
@@ -244,17 +268,18 @@ def customer_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profit_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit and lines by customer country over the enriched orders."""
-    with_customers = join_customers(spark, source_dir)
+    partial = retail.facts_by_keys(order_facts(spark, source_dir), ["customer_id"])
+    with_customers = retail.join_customers(partial, customer_dimension(spark, source_dir))
     return with_customers.groupBy("customer_country").agg(
-        F.count(F.lit(1)).alias("lines"), money_total("profit").alias("profit")
+        F.sum("lines").alias("lines"), merge_money_parts("profit").alias("profit")
     )
 
 
 def profit_by_category_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit, quantity and lines by category and sub-category over all years."""
-    with_products = join_products(spark, source_dir)
-    return with_products.groupBy("category", "sub_category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
-        money_total("profit").alias("profit"),
+    partial = _facts_with_products(spark, source_dir, ["product_id"])
+    return partial.groupBy("category", "sub_category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        merge_money_parts("profit").alias("profit"),
     )

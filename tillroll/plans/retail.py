@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import round_money
+from tillroll.functions.money import merge_money_parts, money_parts, round_money
 from tillroll.functions.text import year_token
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.columns import project, standardize
@@ -112,6 +112,33 @@ def profit_aggregate(enriched: DataFrame) -> DataFrame:
     return summarize(enriched, AGGREGATE_KEYS, "profit", "total_profit")
 
 
+def facts_by_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Order facts pre-aggregated per ``keys``: line count, quantity and profit parts.
+
+    Combined map-side, so the joins that follow shuffle one row per distinct
+    key combination instead of one row per order line.
+    """
+    return facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        *money_parts("profit", "profit"),
+    )
+
+
+def profit_aggregate_from_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The profit aggregate computed without materializing the enriched orders.
+
+    Facts are summed per (year, customer_id, product_id) first; the partial
+    sums are joined to the dimensions and summed again per report group.
+    Equal to ``profit_aggregate(star_join(...))`` because the joins neither
+    drop nor repeat rows and the sums are exact.
+    """
+    partial = facts_by_keys(facts, ["year", "customer_id", "product_id"])
+    with_customers = join_customers(partial, customers)
+    joined = join_products(with_customers, products)
+    return joined.groupBy(*AGGREGATE_KEYS).agg(merge_money_parts("profit").alias("total_profit"))
+
+
 # The four profit reports over the aggregate: name and group keys, in run order.
 REPORTS = [
     ("profit_by_year", ["year"]),
