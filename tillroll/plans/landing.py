@@ -62,9 +62,10 @@ def order_rows_of(files: DataFrame) -> DataFrame:
 
 def bad_order_bodies(files: DataFrame) -> DataFrame:
     """Files that are not one JSON array of objects: file_name, landed_at, reason, bytes."""
+    parsed = F.col(landing.PARSED) if landing.PARSED in files.columns else None
     return files.select(
         "file_name", "landed_at",
-        landing.json_body_reason("body").alias("reason"),
+        landing.json_body_reason("body", parsed).alias("reason"),
         F.octet_length("body").cast("bigint").alias("bytes"),
         "body",
     ).where(F.col("reason").isNotNull())
@@ -80,7 +81,7 @@ def ingest_order_files(spark: SparkSession, landed: DataFrame, target: TableTarg
     tables = {"rows": target.name("orders_landing"), "quarantine": target.name("orders_quarantine")}
     fresh = _unseen(spark, landing.earliest_delivery(landed), "file_name", list(tables.values()))
     # Parse each delivery once for both outputs.
-    fresh = fresh.checkpoint(eager=True)
+    fresh = landing.with_parsed_body(fresh).checkpoint(eager=True)
     append_table(spark, bad_order_bodies(fresh), tables["quarantine"], fmt=target.format, root=target.root)
     append_table(spark, order_rows_of(fresh), tables["rows"], fmt=target.format, root=target.root)
     return tables

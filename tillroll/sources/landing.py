@@ -86,16 +86,25 @@ def _key_path(key: str) -> str:
     return '$["' + key.replace('"', '\\"') + '"]'
 
 
-def json_body_reason(body: str | Column = "body") -> Column:
+PARSED = "_json"
+
+
+def with_parsed_body(files: DataFrame, body: str = "body") -> DataFrame:
+    """Add the body parsed once as VARIANT (column ``_json``, NULL when invalid)."""
+    return files.withColumn(PARSED, F.try_parse_json(F.col(body)))
+
+
+def json_body_reason(body: str | Column = "body", parsed: Column | None = None) -> Column:
     """NULL for a body that is one JSON array of objects, else why it is not.
 
     'json_lines': at least two non-blank lines, each alone a JSON object;
     'not_array': one valid JSON value that is not an array;
     'malformed': anything else (truncated or otherwise broken).
+    ``parsed`` is the body already parsed by :func:`with_parsed_body`.
     """
     text = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(text)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    value = parsed if parsed is not None else F.try_parse_json(text)
+    elements = F.try_variant_get(value, "$", "array<variant>")
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(r"^\s*$"))
     each_object = F.forall(
         lines, lambda line: F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
@@ -105,7 +114,7 @@ def json_body_reason(body: str | Column = "body") -> Column:
     return (
         F.when(trimmed.startswith("{") & (F.size(lines) >= 2) & each_object, F.lit("json_lines"))
         .when(elements.isNotNull() & trimmed.endswith("]") & objects_only, F.lit(None))
-        .when(parsed.isNotNull() & elements.isNull(), F.lit("not_array"))
+        .when(value.isNotNull() & elements.isNull(), F.lit("not_array"))
         .otherwise(F.lit("malformed"))
     )
 
@@ -114,12 +123,14 @@ def json_elements(files: DataFrame, body: str = "body") -> DataFrame:
     """One row per array element of good bodies: the file's other columns, element, e.
 
     ``element`` is the 0-based array position and ``e`` the VARIANT object.
+    Each body is parsed once.
     """
-    keep = [c for c in files.columns if c != body]
-    good = files.where(json_body_reason(body).isNull())
+    keep = [c for c in files.columns if c not in (body, PARSED)]
+    parsed = files if PARSED in files.columns else with_parsed_body(files, body)
+    good = parsed.where(json_body_reason(body, F.col(PARSED)).isNull())
     return good.select(
         *keep,
-        F.posexplode(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")).alias("element", "e"),
+        F.posexplode(F.try_variant_get(F.col(PARSED), "$", "array<variant>")).alias("element", "e"),
     )
 
 
