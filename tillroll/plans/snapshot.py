@@ -120,12 +120,29 @@ def run_snapshot(
             run.tables[qualified.split(".")[-1]] = qualified
     run.reports = sql_reports(spark, aggregate["year_cat_sub_cat_cust"])
     if show_reports:
-        for (name, keys) in retail.REPORTS:
-            rows = preview(run.reports[name], keys, PREVIEW_ROWS).collect()
+        for name, rows in report_previews(run.reports).items():
             log.info("report %s: first %d rows %s", name, len(rows), rows)
     return run
 
 
+def report_previews(reports: dict[str, DataFrame], n: int = PREVIEW_ROWS) -> dict[str, list]:
+    """The first ``n`` rows of each report by its keys, NULL first, in one Spark job."""
+    keys = dict(retail.REPORTS)
+    parts = [
+        preview(frame, keys[name], n).select(
+            F.lit(name).alias("report"),
+            F.to_json(F.struct(*[F.col(c) for c in frame.columns])).alias("row"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        for name, frame in reports.items()
+    ]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    previews: dict[str, list] = {name: [] for name in reports}
+    for row in sorted(rows, key=lambda r: r.position):
+        previews[row.report].append(row.row)
+    return previews
+
+
 def table_summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Per table as read back: table_name, row_count and exact profit_total.
 

@@ -12,6 +12,7 @@ Superseded folders stay in place for readers that still hold them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
@@ -131,22 +132,38 @@ def publish_layer(
     frames: Mapping[str, DataFrame],
     layer: str,
     target: TableTarget = TableTarget(),
+    concurrent: bool = True,
 ) -> dict[str, str]:
-    """Replace one table per entity having ``layer``, in the given order.
+    """Replace one table per entity having ``layer``.
 
     Entities without the layer are skipped; an unknown entity or layer fails
-    before anything is written.  Returns entity -> qualified table name.
+    before anything is written.  The tables of one layer are independent, so
+    by default their writes run as concurrent Spark jobs (small tables then
+    share the cluster instead of queueing); each replacement stays atomic and
+    the first failure is raised once every write has finished.  Returns
+    entity -> qualified table name.
     """
     names = {entity: table_name(entity, layer) for entity in frames}
     ensure_namespace(spark, target)
-    written: dict[str, str] = {}
-    for entity, frame in frames.items():
-        if names[entity] is None:
-            continue
-        qualified = target.name(names[entity])
+    jobs = {
+        entity: (frame, target.name(names[entity]))
+        for entity, frame in frames.items() if names[entity] is not None
+    }
+
+    def write(item: tuple[DataFrame, str]) -> str:
+        frame, qualified = item
         replace_table(spark, frame, qualified, fmt=target.format, root=target.root)
-        written[entity] = qualified
-    return written
+        return qualified
+
+    if not concurrent or len(jobs) < 2:
+        return {entity: write(item) for entity, item in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {entity: pool.submit(write, item) for entity, item in jobs.items()}
+        wait(futures.values())
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {entity: future.result() for entity, future in futures.items()}
 
 
 def row_counts(spark: SparkSession, written: Mapping[str, str]) -> DataFrame:
