@@ -179,3 +179,32 @@ def test_product_upsert_is_idempotent_and_covers_all_keys(spark, data_root):
     assert first == second
     keys = [r[0] for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_redelivered_files(spark, data_root):
+    source_dir = os.path.join(data_root, "odd")
+    expected = {}
+    for feed, table in (("orders", "order_files"), ("products", "product_files")):
+        for name, landed, body in _log(source_dir, table):
+            entry = expected.setdefault(name, [feed, 0, landed, landed, set()])
+            entry[1] += 1
+            entry[2] = min(entry[2], landed)
+            entry[3] = max(entry[3], landed)
+            entry[4].add(body)
+    wanted = sorted(
+        (name, feed, n, _naive(first), _naive(last), len(bodies) == 1)
+        for name, (feed, n, first, last, bodies) in expected.items() if n > 1
+    )
+    got = sorted(tuple(r) for r in landing.redelivered_files(spark, source_dir).collect())
+    assert got == wanted
+
+
+def test_product_header_drift(spark, data_root):
+    source_dir = os.path.join(data_root, "sf0.01")
+    declared = ["product id", "category", "sub-category", "product name", "state", "price per product"]
+    expected = []
+    for name, (_, body) in ref.earliest(_log(source_dir, "product_files")).items():
+        header = body.split("\n", 1)[0].lstrip("﻿").rstrip("\r")
+        expected.append((name, header, [n.lower() for n in header.split(",")] == declared))
+    got = sorted(tuple(r) for r in landing.product_header_drift(spark, source_dir).collect())
+    assert got == sorted(expected)

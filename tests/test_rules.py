@@ -170,3 +170,34 @@ def test_csv_reader_binds_by_position_and_nulls_bad_numbers(spark):
         ("short", "row", None, None, None, None),
         ("x", "c", "s", "n", "st", 2.5),
     ]
+
+
+def test_json_source_reads_arrays_and_loses_rows_of_bad_files(spark):
+    # Made-up order files: a good array, a truncated array and a JSON Lines file.
+    from tillroll.sources.files import ORDERS_FILE_SCHEMA, SOURCES, scan_source
+    base = tempfile.mkdtemp(prefix="orders-")
+    folder = os.path.join(base, SOURCES["orders"].file_name)
+    os.makedirs(folder)
+    files = {
+        "good.json": '[{"Row ID": 1, "Quantity": 2, "Price": 2.5, "Profit": "7"}, {"Order ID": "O-2"}]',
+        "truncated.json": '[{"Row ID": "9", "Quantity": 1',
+        "lines.json": '{"Row ID": "5"}\n{"Row ID": "6"}\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = [(r["Row ID"], r["Order ID"], r["Quantity"], r["Price"], r["Profit"])
+            for r in scan_source(spark, base, "orders").collect()]
+    # A number in a string field becomes text; a quoted number in a double field is NULL.
+    assert ("1", None, 2, 2.5, None) in rows and (None, "O-2", None, None, None) in rows
+    # JSON Lines read as one document keeps only its first record.
+    assert ("5", None, None, None, None) in rows and ("6", None, None, None, None) not in rows
+    # A truncated array becomes a single all-NULL row.
+    assert rows.count((None,) * 5) == 1
+    assert len(rows) == 4 and len(rows[0]) < len(ORDERS_FILE_SCHEMA)
+
+
+def test_unknown_source_name_fails(spark):
+    from tillroll.sources.files import scan_source
+    with pytest.raises(ValueError):
+        scan_source(spark, "/nowhere", "stores")

@@ -23,6 +23,9 @@ from tillroll.sources import snapshot
 from tillroll.streaming import orders as order_stream
 
 ORDER_LOG = "order_files.parquet"
+# Part of every stream folder name: bump it when a stream's output changes, so
+# that a new version never resumes from a checkpoint written for another.
+STREAM_LAYOUT = "v1"
 
 
 def _key(source_dir: str) -> str:
@@ -30,7 +33,7 @@ def _key(source_dir: str) -> str:
 
 
 def stream_paths(spark: SparkSession, source_dir: str) -> order_stream.StreamPaths:
-    return order_stream.StreamPaths(f"{shared_folder(spark)}/streams/{_key(source_dir)}/orders")
+    return order_stream.StreamPaths(f"{shared_folder(spark)}/streams/{STREAM_LAYOUT}/{_key(source_dir)}/orders")
 
 
 def order_files_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
