@@ -10,7 +10,7 @@ import zipfile
 import duckdb
 import pytest
 
-from tests import landing_reference as ref
+from tests import landing_rules as ref
 from tests.conftest import assert_same_rows
 from tillroll.plans import landing
 from tillroll.sources.landing import json_body_reason, csv_records as spark_csv_records

@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pandas as pd
 
-from tests import landing_reference as ref
+from tests import landing_rules as ref
 from tests.conftest import assert_same_rows
 from tillroll.plans import duckdb_sql, landing, streams
 from tillroll.streaming import orders as order_stream
