@@ -201,3 +201,16 @@ def test_unknown_source_name_fails(spark):
     from tillroll.sources.files import scan_source
     with pytest.raises(ValueError):
         scan_source(spark, "/nowhere", "stores")
+
+
+def test_rollup_levels_tell_null_values_from_subtotals(spark):
+    from tillroll.operators.aggregates import rollup_levels
+    rows = [("2020", "A", 1.0), ("2020", None, 2.0), ("2021", "A", None), (None, "B", 4.0)]
+    df = spark.createDataFrame(rows, "year string, category string, profit double")
+    got = sorted((tuple(r) for r in rollup_levels(df, ["year", "category"], "profit").collect()),
+                 key=lambda r: (r[0], repr(r[1:])))
+    assert got == sorted([
+        (2, "2020", "A", 1, 1.0), (2, "2020", None, 1, 2.0), (2, "2021", "A", 1, None), (2, None, "B", 1, 4.0),
+        (1, "2020", None, 2, 3.0), (1, "2021", None, 1, None), (1, None, None, 1, 4.0),
+        (0, None, None, 4, 7.0),
+    ], key=lambda r: (r[0], repr(r[1:])))
