@@ -208,3 +208,15 @@ def test_product_header_drift(spark, data_root):
         expected.append((name, header, [n.lower() for n in header.split(",")] == declared))
     got = sorted(tuple(r) for r in landing.product_header_drift(spark, source_dir).collect())
     assert got == sorted(expected)
+
+
+def test_product_change_log_explains_the_merge(spark, data_root):
+    source_dir = os.path.join(data_root, "sf0.01")
+    merged = {r.product_id: r for r in landing.product_upsert_merge(spark, source_dir).collect()}
+    changes = landing.product_change_log(spark, source_dir).collect()
+    assert changes
+    for change in changes:
+        row = merged[change.product_id]
+        assert getattr(row, change.field) == change.after
+        assert change.source_file == row.last_file
+        assert change.before != change.after or change.before is None

@@ -18,6 +18,7 @@ CHECKED = [
     "profit_by_year_customer", "report_preview", "profit_rollup", "top_customers_per_year",
     "yearly_profit_change", "loss_making_products", "discount_band_profit",
     "customer_activity_span", "profit_by_country", "profit_by_category_subcategory",
+    "profit_by_ship_mode",
 ]
 
 

@@ -354,3 +354,9 @@ SELECT format, COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders FROM (
     ELSE 'other' END AS format
   FROM order_rows
 ) GROUP BY format"""
+
+PROFIT_BY_SHIP_MODE = f"""
+SELECT {_YEAR} AS year, ship_mode, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE {_ROUNDED_PROFIT} < 0) AS loss_lines,
+       CAST(SUM(CAST({_ROUNDED_PROFIT} AS DECIMAL(38, 2))) AS DOUBLE) AS profit
+FROM order_rows GROUP BY 1, 2"""

@@ -293,3 +293,26 @@ def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer workbook decoded: sheet rows, or one row flagging a missing sheet."""
     return scan_workbooks_of(snapshot.read_snapshot(spark, source_dir, "customer_workbooks"))
+
+
+def product_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the product upsert changed: one row per (product_id, field) whose value differs.
+
+    Compares the product dimension before the landed product files with the
+    merged result; inserted keys show a NULL ``before``.  ``source_file`` is
+    the file whose update won.
+    """
+    merged = product_upsert_merge(spark, source_dir).where(F.col("last_file").isNotNull())
+    base = retail.product_dimension(retail.standardize_products(snapshot.products(spark, source_dir)))
+    fields = ["product_name", "category", "sub_category"]
+    before = base.select("product_id", *[F.col(c).alias(f"_before_{c}") for c in fields],
+                         F.lit(True).alias("_known"))
+    compared = merged.join(before, "product_id", "left")
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"_before_{c}").alias("before"), F.col(c).alias("after"))
+        for c in fields
+    ])
+    exploded = compared.select("product_id", "last_file", F.col("_known"), F.explode(changes).alias("c"))
+    return exploded.where(
+        F.col("_known").isNull() | ~F.col("c.before").eqNullSafe(F.col("c.after"))
+    ).select("product_id", "c.field", "c.before", "c.after", F.col("last_file").alias("source_file"))

@@ -283,3 +283,20 @@ def profit_by_category_subcategory(spark: SparkSession, source_dir: str) -> Data
         F.sum("quantity").alias("quantity"),
         merge_money_parts("profit").alias("profit"),
     )
+
+
+def profit_by_ship_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, loss lines and exact profit per order year and ship mode.
+
+    Shows which delivery options lose money; NULL year or ship mode is a
+    group of its own and the year is the unvalidated token.
+    """
+    lines = _orders(spark, source_dir).select(
+        text.year_token("order_date").alias("year"), "ship_mode",
+        money.round_money("profit").alias("profit"),
+    )
+    return lines.groupBy("year", "ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("profit") < 0, True)).alias("loss_lines"),
+        money_total("profit").alias("profit"),
+    )
