@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duckdb_rows
 from tillroll.functions.text import date_format_class
