@@ -220,3 +220,21 @@ def test_product_change_log_explains_the_merge(spark, data_root):
         assert getattr(row, change.field) == change.after
         assert change.source_file == row.last_file
         assert change.before != change.after or change.before is None
+
+
+def test_merge_operators_on_odd_updates(spark):
+    from tillroll.operators.merge import change_log, last_update, merge_latest
+    # Made-up dimension and updates: a later NULL name wins, ties go to the larger file name.
+    base = spark.createDataFrame([("K1", "old", "c"), ("K2", "keep", "c")], "id string, name string, cat string")
+    updates = spark.createDataFrame(
+        [("K1", 1, "f1", "new", "c"), ("K1", 2, "f2", None, "d"), ("K3", 1, "f1", "fresh", "e"),
+         ("K3", 1, "f0", "early", "e")],
+        "id string, t int, file string, name string, cat string")
+    latest = last_update(updates, "id", ["t", "file"], ["name", "cat"])
+    merged = {r.id: tuple(r) for r in merge_latest(base, latest, "id", ["name", "cat"], "file", "last").collect()}
+    assert merged == {"K1": ("K1", None, "d", "f2"), "K2": ("K2", "keep", "c", None), "K3": ("K3", "fresh", "e", "f1")}
+    log = sorted(tuple(r) for r in change_log(
+        base, merge_latest(base, latest, "id", ["name", "cat"], "file", "last"), "id", ["name", "cat"], "last"
+    ).collect())
+    assert log == [("K1", "cat", "c", "d", "f2"), ("K1", "name", "old", None, "f2"),
+                   ("K3", "cat", None, "e", "f1"), ("K3", "name", None, "fresh", "f1")]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import dmy_date, valid_key
+from tillroll.operators.merge import change_log, last_update, merge_latest
 from tillroll.plans import retail
 from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
@@ -208,27 +209,6 @@ def product_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _last_update(updates: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of its last update by ``order`` (values may be NULL)."""
-    last = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_last")
-    return updates.groupBy(key).agg(last).select(
-        key, *[F.col("_last").getField(c).alias(c) for c in order + values]
-    )
-
-
-def merge_latest(base: DataFrame, latest: DataFrame, key: str, values: list[str], source: str,
-                 source_name: str) -> DataFrame:
-    """Base rows overwritten by their key's latest update; new keys inserted."""
-    b = base.select(key, *[F.col(v).alias(f"_b_{v}") for v in values])
-    merged = b.join(latest, key, "full_outer")
-    updated = F.col(source).isNotNull()
-    return merged.select(
-        key,
-        *[F.when(updated, F.col(v)).otherwise(F.col(f"_b_{v}")).alias(v) for v in values],
-        F.col(source).alias(source_name),
-    )
-
-
 def product_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with landed product-file updates applied, last file winning."""
     target = landing_target(source_dir)
@@ -237,7 +217,7 @@ def product_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     arrivals = landing.earliest_delivery(files).select("file_name", "landed_at")
     updates = spark.table(tables["rows"]).where(valid_key("product_id")).join(arrivals, "file_name")
     values = ["product_name", "category", "sub_category"]
-    latest = _last_update(updates, "product_id", ["landed_at", "file_name", "line_no"], values)
+    latest = last_update(updates, "product_id", ["landed_at", "file_name", "line_no"], values)
     base = retail.product_dimension(retail.standardize_products(snapshot.products(spark, source_dir)))
     merged = merge_latest(base, latest, "product_id", values, "file_name", "last_file")
     replace_table(spark, merged.select(*retail.PRODUCT_DIMENSION_COLUMNS),
@@ -282,7 +262,7 @@ def customer_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     modified = workbooks.select("path", "modified_at")
     updates = spark.table(tables["rows"]).where(valid_key("customer_id")).join(modified, "path")
     values = ["customer_name", "country"]
-    latest = _last_update(updates, "customer_id", ["modified_at", "path", "sheet_row"], values)
+    latest = last_update(updates, "customer_id", ["modified_at", "path", "sheet_row"], values)
     base = retail.customer_dimension(retail.standardize_customers(snapshot.customers(spark, source_dir)))
     merged = merge_latest(base, latest, "customer_id", values, "path", "last_path")
     replace_table(spark, merged.select(*retail.CUSTOMER_DIMENSION_COLUMNS),
@@ -302,17 +282,13 @@ def product_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     merged result; inserted keys show a NULL ``before``.  ``source_file`` is
     the file whose update won.
     """
-    merged = product_upsert_merge(spark, source_dir).where(F.col("last_file").isNotNull())
+    merged = product_upsert_merge(spark, source_dir)
     base = retail.product_dimension(retail.standardize_products(snapshot.products(spark, source_dir)))
-    fields = ["product_name", "category", "sub_category"]
-    before = base.select("product_id", *[F.col(c).alias(f"_before_{c}") for c in fields],
-                         F.lit(True).alias("_known"))
-    compared = merged.join(before, "product_id", "left")
-    changes = F.array(*[
-        F.struct(F.lit(c).alias("field"), F.col(f"_before_{c}").alias("before"), F.col(c).alias("after"))
-        for c in fields
-    ])
-    exploded = compared.select("product_id", "last_file", F.col("_known"), F.explode(changes).alias("c"))
-    return exploded.where(
-        F.col("_known").isNull() | ~F.col("c.before").eqNullSafe(F.col("c.after"))
-    ).select("product_id", "c.field", "c.before", "c.after", F.col("last_file").alias("source_file"))
+    return change_log(base, merged, "product_id", ["product_name", "category", "sub_category"], "last_file")
+
+
+def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the customer workbook upsert changed: one row per (customer_id, field) that differs."""
+    merged = customer_upsert_merge(spark, source_dir)
+    base = retail.customer_dimension(retail.standardize_customers(snapshot.customers(spark, source_dir)))
+    return change_log(base, merged, "customer_id", ["customer_name", "country"], "last_path")

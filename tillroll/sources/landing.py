@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
@@ -173,37 +172,40 @@ def order_field_problems(element: Column) -> Column:
     return F.concat(flagged, F.coalesce(unknown, F.array().cast(problem_type)))
 
 
-def _csv_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split each CSV body into records: (file_name, line_no, fields, n_fields).
+def _csv_records(files: pd.DataFrame) -> pd.DataFrame:
+    """Split CSV bodies into records: (file_name, line_no, fields, n_fields).
 
     Standard CSV: comma separator, double-quote quoting with doubled quotes,
     quoted line breaks kept, CRLF or LF record ends, blank lines skipped and
     not counted.  A leading byte-order mark is dropped; empty fields are NULL.
     """
-    for batch in batches:
-        out_file, out_line, out_fields, out_count = [], [], [], []
-        for file_name, body in zip(batch["file_name"], batch["body"]):
-            text = body[1:] if body.startswith("\ufeff") else body
-            number = 0
-            for record in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"'):
-                if not record:
-                    continue
-                number += 1
-                out_file.append(file_name)
-                out_line.append(number)
-                out_fields.append([field if field != "" else None for field in record])
-                out_count.append(len(record))
-        yield pd.DataFrame(
-            {"file_name": out_file, "line_no": out_line, "fields": out_fields, "n_fields": out_count}
-        )
+    out_file, out_line, out_fields, out_count = [], [], [], []
+    for file_name, body in zip(files["file_name"], files["body"]):
+        text = body[1:] if body.startswith("\ufeff") else body
+        number = 0
+        for record in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"'):
+            if not record:
+                continue
+            number += 1
+            out_file.append(file_name)
+            out_line.append(number)
+            out_fields.append([field if field != "" else None for field in record])
+            out_count.append(len(record))
+    return pd.DataFrame({"file_name": out_file, "line_no": out_line, "fields": out_fields, "n_fields": out_count})
 
 
 CSV_RECORD_SCHEMA = "file_name string, line_no int, fields array<string>, n_fields int"
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Every CSV record of every body, numbered from 1 (the header) per file."""
-    return files.select("file_name", "body").mapInPandas(_csv_records, CSV_RECORD_SCHEMA)
+    """Every CSV record of every body, numbered from 1 (the header) per file.
+
+    Bodies are split one file per Python call, so a task holds one file at a
+    time in memory however large the delivery log is.
+    """
+    return files.select("file_name", "body").groupBy("file_name").applyInPandas(
+        _csv_records, CSV_RECORD_SCHEMA
+    )
 
 
 def product_record_problem(fields: Column, n_fields: Column) -> Column:

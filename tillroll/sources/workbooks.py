@@ -10,8 +10,6 @@ whole inside one task; Spark spreads the workbooks over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -106,17 +104,16 @@ WORKBOOK_ROW_SCHEMA = (
 )
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        records = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = decode_workbook(bytes(content))
-            if rows is None:
-                records.append([path, None, True] + [None] * len(CUSTOMER_SHEET_COLUMNS))
-                continue
-            for number, cells in rows:
-                records.append([path, number, False] + cells)
-        yield pd.DataFrame(records, columns=["path", "sheet_row", "missing_sheet"] + CUSTOMER_SHEET_COLUMNS)
+def _decode_files(files: pd.DataFrame) -> pd.DataFrame:
+    records = []
+    for path, content in zip(files["path"], files["content"]):
+        rows = decode_workbook(bytes(content))
+        if rows is None:
+            records.append([path, None, True] + [None] * len(CUSTOMER_SHEET_COLUMNS))
+            continue
+        for number, cells in rows:
+            records.append([path, number, False] + cells)
+    return pd.DataFrame(records, columns=["path", "sheet_row", "missing_sheet"] + CUSTOMER_SHEET_COLUMNS)
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
@@ -126,4 +123,5 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     path and content.  A workbook without the sheet yields one row with
     ``missing_sheet`` true and no cells.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, WORKBOOK_ROW_SCHEMA)
+    # One workbook per Python call: a task holds one file in memory at a time.
+    return files.select("path", "content").groupBy("path").applyInPandas(_decode_files, WORKBOOK_ROW_SCHEMA)
