@@ -71,3 +71,60 @@ def test_streaming_profit_by_year_matches_ingested_rows(spark, data_root):
                CAST(SUM(ROUND(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38, 18)), 2)) AS DOUBLE) AS profit
         FROM ingested GROUP BY 1""").fetchall()
     assert_same_rows(got, [tuple(r) for r in expected])
+
+
+def _full_aggregate_with_landed(source_dir, files):
+    con = duckdb.connect()
+    landed = pd.DataFrame(
+        [r[1:] for r in ref.order_rows(files)],
+        columns=["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+                 "product_id", "quantity", "price", "discount", "profit"],
+    ).astype({"quantity": "Int32", "price": "float64", "discount": "float64", "profit": "float64"})
+    con.register("landed", landed)
+    con.execute(f"CREATE VIEW order_rows AS SELECT * FROM read_parquet('{source_dir}/order_rows.parquet') "
+                "UNION ALL SELECT * FROM landed")
+    for table in ("product_rows", "customer_rows"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source_dir}/{table}.parquet')")
+    return [tuple(r) for r in con.execute(duckdb_sql.PROFIT_AGGREGATE).fetchall()]
+
+
+def test_incremental_refresh_in_two_waves(spark, data_root):
+    import uuid
+
+    from tillroll.sinks.tables import TableTarget
+    source_dir = os.path.join(data_root, "odd")
+    log = spark.read.parquet(f"{source_dir}/order_files.parquet")
+    names = sorted(r.file_name for r in log.select("file_name").distinct().collect())
+    first_wave = log.where(log.file_name.isin(names[: len(names) // 2]))
+    tag = uuid.uuid4().hex[:8]
+    target, landing_ns = TableTarget(namespace=f"inc_{tag}"), TableTarget(namespace=f"land_{tag}")
+    streams.refresh_incrementally(spark, source_dir, first_wave, target, landing_ns)
+    table = streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    again = streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    assert table == again
+    con = duckdb.connect()
+    files = ref.earliest(con.execute(
+        f"SELECT file_name, landed_at, body FROM read_parquet('{source_dir}/order_files.parquet')").fetchall())
+    assert_same_rows([tuple(r) for r in spark.table(table).collect()], _full_aggregate_with_landed(source_dir, files))
+
+
+def test_running_profit_by_year_across_restarts(spark, data_root):
+    source_dir = os.path.join(data_root, "sf0.01")
+    log = spark.read.parquet(f"{source_dir}/order_files.parquet").orderBy("landed_at").collect()
+    folder = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="running-")
+    schema = "file_name string, landed_at timestamp, body string"
+    half = len(log) // 2
+    for wave, rows in enumerate((log[:half], log[half:] + log[:1])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/wave{wave}")
+        landed = order_stream.landed_files_stream(spark, f"{folder}/*")
+        order_stream.start_profit_by_year(landed, f"{root}/results", f"{root}/checkpoint").awaitTermination()
+    got = [tuple(r) for r in order_stream.latest_result(spark, f"{root}/results").collect()]
+    rows = ref.order_rows(ref.earliest([(r.file_name, r.landed_at, r.body) for r in log]))
+    con = duckdb.connect()
+    con.register("ingested", pd.DataFrame([(r[3], r[11]) for r in rows], columns=["order_date", "profit"]))
+    expected = con.execute("""
+        SELECT CASE WHEN len(string_split(order_date, '/')) >= 3 THEN string_split(order_date, '/')[3] END,
+               COUNT(*), CAST(SUM(ROUND(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38, 18)), 2)) AS DOUBLE)
+        FROM ingested GROUP BY 1""").fetchall()
+    assert_same_rows(got, [tuple(r) for r in expected])

@@ -78,13 +78,15 @@ def fold_new_orders(
     append_table(spark, enriched, tables["orders_custom_enriched"], fmt=target.format, root=target.root)
 
 
-def orders_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profit aggregate after folding newly landed order files into the published layers.
-
-    The first run publishes the snapshot layers; every run then ingests new
-    order files and folds only the files not folded before.
+def refresh_incrementally(
+    spark: SparkSession, source_dir: str, landed: DataFrame, target: TableTarget, landing: TableTarget
+) -> str:
+    """Fold newly landed order files into the published layers; returns the aggregate table.
+
+    The first call publishes the snapshot layers of ``source_dir`` into
+    ``target``; every call ingests ``landed`` (new files only) into the
+    ``landing`` tables and folds the files not folded before.
     """
-    target = TableTarget(namespace=f"incremental_{_key(source_dir)}")
     ensure_namespace(spark, target)
     ensure_checkpoint_dir(spark)
     names = {t: target.name(t) for t in (
@@ -94,15 +96,26 @@ def orders_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFram
         raw = publish_raw(spark, source_dir, target)
         enriched = publish_enriched(spark, raw, target)
         publish_aggregate(spark, enriched, target)
-    ingested = ingest_order_files(spark, snapshot.read_snapshot(spark, source_dir, "order_files"),
-                                  landing_target(source_dir))
+    ingested = ingest_order_files(spark, landed, landing)
     folded_files = target.name("folded_order_files")
     rows = spark.table(ingested["rows"])
     if spark.catalog.tableExists(folded_files):
         rows = rows.join(spark.table(folded_files), "file_name", "left_anti")
     rows = rows.checkpoint(eager=True)
-    new_files = rows.select("file_name").distinct()
     if not rows.isEmpty():
         fold_new_orders(spark, retail.standardize_orders(rows), names, target)
-        append_table(spark, new_files, folded_files, fmt=target.format, root=target.root)
-    return spark.table(names["year_cat_sub_cat_cust_aggregate"])
+        append_table(spark, rows.select("file_name").distinct(), folded_files, fmt=target.format, root=target.root)
+    return names["year_cat_sub_cat_cust_aggregate"]
+
+
+def orders_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit aggregate after folding newly landed order files into the published layers.
+
+    The first run publishes the snapshot layers; every run then ingests new
+    order files and folds only the files not folded before.
+    """
+    table = refresh_incrementally(
+        spark, source_dir, snapshot.read_snapshot(spark, source_dir, "order_files"),
+        TableTarget(namespace=f"incremental_{_key(source_dir)}"), landing_target(source_dir),
+    )
+    return spark.table(table)
