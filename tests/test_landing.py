@@ -16,7 +16,7 @@ from tillroll.plans import landing
 from tillroll.sources.landing import json_body_reason, csv_records as spark_csv_records
 from tillroll.sources.workbooks import decode_workbook, scan_workbooks
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 def _log(source_dir, table):
