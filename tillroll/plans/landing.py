@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import dmy_date, valid_key
@@ -41,13 +41,13 @@ def landing_target(source_dir: str) -> TableTarget:
 
 def _unseen(spark: SparkSession, deliveries: DataFrame, key: str, tables: list[str]) -> DataFrame:
     """Deliveries whose ``key`` none of the existing ``tables`` holds yet."""
-    present = [spark.table(t).select(key) for t in tables if spark.catalog.tableExists(t)]
+    present = [spark.table(t).select(key).distinct() for t in tables if spark.catalog.tableExists(t)]
     if not present:
         return deliveries
     return deliveries.join(reduce(DataFrame.unionByName, present), key, "left_anti")
 
 
-def utc_date(ts: F.Column) -> F.Column:
+def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
@@ -122,8 +122,7 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     landed_date = utc_date(F.col("landed_at"))
     late = F.datediff(landed_date, dmy_date("order_date")) >= LATE_AFTER_DAYS
-    return elements.groupBy("file_name").agg(
-        F.first(landed_date).alias("landed_date"),
+    return elements.groupBy("file_name", landed_date.alias("landed_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(late, True)).alias("late_lines"),
     )
