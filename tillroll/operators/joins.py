@@ -46,18 +46,21 @@ def attach(
     no fact row is dropped or repeated (the dimension has unique keys).
 
     ``broadcast`` True ships the dimension to every task (the caller has
-    checked its size, for example with :func:`fits_broadcast`); False or None
-    leaves the choice to Spark, which broadcasts only below its size threshold
-    (estimated when planning, measured from the shuffled dimension by adaptive
-    execution) and otherwise sort-merge joins, splitting skewed partitions
-    such as the one holding NULL or very frequent keys.
+    checked its size, for example with :func:`fits_broadcast`); False asks
+    for a sort-merge join (the caller measured it too big); None leaves the
+    choice to Spark, which broadcasts only below its size threshold
+    (estimated when planning, measured from the shuffled dimension by
+    adaptive execution).  Sort-merge joins split skewed partitions, such as
+    the one holding NULL or very frequent keys, under adaptive execution.
     """
     renamed = renamed or {}
     right = dimension.select(
         F.col(key).alias("_dim_key"),
         *[F.col(c).alias(renamed.get(c, c)) for c in columns],
     )
-    if broadcast:
+    if broadcast is True:
         right = F.broadcast(right)
+    elif broadcast is False:
+        right = right.hint("merge")
     joined = facts.join(right, facts[key] == right["_dim_key"], "left")
     return joined.drop("_dim_key")
