@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import duckdb_rows
@@ -139,3 +141,15 @@ def test_value_segments_cover_customers(spark, data_root):
     keys = [r.customer_id for r in got]
     assert len(keys) == len(set(keys)) > 0
     assert {r.segment for r in got} <= set(range(analytics.VALUE_SEGMENTS))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=60))
+def test_components_match_union_find_on_random_graphs(spark, links):
+    from tillroll.operators.graph import connected_components
+    # Made-up customers: key k{n} with email e{a}@x and phone 555000{b}.
+    rows = [(f"k{n:02d}", f"e{a}@x" if a else None, f"555000{b}" if b else None) for n, a, b in links]
+    frame = spark.createDataFrame(rows, "customer_id string, email string, phone string")
+    got = sorted(tuple(r) for r in connected_components(analytics.identity_memberships(frame)).collect())
+    expected = sorted((k, root) for k, root, _ in _components(rows))
+    assert got == expected
