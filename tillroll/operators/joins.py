@@ -32,6 +32,17 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
     return rows <= max_rows and size <= max_bytes
 
 
+def settled_dimension(dimension: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a dimension once and decide from its measured size whether to broadcast.
+
+    The dimension is checkpointed (written under the checkpoint folder), so
+    the measuring pass and the join read the stored rows instead of
+    recomputing it.  Returns the stored dimension and the decision.
+    """
+    stored = dimension.checkpoint(eager=True)
+    return stored, fits_broadcast(stored)
+
+
 def attach(
     facts: DataFrame,
     dimension: DataFrame,

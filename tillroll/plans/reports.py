@@ -18,8 +18,10 @@ from tillroll.operators.aggregates import preview, top_per_group
 from tillroll.operators.columns import project
 from tillroll.operators.columns import strip_line_breaks as strip_all_line_breaks
 from tillroll.operators.keys import filter_valid_key as keep_valid_key
+from tillroll.operators.joins import settled_dimension
 from tillroll.operators.keys import first_per_key as first_row_per_key
 from tillroll.plans import retail
+from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sources import snapshot
 
 
@@ -112,20 +114,38 @@ def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.customer_dimension(_customers(spark, source_dir))
 
 
+def _settled(spark: SparkSession, dimension: DataFrame) -> tuple[DataFrame, bool]:
+    ensure_checkpoint_dir(spark)
+    return settled_dimension(dimension)
+
+
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order facts with customer name and country, unmatched lines kept."""
-    return retail.join_customers(order_facts(spark, source_dir), customer_dimension(spark, source_dir))
+    """Order facts with customer name and country, unmatched lines kept.
+
+    Every order line meets the dimension, so the dimension is stored and
+    measured first and broadcast only when it is proven small.
+    """
+    customers, small = _settled(spark, customer_dimension(spark, source_dir))
+    return retail.join_customers(order_facts(spark, source_dir), customers, broadcast=small)
 
 
 def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order facts with category and sub-category, unmatched lines kept."""
-    return retail.join_products(order_facts(spark, source_dir), product_dimension(spark, source_dir))
+    """Order facts with category and sub-category, unmatched lines kept (dimension measured first)."""
+    products, small = _settled(spark, product_dimension(spark, source_dir))
+    return retail.join_products(order_facts(spark, source_dir), products, broadcast=small)
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched orders: one row per order line with customer and product attributes."""
-    return retail.enriched_orders(
-        _products(spark, source_dir), _customers(spark, source_dir), _orders(spark, source_dir)
+    """Enriched orders: one row per order line with customer and product attributes.
+
+    Both dimensions are stored and measured first; each is broadcast only
+    when proven small, else joined by sort-merge.
+    """
+    customers, customers_small = _settled(spark, customer_dimension(spark, source_dir))
+    products, products_small = _settled(spark, product_dimension(spark, source_dir))
+    with_customers = retail.join_customers(order_facts(spark, source_dir), customers, broadcast=customers_small)
+    return retail.join_products(with_customers, products, broadcast=products_small).select(
+        *retail.ENRICHED_COLUMNS
     )
 
 
