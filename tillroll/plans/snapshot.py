@@ -131,7 +131,7 @@ def report_previews(reports: dict[str, DataFrame], n: int = PREVIEW_ROWS) -> dic
     parts = [
         preview(frame, keys[name], n).select(
             F.lit(name).alias("report"),
-            F.to_json(F.struct(*[F.col(c) for c in frame.columns])).alias("row"),
+            F.to_json(F.struct(*[F.col(c) for c in frame.columns]), {"ignoreNullFields": "false"}).alias("row"),
             F.monotonically_increasing_id().alias("position"),
         )
         for name, frame in reports.items()
