@@ -91,3 +91,17 @@ def test_snapshot_rerun_returns_same_rows(spark, data_root):
     first = sorted(tuple(r) for r in publish.snapshot_refresh(spark, source_dir).collect())
     second = sorted(tuple(r) for r in publish.snapshot_refresh(spark, source_dir).collect())
     assert first == second
+
+
+def test_report_previews_are_ordered_and_capped(spark, data_root):
+    import json
+
+    from tillroll.plans import snapshot as snapshot_job
+    target = TableTarget(namespace=f"t_{uuid.uuid4().hex[:10]}")
+    run = snapshot_job.run_snapshot(spark, os.path.join(data_root, "odd"), target, show_reports=False)
+    previews = snapshot_job.report_previews(run.reports)
+    assert list(previews) == ["profit_by_year", "profit_by_year_category", "profit_by_customer",
+                              "profit_by_year_customer"]
+    names = [json.loads(r)["customer_name"] for r in previews["profit_by_customer"]]
+    assert len(names) == 50 and names[0] is None
+    assert names[1:] == sorted(names[1:])
