@@ -24,7 +24,7 @@ def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], labe
         inputCols=[f"{c}_idx" for c in categorical] + [f"{c}_num" for c in numeric],
         outputCol="features", handleInvalid="keep",
     )
-    trees = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=6, maxIter=40,
+    trees = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=5, maxIter=20,
                           maxBins=64, seed=7)
     return Pipeline(stages=[*indexers, assembler, trees])
 
