@@ -208,6 +208,9 @@ def test_product_header_drift(spark, data_root):
         expected.append((name, header, [n.lower() for n in header.split(",")] == declared))
     got = sorted(tuple(r) for r in landing.product_header_drift(spark, source_dir).collect())
     assert got == sorted(expected)
+    from tests.conftest import duckdb_rows
+    from tillroll.plans import duckdb_sql
+    assert sorted(duckdb_rows(source_dir, duckdb_sql.PRODUCT_HEADER_DRIFT)) == sorted(expected)
 
 
 def test_product_change_log_explains_the_merge(spark, data_root):

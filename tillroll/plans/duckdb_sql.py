@@ -360,3 +360,17 @@ SELECT {_YEAR} AS year, ship_mode, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE {_ROUNDED_PROFIT} < 0) AS loss_lines,
        CAST(SUM(CAST({_ROUNDED_PROFIT} AS DECIMAL(38, 2))) AS DOUBLE) AS profit
 FROM order_rows GROUP BY 1, 2"""
+
+# Declared product header, lower-cased, for a case-insensitive comparison.
+_PRODUCT_HEADER = "product id,category,sub-category,product name,state,price per product"
+
+PRODUCT_HEADER_DRIFT = f"""
+WITH first_delivery AS (
+  SELECT file_name, arg_min(body, (landed_at, body)) AS body FROM product_files GROUP BY file_name
+), headers AS (
+  SELECT file_name,
+         regexp_replace(regexp_replace(split_part(body, chr(10), 1), '^' || chr(65279), ''), chr(13) || '$', '')
+           AS header
+  FROM first_delivery
+)
+SELECT file_name, header, lower(header) = '{_PRODUCT_HEADER}' AS names_match FROM headers"""
