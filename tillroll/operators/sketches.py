@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HLL sketch size: 2^14 buckets give about 0.8% relative standard error and
@@ -35,11 +35,17 @@ def approx_quantiles(
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, total: int, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``total`` rows, with counts and shares.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, keep: Column | None = None) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their counts and shares.
 
-    Counted with a map-side combined aggregate: one pass, exact counts.
+    One pass over ``df``: every key's rows are counted (combined map-side), the
+    per-key counts are checkpointed, and the total comes from them.  ``keep``
+    restricts which keys may be reported (all rows still count in the total).
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("approx_lines")).checkpoint()
+    total = counts.agg(F.sum("approx_lines")).first()[0] or 0.0
     share = F.col("approx_lines") / F.lit(float(total))
-    return counts.where(share >= min_share).select(key, "approx_lines", share.alias("share"))
+    reported = counts.where(share >= min_share)
+    if keep is not None:
+        reported = reported.where(keep)
+    return reported.select(key, "approx_lines", share.alias("share"))

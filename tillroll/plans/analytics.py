@@ -33,9 +33,9 @@ def approx_profit_quantiles_by_category(spark: SparkSession, source_dir: str) ->
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid customer keys holding at least one percent of all order lines."""
-    lines = snapshot.orders(spark, source_dir)
-    total = lines.count()
-    return sketches.heavy_hitters(lines.where(valid_key("customer_id")), "customer_id", total, HEAVY_SHARE)
+    ensure_checkpoint_dir(spark)
+    lines = snapshot.orders(spark, source_dir).select("customer_id")
+    return sketches.heavy_hitters(lines, "customer_id", HEAVY_SHARE, keep=valid_key("customer_id"))
 
 
 def identity_memberships(customers: DataFrame) -> DataFrame:
