@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,3 +230,8 @@ def header_matches(header: Column, expected: list[str]) -> Column:
     names = F.split(header, ",")
     same = [F.lower(names.getItem(i)) == F.lit(name.lower()) for i, name in enumerate(expected)]
     return (F.size(names) == len(expected)) & F.coalesce(reduce(lambda a, b: a & b, same), F.lit(False))
+
+
+# Functions of this module run inside Python workers; ship them by value so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

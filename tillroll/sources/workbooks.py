@@ -10,7 +10,10 @@ whole inside one task; Spark spreads the workbooks over tasks.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 SHEET_NAME = "Worksheet"
@@ -125,3 +128,8 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     """
     # One workbook per Python call: a task holds one file in memory at a time.
     return files.select("path", "content").groupBy("path").applyInPandas(_decode_files, WORKBOOK_ROW_SCHEMA)
+
+
+# Functions of this module run inside Python workers; ship them by value so that
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
