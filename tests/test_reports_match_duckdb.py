@@ -29,3 +29,21 @@ def test_query_matches_duckdb(spark, data_root, scale, name):
     frame = getattr(reports, name)(spark, source_dir)
     expected = duckdb_rows(source_dir, getattr(duckdb_sql, name.upper()))
     assert_same_rows([tuple(r) for r in frame.collect()], expected)
+
+
+@pytest.mark.parametrize("name", ["star_join", "join_customers", "join_products"])
+def test_sort_merge_path_with_salted_hot_keys(spark, data_root, monkeypatch, name):
+    from tillroll.operators import joins
+
+    def too_big(dimension):
+        return dimension.checkpoint(eager=True), False
+
+    monkeypatch.setattr(reports, "settled_dimension", too_big)
+    source_dir = os.path.join(data_root, "odd")
+    hot = joins.hot_keys(spark.read.parquet(f"{source_dir}/order_rows.parquet"), "customer_id")
+    assert "CU-00000007" in hot
+    frame = getattr(reports, name)(spark, source_dir)
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "_salt" in plan
+    expected = duckdb_rows(source_dir, getattr(duckdb_sql, name.upper()))
+    assert_same_rows([tuple(r) for r in frame.collect()], expected)

@@ -32,6 +32,26 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
     return rows <= max_rows and size <= max_bytes
 
 
+# A fact key is hot when it holds at least this share of all lines; at most
+# 1 / HOT_SHARE keys can qualify, so the list of hot keys is small by proof.
+HOT_SHARE = 0.01
+# Each hot key's lines are spread over this many join partitions.
+SALT_BUCKETS = 32
+
+
+def hot_keys(facts: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
+    """Non-NULL values of ``key`` holding at least ``min_share`` of the rows.
+
+    One aggregation over the key column (combined map-side); the per-key
+    counts are checkpointed and the total is taken from them.  At most
+    ``1 / min_share`` values are returned.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    heavy = counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(min_share * total)))
+    return [row[0] for row in heavy.select(key).collect()]
+
+
 def settled_dimension(dimension: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize a dimension once and decide from its measured size whether to broadcast.
 
@@ -50,6 +70,8 @@ def attach(
     columns: Sequence[str],
     renamed: dict[str, str] | None = None,
     broadcast: bool | None = None,
+    hot: list | None = None,
+    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left-join ``columns`` of a one-row-per-key ``dimension`` onto every fact row.
 
@@ -63,6 +85,12 @@ def attach(
     (estimated when planning, measured from the shuffled dimension by
     adaptive execution).  Sort-merge joins split skewed partitions, such as
     the one holding NULL or very frequent keys, under adaptive execution.
+
+    ``hot`` (with a sort-merge join) lists very frequent keys, for example
+    from :func:`hot_keys`: their lines, and lines with a NULL key, are spread
+    over ``buckets`` salted partitions and only those keys' dimension rows
+    are copied ``buckets`` times, so no task receives a whole hot key even
+    without adaptive execution.
     """
     renamed = renamed or {}
     right = dimension.select(
@@ -71,7 +99,26 @@ def attach(
     )
     if broadcast is True:
         right = F.broadcast(right)
+    elif hot:
+        return _salted_join(facts, right, key, hot, buckets)
     elif broadcast is False:
         right = right.hint("merge")
     joined = facts.join(right, facts[key] == right["_dim_key"], "left")
     return joined.drop("_dim_key")
+
+
+def _salted_join(facts: DataFrame, right: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
+    """Left join on (key, salt): hot and NULL keys spread over ``buckets`` salts."""
+    spread = F.col(key).isin(*hot) | F.col(key).isNull()
+    salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(buckets)))
+    salted_facts = facts.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
+    copies = F.when(F.col("_dim_key").isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_right = right.withColumn("_dim_salt", F.explode(copies)).hint("merge")
+    joined = salted_facts.join(
+        salted_right,
+        (salted_facts[key] == salted_right["_dim_key"]) & (salted_facts["_salt"] == salted_right["_dim_salt"]),
+        "left",
+    )
+    return joined.drop("_dim_key", "_salt", "_dim_salt")

@@ -18,7 +18,7 @@ from tillroll.operators.aggregates import preview, top_per_group
 from tillroll.operators.columns import project
 from tillroll.operators.columns import strip_line_breaks as strip_all_line_breaks
 from tillroll.operators.keys import filter_valid_key as keep_valid_key
-from tillroll.operators.joins import settled_dimension
+from tillroll.operators.joins import hot_keys, settled_dimension
 from tillroll.operators.keys import first_per_key as first_row_per_key
 from tillroll.plans import retail
 from tillroll.sinks.storage import ensure_checkpoint_dir
@@ -119,34 +119,51 @@ def _settled(spark: SparkSession, dimension: DataFrame) -> tuple[DataFrame, bool
     return settled_dimension(dimension)
 
 
+def _join_plan(spark: SparkSession, facts: DataFrame, dimension: DataFrame, key: str) -> dict:
+    """How to join every fact line to a dimension.
+
+    The dimension is stored and measured: a proven-small one is broadcast;
+    otherwise the join is a sort-merge join with the fact key's hot values
+    (found in one aggregation over the key column) salted.
+    """
+    stored, small = _settled(spark, dimension)
+    hot = None if small else hot_keys(facts.select(key), key)
+    return {"dimension": stored, "broadcast": small, "hot": hot}
+
+
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order facts with customer name and country, unmatched lines kept.
 
     Every order line meets the dimension, so the dimension is stored and
     measured first and broadcast only when it is proven small.
     """
-    customers, small = _settled(spark, customer_dimension(spark, source_dir))
-    return retail.join_customers(order_facts(spark, source_dir), customers, broadcast=small)
+    facts = order_facts(spark, source_dir)
+    plan = _join_plan(spark, facts, customer_dimension(spark, source_dir), "customer_id")
+    return retail.join_customers(facts, plan["dimension"], broadcast=plan["broadcast"], hot=plan["hot"])
 
 
 def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order facts with category and sub-category, unmatched lines kept (dimension measured first)."""
-    products, small = _settled(spark, product_dimension(spark, source_dir))
-    return retail.join_products(order_facts(spark, source_dir), products, broadcast=small)
+    facts = order_facts(spark, source_dir)
+    plan = _join_plan(spark, facts, product_dimension(spark, source_dir), "product_id")
+    return retail.join_products(facts, plan["dimension"], broadcast=plan["broadcast"], hot=plan["hot"])
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched orders: one row per order line with customer and product attributes.
 
     Both dimensions are stored and measured first; each is broadcast only
-    when proven small, else joined by sort-merge.
+    when proven small, else joined by sort-merge with hot keys salted.
     """
-    customers, customers_small = _settled(spark, customer_dimension(spark, source_dir))
-    products, products_small = _settled(spark, product_dimension(spark, source_dir))
-    with_customers = retail.join_customers(order_facts(spark, source_dir), customers, broadcast=customers_small)
-    return retail.join_products(with_customers, products, broadcast=products_small).select(
-        *retail.ENRICHED_COLUMNS
+    facts = order_facts(spark, source_dir)
+    customers = _join_plan(spark, facts, customer_dimension(spark, source_dir), "customer_id")
+    products = _join_plan(spark, facts, product_dimension(spark, source_dir), "product_id")
+    with_customers = retail.join_customers(
+        facts, customers["dimension"], broadcast=customers["broadcast"], hot=customers["hot"]
     )
+    return retail.join_products(
+        with_customers, products["dimension"], broadcast=products["broadcast"], hot=products["hot"]
+    ).select(*retail.ENRICHED_COLUMNS)
 
 
 # Aggregate layer and reports ----------------------------------------------

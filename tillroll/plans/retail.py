@@ -90,15 +90,17 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
-def join_customers(facts: DataFrame, customers: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def join_customers(facts: DataFrame, customers: DataFrame, broadcast: bool | None = None,
+                   hot: list | None = None) -> DataFrame:
     """Attach customer_name and customer_country by exact customer_id."""
     return attach(facts, customers, "customer_id", ["customer_name", "country"],
-                  renamed={"country": "customer_country"}, broadcast=broadcast)
+                  renamed={"country": "customer_country"}, broadcast=broadcast, hot=hot)
 
 
-def join_products(facts: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def join_products(facts: DataFrame, products: DataFrame, broadcast: bool | None = None,
+                  hot: list | None = None) -> DataFrame:
     """Attach category and sub_category by exact product_id."""
-    return attach(facts, products, "product_id", ["category", "sub_category"], broadcast=broadcast)
+    return attach(facts, products, "product_id", ["category", "sub_category"], broadcast=broadcast, hot=hot)
 
 
 def star_join(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

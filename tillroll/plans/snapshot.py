@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_total
 from tillroll.operators.aggregates import preview
-from tillroll.operators.joins import fits_broadcast
+from tillroll.operators.joins import fits_broadcast, hot_keys
 from tillroll.plans import retail
+from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, publish_layer
 from tillroll.sources import snapshot
 
@@ -55,14 +56,18 @@ def publish_enriched(spark: SparkSession, raw: dict[str, str], target: TableTarg
         "customers": retail.customer_dimension(spark.table(raw["customers"])),
     }
     written = publish_layer(spark, dimensions, "enriched", target)
+    ensure_checkpoint_dir(spark)
     customers = spark.table(written["customers"])
     products = spark.table(written["products"])
-    # The stored dimensions are measured cheaply; a small one is broadcast.
+    # The stored dimensions are measured cheaply; a small one is broadcast,
+    # a large one sort-merge joined with the facts' hot keys salted.
     facts = retail.order_facts(spark.table(raw["orders"]))
-    with_customers = retail.join_customers(facts, customers, broadcast=fits_broadcast(customers))
-    enriched = retail.join_products(
-        with_customers, products, broadcast=fits_broadcast(products)
-    ).select(*retail.ENRICHED_COLUMNS)
+    plans = {}
+    for name, dimension, key in (("customers", customers, "customer_id"), ("products", products, "product_id")):
+        small = fits_broadcast(dimension)
+        plans[name] = {"broadcast": small, "hot": None if small else hot_keys(facts.select(key), key)}
+    with_customers = retail.join_customers(facts, customers, **plans["customers"])
+    enriched = retail.join_products(with_customers, products, **plans["products"]).select(*retail.ENRICHED_COLUMNS)
     written.update(publish_layer(spark, {"orders": enriched}, "enriched", target))
     return written
 
