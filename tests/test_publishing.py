@@ -105,3 +105,15 @@ def test_report_previews_are_ordered_and_capped(spark, data_root):
     names = [json.loads(r)["customer_name"] for r in previews["profit_by_customer"]]
     assert len(names) == 50 and names[0] is None
     assert names[1:] == sorted(names[1:])
+
+
+def test_snapshot_with_dimensions_too_big_to_broadcast(spark, data_root, monkeypatch):
+    from tillroll.plans import snapshot as snapshot_job
+    monkeypatch.setattr(snapshot_job, "fits_broadcast", lambda frame: False)
+    source_dir = os.path.join(data_root, "odd")
+    target = TableTarget(namespace=f"t_{uuid.uuid4().hex[:10]}")
+    run = snapshot_job.run_snapshot(spark, source_dir, target, show_reports=False)
+    got = [tuple(r) for r in snapshot_job.table_summary(spark, run.tables).collect()]
+    assert_same_rows(got, duckdb_rows(source_dir, duckdb_sql.SNAPSHOT_REFRESH))
+    enriched = spark.table(run.tables["orders_custom_enriched"])
+    assert_same_rows([tuple(r) for r in enriched.collect()], duckdb_rows(source_dir, duckdb_sql.STAR_JOIN))
