@@ -117,3 +117,13 @@ def test_snapshot_with_dimensions_too_big_to_broadcast(spark, data_root, monkeyp
     assert_same_rows(got, duckdb_rows(source_dir, duckdb_sql.SNAPSHOT_REFRESH))
     enriched = spark.table(run.tables["orders_custom_enriched"])
     assert_same_rows([tuple(r) for r in enriched.collect()], duckdb_rows(source_dir, duckdb_sql.STAR_JOIN))
+
+
+def test_append_creates_then_appends_and_rejects_other_columns(spark, target):
+    from tillroll.sinks.tables import append_table
+    name = target.name("log")
+    append_table(spark, spark.range(3).selectExpr("id", "cast(id as string) as tag"), name)
+    append_table(spark, spark.range(2).selectExpr("cast(id as string) as tag", "id + 10 as id"), name)
+    assert sorted(r.id for r in scan_table(spark, name).collect()) == [0, 1, 2, 10, 11]
+    with pytest.raises(SchemaChangedError):
+        append_table(spark, spark.range(1).selectExpr("id", "'x' as other"), name)
