@@ -141,6 +141,11 @@ def test_value_segments_cover_customers(spark, data_root):
     keys = [r.customer_id for r in got]
     assert len(keys) == len(set(keys)) > 0
     assert {r.segment for r in got} <= set(range(analytics.VALUE_SEGMENTS))
+    means = {}
+    for r in got:
+        means.setdefault(r.segment, []).append(r.profit)
+    ordered = [sum(v) / len(v) for _, v in sorted(means.items())]
+    assert ordered == sorted(ordered, reverse=True)
 
 
 @settings(max_examples=15, deadline=None)
