@@ -39,3 +39,30 @@ def test_decoders_run_on_workers_without_the_package():
         capture_output=True, text=True, timeout=300,
     )
     assert result.stdout.strip().endswith("ok"), result.stderr[-2000:]
+
+
+UNSET_SCRIPT = textwrap.dedent(
+    """
+    import sys
+    sys.path.insert(0, {repo!r})
+    from pyspark.sql import SparkSession
+    from tillroll.plans import publish, reports
+    # A session without a checkpoint setting: the jobs must pick their own folder.
+    spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+    assert not spark.conf.get("spark.checkpoint.dir", None)
+    assert not spark.sparkContext.getCheckpointDir()
+    assert reports.star_join(spark, {source!r}).count() > 0
+    assert publish.snapshot_refresh(spark, {source!r}).count() == 7
+    print("ok")
+    """
+)
+
+
+def test_jobs_run_when_no_checkpoint_folder_is_set(data_root):
+    workdir = tempfile.mkdtemp(prefix="deploy-")
+    script = UNSET_SCRIPT.format(repo=REPO, source=os.path.join(data_root, "sf0.001"))
+    # An empty configuration folder: no defaults file names a checkpoint folder.
+    env = dict(os.environ, SPARK_CONF_DIR=tempfile.mkdtemp(prefix="conf-"))
+    result = subprocess.run([sys.executable, "-c", script], cwd=workdir, env=env, capture_output=True,
+                            text=True, timeout=600)
+    assert result.stdout.strip().endswith("ok"), result.stderr[-2000:]

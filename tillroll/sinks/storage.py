@@ -10,17 +10,21 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, from ``spark.checkpoint.dir``.
+    """The folder every executor can reach for durable intermediate data.
 
-    On a cluster this setting names shared storage.  Only when it is unset
-    (a local session) is a fresh local folder made and set.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
+    is.  Otherwise the SparkContext's checkpoint folder is used if one was set
+    (``setCheckpointDir``); only when neither exists (a local session) is a
+    fresh local folder made and set as the checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_version_name() -> str:
@@ -35,5 +39,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     folder = f"{shared_folder(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
