@@ -20,13 +20,24 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+    current = context.getCheckpointDir()
     if not current:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        current = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        current = context.getCheckpointDir()
     return current.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) one."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_version_name() -> str:
     """A folder name that sorts by creation time and never repeats."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -35,10 +46,12 @@ def new_version_name() -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared folder if nothing is set."""
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        # A remote session checkpoints under the server's spark.checkpoint.dir.
+        return shared_folder(spark)
+    current = context.getCheckpointDir()
     if current:
         return current
-    folder = f"{shared_folder(spark)}/checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
+    return context.getCheckpointDir()
