@@ -128,3 +128,25 @@ def test_running_profit_by_year_across_restarts(spark, data_root):
                COUNT(*), CAST(SUM(ROUND(CAST(CAST(profit AS VARCHAR) AS DECIMAL(38, 18)), 2)) AS DOUBLE)
         FROM ingested GROUP BY 1""").fetchall()
     assert_same_rows(got, [tuple(r) for r in expected])
+
+
+def test_stream_output_table_ignores_files_outside_the_sink_log(spark, data_root):
+    import glob
+    import shutil
+    import uuid
+
+    from tillroll.plans.streams import register_folder_table
+    from tillroll.sinks.tables import TableTarget, ensure_namespace
+    paths = order_stream.StreamPaths(tempfile.mkdtemp(prefix="sink-"))
+    landed = order_stream.landed_files_stream(spark, os.path.join(data_root, "sf0.01"), "order_files.parquet")
+    for q in order_stream.start_order_ingest(landed, paths):
+        q.awaitTermination()
+    committed = spark.read.parquet(paths.rows).count()
+    # A data file left by a failed batch: present in the folder, absent from the sink log.
+    part = sorted(glob.glob(f"{paths.rows}/part-*.parquet"))[0]
+    shutil.copy(part, f"{paths.rows}/part-99999-left-over.snappy.parquet")
+    target = TableTarget(namespace=f"s_{uuid.uuid4().hex[:8]}")
+    ensure_namespace(spark, target)
+    register_folder_table(spark, target.name("rows"), paths.rows)
+    assert spark.read.parquet(paths.rows).count() == committed
+    assert spark.table(target.name("rows")).count() == committed

@@ -36,13 +36,28 @@ def stream_paths(spark: SparkSession, source_dir: str) -> order_stream.StreamPat
     return order_stream.StreamPaths(f"{shared_folder(spark)}/streams/{STREAM_LAYOUT}/{_key(source_dir)}/orders")
 
 
+def register_folder_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Expose a streaming file-sink folder as a catalog table (reads honor the sink's log)."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def order_files_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the continuous order-file ingest until the landed files are consumed; its rows."""
+    """Run the continuous order-file ingest until the landed files are consumed; its rows.
+
+    The stream's outputs are exposed as the tables orders_stream_landing and
+    orders_stream_quarantine of the source folder's landing namespace.
+    """
     paths = stream_paths(spark, source_dir)
     landed = order_stream.landed_files_stream(spark, source_dir, ORDER_LOG)
     for query in order_stream.start_order_ingest(landed, paths):
         query.awaitTermination()
-    return spark.read.parquet(paths.rows).select(*ORDER_LANDING_COLUMNS)
+    target = landing_target(source_dir)
+    ensure_namespace(spark, target)
+    register_folder_table(spark, target.name("orders_stream_landing"), paths.rows)
+    register_folder_table(spark, target.name("orders_stream_quarantine"), paths.quarantine)
+    return spark.table(target.name("orders_stream_landing")).select(*ORDER_LANDING_COLUMNS)
 
 
 def streaming_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
