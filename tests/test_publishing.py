@@ -127,3 +127,11 @@ def test_append_creates_then_appends_and_rejects_other_columns(spark, target):
     assert sorted(r.id for r in scan_table(spark, name).collect()) == [0, 1, 2, 10, 11]
     with pytest.raises(SchemaChangedError):
         append_table(spark, spark.range(1).selectExpr("id", "'x' as other"), name)
+
+
+def test_managed_tables_are_not_replaced(spark, target):
+    name = target.name("managed")
+    spark.range(2).write.saveAsTable(name)
+    with pytest.raises(ValueError):
+        replace_table(spark, spark.range(3), name, replace_schema=True)
+    assert scan_table(spark, name).count() == 2

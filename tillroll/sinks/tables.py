@@ -80,6 +80,10 @@ def replace_table(
     if len(parts) != 3:
         raise ValueError(f"table name must have three parts, got {name!r}")
     exists = spark.catalog.tableExists(name)
+    if exists and fmt != "delta" and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        # Re-pointing or dropping a managed table would hand its files to the
+        # catalog's own lifecycle; only tables over their own folders are replaced.
+        raise ValueError(f"{name} is a managed table; replace only tables written by replace_table")
     if exists and not replace_schema and _shape(spark.table(name).schema) != _shape(df.schema):
         raise SchemaChangedError(f"{name}: {df.schema.simpleString()} differs from the table")
     if fmt == "delta":
