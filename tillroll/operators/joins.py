@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension is broadcast to every task only when it is measured to be below
-# this many bytes of text and this many rows; otherwise the join shuffles both
-# sides and adaptive execution splits skewed partitions.
+# this many bytes of text and this many rows; otherwise it is sort-merge
+# joined, with the facts' hot keys salted (see attach).
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
