@@ -214,3 +214,22 @@ def test_rollup_levels_tell_null_values_from_subtotals(spark):
         (1, "2020", None, 2, 3.0), (1, "2021", None, 1, None), (1, None, None, 1, 4.0),
         (0, None, None, 4, 7.0),
     ], key=lambda r: (r[0], repr(r[1:])))
+
+
+_names = st.one_of(st.none(), st.sampled_from(["a", "B", "Zed", "ava", "é", "王", " a", "a ", ""]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["K1", "K2", None]), _names, _names, _names), min_size=1, max_size=30))
+def test_first_per_key_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "id string, name string, c1 string, c2 string")
+
+    def rank(row):
+        return tuple((value is not None, value or "") for value in row[1:])
+
+    expected = {}
+    for row in rows:
+        if row[0] not in expected or rank(row) < rank(expected[row[0]]):
+            expected[row[0]] = row
+    got = first_per_key(df.repartition(3), ["id"], ["name"])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected.values(), key=repr)
