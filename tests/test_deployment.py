@@ -66,3 +66,14 @@ def test_jobs_run_when_no_checkpoint_folder_is_set(data_root):
     result = subprocess.run([sys.executable, "-c", script], cwd=workdir, env=env, capture_output=True,
                             text=True, timeout=600)
     assert result.stdout.strip().endswith("ok"), result.stderr[-2000:]
+
+
+def test_command_line_refresh(data_root):
+    env = dict(os.environ, PYTHONPATH=REPO)
+    result = subprocess.run(
+        [sys.executable, "-m", "tillroll", "refresh", os.path.join(data_root, "sf0.001"),
+         "--namespace", "cli_test"],
+        cwd=tempfile.mkdtemp(prefix="cli-"), env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "year_cat_sub_cat_cust_aggregate" in result.stdout and "orders_custom_enriched" in result.stdout
