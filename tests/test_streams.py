@@ -7,6 +7,7 @@ import tempfile
 
 import duckdb
 import pandas as pd
+import pytest
 
 from tests import landing_rules as ref
 from tests.conftest import assert_same_rows
@@ -150,3 +151,65 @@ def test_stream_output_table_ignores_files_outside_the_sink_log(spark, data_root
     register_folder_table(spark, target.name("rows"), paths.rows)
     assert spark.read.parquet(paths.rows).count() == committed
     assert spark.table(target.name("rows")).count() == committed
+
+
+def _fold_targets():
+    import uuid
+
+    from tillroll.sinks.tables import TableTarget
+    tag = uuid.uuid4().hex[:8]
+    return TableTarget(namespace=f"inc_{tag}"), TableTarget(namespace=f"land_{tag}")
+
+
+def _expected_enriched_rows(spark, source_dir):
+    con = duckdb.connect()
+    files = ref.earliest(con.execute(
+        f"SELECT file_name, landed_at, body FROM read_parquet('{source_dir}/order_files.parquet')").fetchall())
+    landed = len(ref.order_rows(files))
+    raw = con.execute(f"SELECT COUNT(*) FROM read_parquet('{source_dir}/order_rows.parquet')").fetchone()[0]
+    return files, raw + landed
+
+
+def _stop_once(monkeypatch, name, when):
+    real = getattr(streams, name)
+    calls = {"n": 0}
+
+    def stopping(*args, **kwargs):
+        if when(args, kwargs) and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("stopped")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(streams, name, stopping)
+
+
+def test_fold_stopped_before_the_enriched_append_is_completed_on_rerun(spark, data_root, monkeypatch):
+    source_dir = os.path.join(data_root, "odd")
+    log = spark.read.parquet(f"{source_dir}/order_files.parquet")
+    target, landing_ns = _fold_targets()
+    streams.refresh_incrementally(spark, source_dir, log.limit(0), target, landing_ns)
+    _stop_once(monkeypatch, "append_table", lambda a, k: a[2].endswith("orders_custom_enriched"))
+    with pytest.raises(RuntimeError):
+        streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    monkeypatch.undo()
+    table = streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    files, expected_rows = _expected_enriched_rows(spark, source_dir)
+    assert spark.table(target.name("orders_custom_enriched")).count() == expected_rows
+    assert_same_rows([tuple(r) for r in spark.table(table).collect()], _full_aggregate_with_landed(source_dir, files))
+
+
+def test_fold_stopped_before_the_aggregate_switch_is_redone_on_rerun(spark, data_root, monkeypatch):
+    source_dir = os.path.join(data_root, "odd")
+    log = spark.read.parquet(f"{source_dir}/order_files.parquet")
+    target, landing_ns = _fold_targets()
+    streams.refresh_incrementally(spark, source_dir, log.limit(0), target, landing_ns)
+    _stop_once(monkeypatch, "replace_table", lambda a, k: True)
+    with pytest.raises(RuntimeError):
+        streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    monkeypatch.undo()
+    table = streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    again = streams.refresh_incrementally(spark, source_dir, log, target, landing_ns)
+    assert table == again
+    files, expected_rows = _expected_enriched_rows(spark, source_dir)
+    assert spark.table(target.name("orders_custom_enriched")).count() == expected_rows
+    assert_same_rows([tuple(r) for r in spark.table(table).collect()], _full_aggregate_with_landed(source_dir, files))

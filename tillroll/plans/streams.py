@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_total
 from tillroll.plans import retail
 from tillroll.plans.landing import ORDER_LANDING_COLUMNS, ingest_order_files, landing_target
 from tillroll.plans.snapshot import publish_aggregate, publish_enriched, publish_raw
-from tillroll.sinks.storage import shared_folder
-from tillroll.sinks.storage import ensure_checkpoint_dir
-from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
-from tillroll.functions.money import money_total
+from tillroll.sinks.storage import ensure_checkpoint_dir, shared_folder
+from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table, table_location
 from tillroll.sources import snapshot
 from tillroll.streaming import orders as order_stream
 
@@ -70,29 +71,84 @@ def streaming_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_stream.latest_result(spark, f"{running}/results")
 
 
-def fold_new_orders(
-    spark: SparkSession, new_orders: DataFrame, tables: dict[str, str], target: TableTarget
-) -> None:
-    """Fold standardized new order lines into the enriched orders and the aggregate.
+FOLD_STATE = "_fold_state"
+
+
+def fold_state(spark: SparkSession, aggregate: str) -> DataFrame | None:
+    """Files folded into the stored aggregate (file_name, last_batch), or None if none yet.
 
-    The new lines are enriched against the stored dimensions and appended;
-    their partial aggregate is added to the stored aggregate group by group
-    (exact decimal sums), so the facts already folded are not read again.
+    The state lives beside the aggregate's rows, in the folder the table reads
+    from, so it always describes exactly the aggregate that readers see.
     """
-    enriched = retail.star_join(
-        retail.order_facts(new_orders),
+    folder = f"{table_location(spark, aggregate)}/{FOLD_STATE}"
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+
+
+def enrich(spark: SparkSession, orders: DataFrame, tables: dict[str, str]) -> DataFrame:
+    """Standardized order lines as enriched orders, against the stored dimensions."""
+    return retail.star_join(
+        retail.order_facts(orders),
         spark.table(tables["customers_enriched"]),
         spark.table(tables["products_enriched"]),
-    ).checkpoint(eager=True)
+    )
+
+
+def fold_new_orders(
+    spark: SparkSession, new_orders: DataFrame, new_files: DataFrame, state: DataFrame | None,
+    tables: dict[str, str], target: TableTarget,
+) -> None:
+    """Fold standardized new order lines into the aggregate, then append them enriched.
+
+    The new lines are enriched against the stored dimensions; their partial
+    aggregate is added to the stored aggregate group by group (exact decimal
+    sums), so the facts already folded are not read again.  The new aggregate
+    and the updated fold state switch in one step; the enriched append
+    follows and is completed by the next run if it did not happen.
+    """
+    enriched = enrich(spark, new_orders, tables).checkpoint(eager=True)
     delta = retail.profit_aggregate(enriched)
     aggregate = tables["year_cat_sub_cat_cust_aggregate"]
     folded = (spark.table(aggregate).unionByName(delta)
               .groupBy(*retail.AGGREGATE_KEYS)
-              .agg(money_total("total_profit").alias("total_profit")))
-    replace_table(spark, folded.checkpoint(eager=True), aggregate, fmt=target.format, root=target.root)
+              .agg(money_total("total_profit").alias("total_profit"))).checkpoint(eager=True)
+    marked = new_files.select("file_name", F.lit(True).alias("last_batch"))
+    if state is not None:
+        marked = state.select("file_name", F.lit(False).alias("last_batch")).unionByName(marked)
+    marked = marked.checkpoint(eager=True)
+
+    def store_state(location: str) -> None:
+        marked.write.mode("errorifexists").parquet(f"{location}/{FOLD_STATE}")
+
+    replace_table(spark, folded, aggregate, fmt=target.format, root=target.root, before_switch=store_state)
     append_table(spark, enriched, tables["orders_custom_enriched"], fmt=target.format, root=target.root)
 
 
+def complete_last_append(spark: SparkSession, landed_rows: DataFrame, state: DataFrame,
+                         tables: dict[str, str], target: TableTarget) -> None:
+    """Append the last folded batch's enriched rows if a stop prevented it.
+
+    The enriched table must hold the raw order lines plus every folded file's
+    lines; it may lack exactly the last batch's lines, which are then added.
+    Any other difference is reported, not guessed at.
+    """
+    folded_rows = landed_rows.join(state.select("file_name"), "file_name", "left_semi")
+    last_rows = landed_rows.join(state.where("last_batch").select("file_name"), "file_name", "left_semi")
+    expected = spark.table(tables["orders_raw"]).count() + folded_rows.count()
+    present = spark.table(tables["orders_custom_enriched"]).count()
+    if present == expected:
+        return
+    if present == expected - last_rows.count():
+        append_table(spark, enrich(spark, retail.standardize_orders(last_rows), tables),
+                     tables["orders_custom_enriched"], fmt=target.format, root=target.root)
+        return
+    raise RuntimeError(
+        f"{tables['orders_custom_enriched']} holds {present} rows, expected {expected}; repair it before folding"
+    )
+
+
 def refresh_incrementally(
     spark: SparkSession, source_dir: str, landed: DataFrame, target: TableTarget, landing: TableTarget
 ) -> str:
@@ -100,27 +156,31 @@ def refresh_incrementally(
 
     The first call publishes the snapshot layers of ``source_dir`` into
     ``target``; every call ingests ``landed`` (new files only) into the
-    ``landing`` tables and folds the files not folded before.
+    ``landing`` tables and folds the files not folded before.  A run stopped
+    at any point can be rerun: the fold state switches with the aggregate,
+    and a missing enriched append of the last batch is completed first.
     """
     ensure_namespace(spark, target)
     ensure_checkpoint_dir(spark)
     names = {t: target.name(t) for t in (
-        "customers_enriched", "products_enriched", "orders_custom_enriched",
+        "orders_raw", "customers_enriched", "products_enriched", "orders_custom_enriched",
         "year_cat_sub_cat_cust_aggregate")}
-    if not spark.catalog.tableExists(names["year_cat_sub_cat_cust_aggregate"]):
+    aggregate = names["year_cat_sub_cat_cust_aggregate"]
+    if not spark.catalog.tableExists(aggregate):
         raw = publish_raw(spark, source_dir, target)
         enriched = publish_enriched(spark, raw, target)
         publish_aggregate(spark, enriched, target)
     ingested = ingest_order_files(spark, landed, landing)
-    folded_files = target.name("folded_order_files")
-    rows = spark.table(ingested["rows"])
-    if spark.catalog.tableExists(folded_files):
-        rows = rows.join(spark.table(folded_files), "file_name", "left_anti")
-    rows = rows.checkpoint(eager=True)
+    landed_rows = spark.table(ingested["rows"])
+    state = fold_state(spark, aggregate)
+    if state is not None:
+        complete_last_append(spark, landed_rows, state, names, target)
+        landed_rows = landed_rows.join(state.select("file_name"), "file_name", "left_anti")
+    rows = landed_rows.checkpoint(eager=True)
     if not rows.isEmpty():
-        fold_new_orders(spark, retail.standardize_orders(rows), names, target)
-        append_table(spark, rows.select("file_name").distinct(), folded_files, fmt=target.format, root=target.root)
-    return names["year_cat_sub_cat_cust_aggregate"]
+        fold_new_orders(spark, retail.standardize_orders(rows), rows.select("file_name").distinct(), state,
+                        names, target)
+    return aggregate
 
 
 def orders_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

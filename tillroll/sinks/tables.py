@@ -11,7 +11,7 @@ Superseded folders stay in place for readers that still hold them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
@@ -68,13 +68,17 @@ def replace_table(
     fmt: str = "parquet",
     root: str | None = None,
     replace_schema: bool = False,
+    before_switch: Callable[[str], None] | None = None,
 ) -> str:
     """Create or replace table ``name`` (catalog.schema.table) with ``df``'s rows.
 
     Atomic per table: the rows are written to a new folder and the table is
     pointed there only after the write succeeded.  A frame whose columns
     differ from the existing table's is rejected unless ``replace_schema``.
-    Returns the folder now holding the table.
+    ``before_switch`` is called with the new folder after the rows are
+    written and before the table points there, to store state that must
+    switch together with the rows (in a ``_``-prefixed subfolder, which table
+    reads skip).  Returns the folder now holding the table.
     """
     parts = name.split(".")
     if len(parts) != 3:
@@ -94,6 +98,8 @@ def replace_table(
     base = _storage_root(spark, root)
     location = f"{base}/{parts[0]}/{parts[1]}/{parts[2]}/{new_version_name()}"
     df.write.format(fmt).mode("errorifexists").save(location)
+    if before_switch is not None:
+        before_switch(location)
     quoted = _quoted(name)
     if exists and _shape(spark.table(name).schema) == _shape(df.schema):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
@@ -107,6 +113,12 @@ def replace_table(
     return location
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a table currently reads from."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a published table by its three-part name; a missing table fails."""
     return spark.table(name)
