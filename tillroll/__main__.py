@@ -4,6 +4,7 @@
     python -m tillroll ingest-orders SOURCE_DIR
     python -m tillroll ingest-products SOURCE_DIR
     python -m tillroll ingest-workbooks SOURCE_DIR
+    python -m tillroll fold-orders SOURCE_DIR [--namespace retail]
 
 The Spark session comes from the environment (spark-submit or a local
 default); ``spark.checkpoint.dir`` must name storage all executors reach.
@@ -16,14 +17,14 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from tillroll.plans import landing, snapshot
+from tillroll.plans import landing, snapshot, streams
 from tillroll.sinks.tables import TableTarget
 from tillroll.sources.snapshot import read_snapshot
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("command", choices=["refresh", "ingest-orders", "ingest-products", "ingest-workbooks"])
+    parser.add_argument("command", choices=["refresh", "ingest-orders", "ingest-products", "ingest-workbooks", "fold-orders"])
     parser.add_argument("source_dir")
     parser.add_argument("--namespace", default="retail")
     parser.add_argument("--format", default="parquet")
@@ -34,6 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         run = snapshot.run_snapshot(spark, args.source_dir, target)
         snapshot.table_summary(spark, run.tables).show(truncate=False)
+    elif args.command == "fold-orders":
+        landing_ns = TableTarget(namespace=f"{args.namespace}_landing", format=args.format)
+        table = streams.refresh_incrementally(
+            spark, args.source_dir, read_snapshot(spark, args.source_dir, "order_files"), target, landing_ns
+        )
+        print(table)
     elif args.command == "ingest-orders":
         tables = landing.ingest_order_files(spark, read_snapshot(spark, args.source_dir, "order_files"), target)
         print(tables)
