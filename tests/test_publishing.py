@@ -135,3 +135,12 @@ def test_managed_tables_are_not_replaced(spark, target):
     with pytest.raises(ValueError):
         replace_table(spark, spark.range(3), name, replace_schema=True)
     assert scan_table(spark, name).count() == 2
+
+
+def test_concurrent_replacements_of_one_table_all_succeed(spark, target):
+    from concurrent.futures import ThreadPoolExecutor
+    name = target.name("contested")
+    frames = [spark.range(n).withColumnRenamed("id", "n") for n in (3, 4, 5, 6)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda frame: replace_table(spark, frame, name), frames))
+    assert scan_table(spark, name).count() in (3, 4, 5, 6)

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -109,7 +110,14 @@ def replace_table(
             # Dropping an external table keeps its files; the new one is
             # created right after, over the folder just written.
             spark.sql(f"DROP TABLE {quoted}")
-        spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{location}'")
+        try:
+            spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{location}'")
+        except AnalysisException:
+            if not spark.catalog.tableExists(name):
+                raise
+            # Another writer created the table meanwhile: point it here instead.
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
     return location
 
 
