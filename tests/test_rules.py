@@ -93,6 +93,7 @@ def test_survivor_ties_are_deterministic_under_repartitioning(spark):
 
 
 def test_dimension_keeps_padded_and_tab_keys(spark):
+    # Made-up product rows with padded, tab, blank, NULL and empty keys.
     rows = [(" A", "n1", "c", "s"), ("A", "n2", "c", "s"), ("\t", "n3", "c", "s"), ("  ", "n4", "c", "s"),
             (None, "n5", "c", "s"), ("", "n6", "c", "s")]
     df = spark.createDataFrame(rows, "product_id string, product_name string, category string, sub_category string")
@@ -120,6 +121,7 @@ def test_star_join_keeps_every_line(spark):
 
 
 def test_aggregate_merges_namesakes_and_keeps_null_group(spark):
+    # Made-up enriched lines: two lines of one name, two other names, two nameless lines.
     rows = [("2025", "c", "s", "Ann", 100.0), ("2025", "c", "s", "Ann", 50.0),
             ("2024", "c", "s", "Bo", 200.0), ("2024", "c", "s", "Cy", 130.0),
             ("2024", "c", "s", None, None), ("2024", "c", "s", None, None)]
@@ -160,6 +162,7 @@ def test_csv_export_round_trip_of_odd_values(spark):
 
 
 def test_csv_reader_binds_by_position_and_nulls_bad_numbers(spark):
+    # Made-up CSV, corrupted on purpose: wrong header names, a bad price, short and long rows.
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "p.csv"), "w") as f:
         f.write('Other,Names,Here,At,All,Price\n"a ""q"", b",c,s,n,st,oops\nshort,row\n\nx,c,s,n,st,2.5,extra\n')
