@@ -47,3 +47,13 @@ def test_sort_merge_path_with_salted_hot_keys(spark, data_root, monkeypatch, nam
     assert "BroadcastHashJoin" not in plan and "_salt" in plan
     expected = duckdb_rows(source_dir, getattr(duckdb_sql, name.upper()))
     assert_same_rows([tuple(r) for r in frame.collect()], expected)
+
+
+@pytest.mark.parametrize("name", ["product_dimension", "customer_dimension", "order_facts", "profit_aggregate",
+                                  "profit_by_year", "profit_by_year_category", "profit_by_customer",
+                                  "profit_by_year_customer", "profit_rollup"])
+def test_headline_queries_at_the_larger_scale(spark, data_root, name):
+    source_dir = os.path.join(data_root, "sf0.1")
+    frame = getattr(reports, name)(spark, source_dir)
+    expected = duckdb_rows(source_dir, getattr(duckdb_sql, name.upper()))
+    assert_same_rows([tuple(r) for r in frame.collect()], expected)
