@@ -8,6 +8,8 @@ profit analyses over the enriched orders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,8 +158,13 @@ def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     when proven small, else joined by sort-merge with hot keys salted.
     """
     facts = order_facts(spark, source_dir)
-    customers = _join_plan(spark, facts, customer_dimension(spark, source_dir), "customer_id")
-    products = _join_plan(spark, facts, product_dimension(spark, source_dir), "product_id")
+    # The two dimensions are stored and measured as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending_customers = pool.submit(
+            _join_plan, spark, facts, customer_dimension(spark, source_dir), "customer_id")
+        pending_products = pool.submit(
+            _join_plan, spark, facts, product_dimension(spark, source_dir), "product_id")
+        customers, products = pending_customers.result(), pending_products.result()
     with_customers = retail.join_customers(
         facts, customers["dimension"], broadcast=customers["broadcast"], hot=customers["hot"]
     )

@@ -10,6 +10,7 @@ table with its previous complete contents.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 from pathlib import Path
@@ -62,10 +63,14 @@ def publish_enriched(spark: SparkSession, raw: dict[str, str], target: TableTarg
     # The stored dimensions are measured cheaply; a small one is broadcast,
     # a large one sort-merge joined with the facts' hot keys salted.
     facts = retail.order_facts(spark.table(raw["orders"]))
-    plans = {}
-    for name, dimension, key in (("customers", customers, "customer_id"), ("products", products, "product_id")):
+    def join_plan(dimension: DataFrame, key: str) -> dict:
         small = fits_broadcast(dimension)
-        plans[name] = {"broadcast": small, "hot": None if small else hot_keys(facts.select(key), key)}
+        return {"broadcast": small, "hot": None if small else hot_keys(facts.select(key), key)}
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = {"customers": pool.submit(join_plan, customers, "customer_id"),
+                   "products": pool.submit(join_plan, products, "product_id")}
+        plans = {name: future.result() for name, future in pending.items()}
     with_customers = retail.join_customers(facts, customers, **plans["customers"])
     enriched = retail.join_products(with_customers, products, **plans["products"]).select(*retail.ENRICHED_COLUMNS)
     written.update(publish_layer(spark, {"orders": enriched}, "enriched", target))
