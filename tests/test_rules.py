@@ -236,3 +236,26 @@ def test_first_per_key_matches_brute_force(spark, rows):
             expected[row[0]] = row
     got = first_per_key(df.repartition(3), ["id"], ["name"])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected.values(), key=repr)
+
+
+def test_customer_projection_keeps_every_row(spark):
+    from tillroll.operators.columns import project
+    # Made-up customer rows, one repeated and one without a key.
+    rows = [("C1", "Ann", "a@x", "X"), ("C1", "Ann", "a@x", "X"), (None, "Bo", None, "Y")]
+    df = spark.createDataFrame(rows, "customer_id string, customer_name string, email string, country string")
+    out = project(df, retail.CUSTOMER_DIMENSION_COLUMNS)
+    assert out.columns == ["customer_id", "customer_name", "country"] and out.count() == 3
+
+
+def test_csv_source_splits_a_quoted_line_break(spark):
+    from tillroll.sources.files import SOURCES, scan_source
+    base = tempfile.mkdtemp(prefix="customers-")
+    folder = os.path.join(base, SOURCES["customers"].file_name)
+    os.makedirs(folder)
+    # Made-up customers file whose address holds a line break inside quotes.
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("Customer ID,Customer Name,email,phone,address,Segment,Country,City,State,Postal Code,Region\n"
+                'C1,Ann,a@x,1,"1 Main St\nUnit B",S,X,c,s,007,R\n')
+    rows = scan_source(spark, base, "customers").collect()
+    assert len(rows) == 2
+    assert rows[0]["Customer ID"] == "C1" and rows[0]["address"] == "1 Main St"
