@@ -241,3 +241,34 @@ def test_merge_operators_on_odd_updates(spark):
     ).collect())
     assert log == [("K1", "cat", "c", "d", "f2"), ("K1", "name", "old", None, "f2"),
                    ("K3", "cat", None, "e", "f1"), ("K3", "name", None, "fresh", "f1")]
+
+
+def test_late_profit_restatement(spark, data_root):
+    from decimal import ROUND_HALF_UP, Decimal
+    source_dir = os.path.join(data_root, "odd")
+    con = duckdb.connect()
+
+    def cents(value):
+        return Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    def year_of(date):
+        parts = date.split("/") if date is not None else []
+        return parts[2] if len(parts) >= 3 else None
+
+    totals: dict = {}
+    snapshot_rows = con.execute(f"SELECT order_date, profit FROM read_parquet('{source_dir}/order_rows.parquet')").fetchall()
+    landed_rows = [(r[3], r[11]) for r in ref.order_rows(ref.earliest(_log(source_dir, "order_files")))]
+    for landed, rows in ((False, snapshot_rows), (True, landed_rows)):
+        for date, profit in rows:
+            entry = totals.setdefault(year_of(date), [0, None, 0, None])
+            slot = 2 if landed else 0
+            entry[slot] += 1
+            if profit is not None:
+                entry[slot + 1] = (entry[slot + 1] or Decimal(0)) + cents(profit)
+    expected = []
+    for year, (sn, sp, ln, lp) in totals.items():
+        both = None if sp is None and lp is None else (sp or Decimal(0)) + (lp or Decimal(0))
+        expected.append((year, sn, None if sp is None else float(sp), ln, None if lp is None else float(lp),
+                         None if both is None else float(both)))
+    got = [tuple(r) for r in landing.late_profit_restatement(spark, source_dir).collect()]
+    assert_same_rows(got, expected)

@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_total
 from tillroll.functions.text import dmy_date, valid_key
 from tillroll.operators.merge import change_log, last_update, merge_latest
 from tillroll.plans import retail
@@ -291,3 +292,27 @@ def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = customer_upsert_merge(spark, source_dir)
     base = retail.customer_dimension(retail.standardize_customers(snapshot.customers(spark, source_dir)))
     return change_log(base, merged, "customer_id", ["customer_name", "country"], "last_path")
+
+
+def late_profit_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order year: snapshot profit, profit in later landed order files, and the restated total.
+
+    Lines are the snapshot's order lines and the typed rows of every good
+    landed order file (each file once); profit is rounded per line to cents
+    and summed exactly.  Shows how far past yearly reports move once the
+    late files are counted.
+    """
+    snapshot_lines = retail.order_facts(retail.standardize_orders(snapshot.orders(spark, source_dir)))
+    files = landing.earliest_delivery(snapshot.read_snapshot(spark, source_dir, "order_files"))
+    landed_lines = retail.order_facts(retail.standardize_orders(order_rows_of(files).drop("file_name")))
+    lines = snapshot_lines.select("year", "profit", F.lit(False).alias("landed")).unionByName(
+        landed_lines.select("year", "profit", F.lit(True).alias("landed"))
+    )
+    landed = F.col("landed")
+    return lines.groupBy("year").agg(
+        F.count(F.when(~landed, True)).alias("snapshot_lines"),
+        money_total(F.when(~landed, F.col("profit"))).alias("snapshot_profit"),
+        F.count(F.when(landed, True)).alias("landed_lines"),
+        money_total(F.when(landed, F.col("profit"))).alias("landed_profit"),
+        money_total("profit").alias("restated_profit"),
+    )
