@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, sharding
+from tillroll.llm import bpe, exact_dedup, mixing, sharding, topk
 
 SHARDS = 8
+NEAREST = 5
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,12 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document in a mix of the sources at flattened weights."""
     return mixing.mixing_order(_table(spark, source_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest embeddings of every fiftieth one, by inner product in steps of 1/256."""
+    x = F.col("embedding")
+    finite = F.forall(x, lambda v: F.abs(v) < float("inf"))
+    vectors = (_table(spark, source_dir, "embeddings").where(finite)
+               .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector")))
+    return topk.nearest_vectors(vectors, F.col("vec_id") % 50 == 0, NEAREST)
