@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, sharding, topk
+from tillroll.llm import bpe, exact_dedup, mixing, ngram_lm, sharding, topk
 
 SHARDS = 8
 NEAREST = 5
@@ -61,3 +61,17 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = (_table(spark, source_dir, "embeddings").where(finite)
                .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 256)).alias("vector")))
     return topk.nearest_vectors(vectors, F.col("vec_id") % 50 == 0, NEAREST)
+
+
+def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model that has not seen a fifth of them."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = _fold("doc_id", 5) == 1
+    scores = ngram_lm.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "perplexity")
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    """A fold from 0 on, by the CRC-32 of the id's text."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
