@@ -1,12 +1,10 @@
-"""Connected components over shared attributes, as iterated DataFrame joins.
-
-Nodes are linked when they share an attribute value.  Instead of emitting all
-pairs within a value's group, every value is treated as a hub: a node's label
-is repeatedly lowered to the smallest label among the hubs it touches, and
-labels then jump to their own label's label.  Labels converge to the smallest
-node of each component.  Each round is a few shuffles over the
-(node, attribute) pairs, combined map-side, and the labels are checkpointed
-so the lineage stays short.
+"""Connected components as iterated DataFrame joins.
+
+Each round hooks every node to its smallest neighbour, follows those hooks to
+their roots by doubling, and goes on with the edges between different roots.
+A round leaves at most half of the nodes that still have edges, so the number
+of rounds grows with the logarithm of the graph, whatever its shape.  Every
+step's table is checkpointed, so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,34 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from tillroll.sinks.storage import ensure_checkpoint_dir
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that an edge (a, b) joins to another.
+
+    The component is its smallest node.  Edges may repeat, point either way or
+    join a node to itself; those with a NULL end are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    open_edges = edges.select("a", "b").where("a != b").distinct().checkpoint()
+    labels = None
+    while open_edges.limit(1).count():
+        both = open_edges.union(open_edges.select("b", "a"))
+        roots = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")).checkpoint()
+        while True:
+            further = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            jumped = roots.join(further, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+            roots = jumped.select("node", "root")
+            if not jumped.where("moved").limit(1).count():
+                break
+        if labels is None:
+            labels = roots.select("node", F.col("root").alias("component"))
+        else:
+            moved = roots.select(F.col("node").alias("component"), "root")
+            labels = (labels.join(moved, "component", "left")
+                      .select("node", F.coalesce("root", "component").alias("component")).checkpoint())
+        ends = open_edges
+        for end in ("a", "b"):
+            ends = ends.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end)
+        open_edges = (ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).where("a != b")
+                      .distinct().checkpoint())
+    return labels if labels is not None else open_edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label of every node from (node, attribute) memberships.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Component of every node from (node, attribute) memberships.
 
-    ``memberships`` has columns node and attr; nodes without any attribute
-    should appear with a NULL attr.  Returns (node, component) where component
-    is the smallest node of the component.
+    Nodes that share an attribute value belong together.  Instead of all pairs
+    within a value's group, each member is joined to the group's smallest node.
+    Nodes without any attribute should appear with a NULL attr.  Returns (node,
+    component) where component is the smallest node of the component.
     """
-    pairs = memberships.where(F.col("attr").isNotNull()).select("node", "attr").distinct().checkpoint()
-    labels = memberships.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hub = (pairs.join(labels, "node").groupBy("attr").agg(F.min("label").alias("hub_label")))
-        via_hubs = pairs.join(hub, "attr").groupBy("node").agg(F.min("hub_label").alias("hub_label"))
-        lowered = (labels.join(via_hubs, "node", "left")
-                   .select("node", F.least("label", F.coalesce("hub_label", "label")).alias("label")))
-        # Jump: take the label of the current label.
-        jumped = (lowered.alias("a")
-                  .join(lowered.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        updated = jumped.checkpoint()
-        changed = (updated.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    pairs = memberships.select("node", "attr").distinct()
+    smallest = pairs.where("attr is not null").groupBy("attr").agg(F.min("node").alias("b"))
+    joined = components_of_edges(pairs.join(smallest, "attr").select(F.col("node").alias("a"), "b"))
+    return (pairs.select("node").distinct().join(joined, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
