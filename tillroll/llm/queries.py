@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, ngram_lm, sharding, topk
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, sharding, topk
 
 SHARDS = 8
 NEAREST = 5
@@ -38,6 +38,11 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.duplicate_marks(_table(spark, source_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents linked by four-word shingle sets at least 80% alike."""
+    return near_dedup.near_duplicate_groups(_table(spark, source_dir, "documents"), similarity=0.8, words=4)
+
+
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard and slot of every document in a random order cut into equal shards."""
     text = F.col("text")
