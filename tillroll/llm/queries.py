@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, sharding, topk
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, sharding, topk, toxicity
 
 SHARDS = 8
 NEAREST = 5
@@ -80,3 +80,11 @@ def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def _fold(id_col: str, folds: int) -> Column:
     """A fold from 0 on, by the CRC-32 of the id's text."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document by a classifier that has not seen the labels of a third of them."""
+    docs = _table(spark, source_dir, "documents")
+    learns = toxicity.learns("doc_id")
+    weights = toxicity.fit(docs, _table(spark, source_dir, "labels").where(learns))
+    return toxicity.score(docs, weights).select("doc_id", (~learns).alias("held_out"), "score", "predicted")
