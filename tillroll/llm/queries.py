@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, sharding, topk, toxicity
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, sharding, topk, toxicity
 
 SHARDS = 8
 NEAREST = 5
@@ -88,3 +88,17 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     learns = toxicity.learns("doc_id")
     weights = toxicity.fit(docs, _table(spark, source_dir, "labels").where(learns))
     return toxicity.score(docs, weights).select("doc_id", (~learns).alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = pii.personal_data(_table(spark, source_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["from"], s["to"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, pii.CHECKED), F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
+                        listed(F.concat("checked", "added")).alias("spans"))
