@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, sharding, topk, toxicity
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, repeats, sharding, topk, toxicity
 
 SHARDS = 8
 NEAREST = 5
@@ -102,3 +102,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(number, pii.CHECKED), F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
                         listed(F.concat("checked", "added")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that an earlier place holds too."""
+    return repeats.cut_repeats(_table(spark, source_dir, "documents"), length=100, with_text=False)
