@@ -6,15 +6,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, exact_dedup, mixing, queries
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, queries, toxicity
 from tillroll.sinks.storage import shared_folder
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that a classifier fitted on the folder's labels does not find toxic."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(toxicity.learns("doc_id"))
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near duplicates."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order that interleaves their sources at flattened weights."""
     return mixing.mix_sources(docs)
@@ -26,7 +37,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_copies),
     ("source_mixing", mix),
     ("bpe_encoding", encode),
 ]

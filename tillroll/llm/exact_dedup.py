@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import without_ids
+
 SALTS = 16
 
 
@@ -47,6 +49,5 @@ def duplicate_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``duplicate_marks`` drops; columns unchanged."""
-    dropped = (duplicate_marks(docs, id_col, text_col).where(~F.col("kept"))
-               .select(F.col(id_col).alias("__dropped_id")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["__dropped_id"]), "left_anti")
+    marks = duplicate_marks(docs, id_col, text_col)
+    return without_ids(docs, marks.where(~F.col("kept")).select(id_col), id_col)

@@ -56,22 +56,11 @@ def frame_schedule(shares: Mapping, turns: int) -> list[tuple]:
     return schedule
 
 
-def mixing_order(docs: DataFrame, weights: Mapping | None = None, id_col: str = "doc_id",
-                 source_col: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
-    """The place of every row in a mix of its sources at the target weights.
-
-    ``weights`` maps sources to positive weights; a source it lacks gets the
-    smallest of them.  Without it, a source weighs its row count to the power
-    FLATTENING.  Returns (<id_col>, source, weight, block, release,
-    deadline, turn, row): sorting by turn, then row, gives the mix.  All rows
-    are placed; the turns of a source that has run out stay empty.  A NULL
-    source is a source of its own.  The driver holds one number per source and
-    one frame of turns.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"))
-    counts = {r["source"]: r["count"] for r in rows.groupBy("source").count().toLocalIterator()}
-    schema = (f"s {rows.schema['source'].dataType.simpleString()}, share int, blocks long, k int, "
-              "at long, frees long, due long")
+def _with_turns(docs: DataFrame, weights: Mapping | None, id_col: str, source_col: str, block_rows: int,
+                seed: int) -> DataFrame:
+    """``docs`` with a struct ``__mix``: source, weight, block, release, deadline, turn and a random number."""
+    source = docs[source_col]
+    counts = {r["source"]: r["count"] for r in docs.groupBy(source.alias("source")).count().toLocalIterator()}
     if weights:
         wanted = {s: weights.get(s, min(weights.values())) for s in counts}
     else:
@@ -81,27 +70,43 @@ def mixing_order(docs: DataFrame, weights: Mapping | None = None, id_col: str =
     frame = [(s, shares[s], -(-counts[s] // block_rows), k, turn, release, deadline)
              for s, k, turn, release, deadline in (frame_schedule(shares, turns) if shares else [])]
     # The frame has one row per turn: at most ten per source, or FRAME_TURNS.
-    table = rows.sparkSession.createDataFrame(frame, schema)
-    sources = F.broadcast(table.where("k = 0").select("s", "share", "blocks"))
-    slots = F.broadcast(table.select(F.col("s").alias("s2"), "k", "at", "frees", "due"))
-
-    scatter = F.xxhash64(F.lit(seed), "id")
-    blocks = (rows.join(sources, F.col("source").eqNullSafe(F.col("s")))
-              .withColumn("block", F.pmod(scatter, F.col("blocks")))
-              .join(slots, F.col("source").eqNullSafe(F.col("s2")) & (F.col("block") % F.col("share") == F.col("k"))))
-    frames_before = F.floor(F.col("block") / F.col("share")) * turns
-    row = F.row_number().over(Window.partitionBy("turn").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id"))
-    return (blocks.select("id", "source", (F.col("share") / F.lit(turns)).alias("weight"), "block",
-                          (frames_before + F.col("frees")).alias("release"),
-                          (frames_before + F.col("due")).alias("deadline"),
-                          (frames_before + F.col("at")).alias("turn"))
-            .withColumn("row", row).withColumnRenamed("id", id_col))
+    kind = docs.schema[source_col].dataType.simpleString()
+    table = docs.sparkSession.createDataFrame(frame, f"s {kind}, share long, blocks long, k long, at long, frees long, due long")
+    sources = F.broadcast(table.where("k = 0").select(F.col("s").alias("__s"), F.struct("share", "blocks").alias("__source")))
+    slots = F.broadcast(table.select(F.col("s").alias("__t"), F.col("k").alias("__k"), F.struct("at", "frees", "due").alias("__slot")))
+
+    block = F.pmod(F.xxhash64(F.lit(seed), docs[id_col]), F.col("__source.blocks"))
+    share = F.col("__source.share")
+    before = F.floor(block / share) * turns
+    mix = F.struct(source.alias("source"), (share / F.lit(turns)).alias("weight"), block.alias("block"),
+                   (before + F.col("__slot.frees")).alias("release"), (before + F.col("__slot.due")).alias("deadline"),
+                   (before + F.col("__slot.at")).alias("turn"), F.xxhash64(F.lit(seed + 1), docs[id_col]).alias("random"))
+    return (docs.join(sources, source.eqNullSafe(F.col("__s")))
+            .join(slots, source.eqNullSafe(F.col("__t")) & (block % share == F.col("__k")))
+            .select(*[docs[c] for c in docs.columns], mix.alias("__mix")))
+
+
+def mixing_order(docs: DataFrame, weights: Mapping | None = None, id_col: str = "doc_id",
+                 source_col: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
+    """The place of every row in a mix of its sources at the target weights.
+
+    ``weights`` maps sources to positive weights; a source it lacks gets the
+    smallest of them.  Without it, a source weighs its row count to the power
+    FLATTENING.  Returns (<id_col>, source, weight, block, release, deadline,
+    turn, row): sorting by turn, then row, gives the mix.  All rows are placed;
+    the turns of a source that has run out stay empty.  A NULL source is a
+    source of its own, and rows that repeat an id share its block.  The driver
+    holds one number per source and one frame of turns.
+    """
+    placed = _with_turns(docs.select(id_col, source_col), weights, id_col, source_col, block_rows, seed)
+    row = F.row_number().over(Window.partitionBy("turn").orderBy("random", "id"))
+    return (placed.select(F.col(id_col).alias("id"), "__mix.*").withColumn("row", row)
+            .select(F.col("id").alias(id_col), "source", "weight", "block", "release", "deadline", "turn", "row"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping | None = None, id_col: str = "doc_id",
                 source_col: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
     """``docs`` in mixed order: partitions follow each other in the order of the turns; columns unchanged."""
-    order = (mixing_order(docs, weights, id_col, source_col, block_rows, seed)
-             .groupBy(F.col(id_col).alias("__id")).agg(F.min(F.struct("turn", "row")).alias("__place")))
-    placed = docs.join(order, docs[id_col].eqNullSafe(order["__id"]))
-    return placed.repartitionByRange("__place").sortWithinPartitions("__place").select(*[docs[c] for c in docs.columns])
+    placed = _with_turns(docs, weights, id_col, source_col, block_rows, seed)
+    order = ["__mix.turn", "__mix.random"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("__mix")

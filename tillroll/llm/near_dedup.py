@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.rows import BROADCAST_IDS, without_ids
 from tillroll.llm.text_hashes import Hasher, mixed, parts, word_hashes
 from tillroll.operators.graph import components_of_edges
 from tillroll.sinks.storage import ensure_checkpoint_dir
@@ -34,8 +35,6 @@ SKETCH = 32
 SHARED_LEAST = 13
 #: Pairs are formed at once when there are at most so many per listed text.
 PAIRS_PER_ENTRY = 8
-#: Ids of texts to compare are broadcast up to this number (8 bytes each), else joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(hasher: Hasher, data: np.ndarray, offsets: np.ndarray, words: int):
@@ -228,8 +227,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words:
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of near duplicates; columns unchanged."""
     groups = near_duplicate_groups(docs, similarity, words, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col(id_col).alias("__dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["__dropped_id"], "left_anti")
+    return without_ids(docs, groups.where(~F.col("kept")).select(id_col), id_col)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -173,6 +173,11 @@ def logistic(ballots: np.ndarray, chance: np.ndarray, penalty: float = 0.3, roun
     return weights
 
 
+def scores(texts: pa.Array, weights: dict[str, float], scan) -> np.ndarray:
+    sums = [weights[""] + sum(weights.get(v, 0.0) for v in votes(t.as_py() or "", scan)) for t in texts]
+    return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30)))
+
+
 def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(<id_col>, score, predicted) for every row; a NULL text scores as an empty one.
 
@@ -182,15 +187,25 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = _scanner(list(weights))
         for batch in batches:
-            sums = [weights[""] + sum(weights.get(v, 0.0) for v in votes(t.as_py() or "", scan)) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))],
-                                             ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1), weights, scan))], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(add_up, f"id {kind}, score double")
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def drop_toxic(docs: DataFrame, weights: dict[str, float], text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores THRESHOLD or more; columns unchanged."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan = _scanner(list(weights))
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch.column(place), weights, scan) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learns(id_col: str = "doc_id") -> Column:
     """Two thirds of the ids, whose labels may be learned from; the rest is for measuring."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % 3 != 1
