@@ -36,7 +36,7 @@ ANCHOR = 32
 #: Texts longer than this are read in overlapping segments; their places need 24 bits.
 SEGMENT = 8 << 20
 PLACE_BITS = np.uint64(24)
-HELD_STRETCHES = 3_000_000
+HELD_STRETCHES = 1_000_000
 STRETCH = np.dtype([("anchor", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i8"), ("bytes", "i4")])
 WINDOW = np.dtype([("hash", "u8"), ("doc", "i8"), ("start", "i8")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i8"), ("bytes", "i4")])

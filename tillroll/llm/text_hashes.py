@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 
 BASE = 0x9E3779B97F4A7C15 | 1
 #: Bytes hashed at a time, unless a single text is longer.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
