@@ -29,9 +29,9 @@ from tillroll.sinks.storage import shared_folder
 
 #: The hash of the token that ends every text; it also stands before the first word.
 END = np.uint64(0)
-PART_BYTES = 12 << 20
+PART_BYTES = 3 << 20
 #: A task passes on its counts once it holds so many distinct keys.
-HELD_KEYS = 6_000_000
+HELD_KEYS = 2_000_000
 PACKED = "range int, keys binary, counts binary"
 
 
