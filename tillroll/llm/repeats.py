@@ -36,8 +36,8 @@ ANCHOR = 32
 #: Texts longer than this are read in overlapping segments; their places need 24 bits.
 SEGMENT = 8 << 20
 PLACE_BITS = np.uint64(24)
-HELD_STRETCHES = 1_000_000
-STRETCH = np.dtype([("anchor", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i8"), ("bytes", "i4")])
+HELD_STRETCHES = 300_000
+STRETCH = np.dtype([("anchor", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i8"), ("bytes", "u2")])
 WINDOW = np.dtype([("hash", "u8"), ("doc", "i8"), ("start", "i8")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i8"), ("bytes", "i4")])
 
@@ -156,7 +156,10 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
     whole numbers; a NULL id counts as the largest.  Other columns are not read.
     """
     spark = docs.sparkSession
-    folder, ranges = f"{shared_folder(spark)}/repeats-{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = f"{shared_folder(spark)}/repeats-{uuid.uuid4().hex}"
+    # Hashes are compared in small ranges, several to a shuffle partition; documents' places lie in fewer, larger files.
+    homes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * homes
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).alias("text"))
 
     def find_stretches(batches):
@@ -167,7 +170,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
             records, repeats = again(np.concatenate(held), "whole")
             yield packed(records[~repeats], part_of(records["anchor"][~repeats], ranges))
             spans = spans_of(records[repeats])
-            out = packed(spans, ranges + home_of(spans["doc"], ranges))
+            out = packed(spans, ranges + home_of(spans["doc"], homes))
             if len(out):
                 yield out
 
@@ -186,21 +189,21 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
             yield from send()
 
     def compare_stretches(key, table):
-        """Spans to cut under keys from 0 on; spans to look into under keys from ``ranges`` on."""
+        """Spans to cut under keys from 0 on; spans to look into under keys from ``homes`` on."""
         if key[0].as_py() >= ranges:
             return pa.table({"key": pa.array([key[0].as_py() - ranges] * len(table), pa.int32()), "records": table.column("records")})
         records, repeats = again(unpacked(table, STRETCH), "whole")
         cut, first = spans_of(records[repeats]), records[~repeats]
         _, group, sizes = np.unique(first["anchor"], return_inverse=True, return_counts=True)
         look = spans_of(first[sizes[group] > 1])
-        return pa.Table.from_batches([packed(cut, home_of(cut["doc"], ranges)), packed(look, ranges + home_of(look["doc"], ranges))])
+        return pa.Table.from_batches([packed(cut, home_of(cut["doc"], homes)), packed(look, homes + home_of(look["doc"], homes))])
 
     compared = f"{folder}/stretches.parquet"
     form = "key int, records binary"
     texts.mapInArrow(find_stretches, form).groupBy("key").applyInArrow(compare_stretches, form).write.parquet(compared)
     spans = spark.read.schema(form).parquet(compared)
-    whole = Places(folder, "whole", ranges).store(spans.where(F.col("key") < ranges))
-    look = Places(folder, "look", ranges).store(spans.where(F.col("key") >= ranges).withColumn("key", F.col("key") - ranges))
+    whole = Places(folder, "whole", homes).store(spans.where(F.col("key") < homes))
+    look = Places(folder, "look", homes).store(spans.where(F.col("key") >= homes).withColumn("key", F.col("key") - homes))
 
     def find_windows(batches):
         hasher = Hasher()
@@ -223,9 +226,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
     def compare_windows(key, table):
         records, repeats = again(unpacked(table, WINDOW), "hash")
         spans = spans_of(records[repeats], length)
-        return pa.Table.from_batches([packed(spans, home_of(spans["doc"], ranges))])
+        return pa.Table.from_batches([packed(spans, home_of(spans["doc"], homes))])
 
-    single = Places(folder, "single", ranges).store(
+    single = Places(folder, "single", homes).store(
         texts.mapInArrow(find_windows, form).groupBy("key").applyInArrow(compare_windows, form))
 
     def cut(batches):
