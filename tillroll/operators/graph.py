@@ -27,12 +27,16 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     while open_edges.limit(1).count():
         both = open_edges.union(open_edges.select("b", "a"))
         roots = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")).checkpoint()
-        while True:
-            further = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            jumped = roots.join(further, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+        moved = True
+        while moved:
+            # Each step doubles the way to the root; the last tells whether any is left.
+            for _ in range(2):
+                further = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
+                jumped = roots.join(further, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved"))
+                roots = jumped.select("node", "root")
+            jumped = jumped.checkpoint()
             roots = jumped.select("node", "root")
-            if not jumped.where("moved").limit(1).count():
-                break
+            moved = bool(jumped.where("moved").limit(1).count())
         if labels is None:
             labels = roots.select("node", F.col("root").alias("component"))
         else:
