@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 SKETCH = 32
 SHARED_LEAST = 13
 #: Pairs are formed at once when there are at most so many per listed text.
-PAIRS_PER_ENTRY = 8
+PAIRS_PER_ENTRY = 16
 
 
 def shingle_sets(hasher: Hasher, data: np.ndarray, offsets: np.ndarray, words: int):
@@ -189,20 +189,22 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) ->
     entries = _listed(texts, similarity).checkpoint()
     members, size = entries.count(), "least(m.n, o.n) >= {0} * greatest(m.n, o.n)".format(similarity)
     links = None
-    components = docs.sparkSession.createDataFrame([], "node long, component long")
+    components = None
     stuck = False
     turn = 0
     while True:
         turn += 1
-        now = (entries.join(components, F.col("id") == F.col("node"), "left")
-               .select("hash", "id", "n", F.coalesce("component", "id").alias("c")).checkpoint())
+        now = entries.withColumn("c", F.col("id"))
+        if components is not None:
+            now = (entries.join(components, F.col("id") == F.col("node"), "left")
+                   .select("hash", "id", "n", F.coalesce("component", "id").alias("c")).checkpoint())
         shares = now.groupBy("hash", "c").count()
         lists = (shares.groupBy("hash").agg(F.sum("count").alias("size"), F.max_by("c", F.struct("count", "c")).alias("main"),
                                             F.max("count").alias("most"), F.count(F.lit(1)).alias("parts"))
                  .where("parts > 1").checkpoint())
         open_pairs = lists.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
         if not open_pairs:
-            return components
+            return components if components is not None else components_of_edges(entries.selectExpr("id a", "id b"))
         last = stuck or open_pairs <= PAIRS_PER_ENTRY * max(members, 1)
         now = now.join(lists.select("hash", "main"), "hash")
         if last:
