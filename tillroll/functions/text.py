@@ -37,7 +37,7 @@ def year_token(value: str | Column) -> Column:
 def four_digit_year(token: str | Column) -> Column:
     """The token as an int when it is exactly four ASCII digits, else NULL."""
     text = _as_column(token)
-    return F.when(text.rlike("^[0-9]{4}$"), text.cast("int"))
+    return F.when(text.rlike(r"^[0-9]{4}\z"), text.cast("int"))
 
 
 def strip_line_breaks_expr(value: str | Column) -> Column:
@@ -58,7 +58,7 @@ def dmy_date(value: str | Column) -> Column:
     Returns NULL for any other layout or an impossible date such as 31/2/2020.
     """
     text = _as_column(value)
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     day = F.regexp_extract(text, pattern, 1)
     month = F.regexp_extract(text, pattern, 2)
     year = F.regexp_extract(text, pattern, 3)
@@ -83,10 +83,10 @@ def date_format_class(value: str | Column) -> Column:
             year = year + F.lit(2000)
         return text.rlike(pattern) & _calendar_date(day, month, year).isNotNull()
 
-    dmy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    dmy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     dmy_time = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) "
-    dmy_short = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    dmy_short = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(F.trim(text) == F.lit(""), F.lit("empty"))

@@ -44,7 +44,7 @@ ORDER_KEYS = [key for key, _, _ in ORDER_FIELDS]
 PRODUCT_HEADER = ["Product ID", "Category", "Sub-Category", "Product Name", "State", "Price per product"]
 PRODUCT_FIELDS = ["product_id", "category", "sub_category", "product_name", "state", "price_per_product"]
 # A price field is a decimal number: optional sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def earliest_delivery(landed: DataFrame, key: str = "file_name", when: str = "landed_at") -> DataFrame:
@@ -182,6 +182,7 @@ def _csv_records(files: pd.DataFrame) -> pd.DataFrame:
     not counted.  A leading byte-order mark is dropped; empty fields are NULL.
     """
     out_file, out_line, out_fields, out_count = [], [], [], []
+    csv.field_size_limit(2**31 - 1)
     for file_name, body in zip(files["file_name"], files["body"]):
         text = body[1:] if body.startswith("\ufeff") else body
         number = 0
