@@ -34,7 +34,9 @@ SIMILARITY = 0.8
 SKETCH = 32
 SHARED_LEAST = 13
 #: Pairs are formed at once when there are at most so many per listed text.
-PAIRS_PER_ENTRY = 16
+PAIRS_PER_ENTRY = 8
+#: They are also formed once a turn leaves more than this share of them open: what is left in the lists is mostly unrelated.
+LITTLE_GAIN = 0.9
 
 
 def shingle_sets(hasher: Hasher, data: np.ndarray, offsets: np.ndarray, words: int):
@@ -190,7 +192,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) ->
     members, size = entries.count(), "least(m.n, o.n) >= {0} * greatest(m.n, o.n)".format(similarity)
     links = None
     components = None
-    stuck = False
+    before = float("inf")
     turn = 0
     while True:
         turn += 1
@@ -205,7 +207,8 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) ->
         open_pairs = lists.agg(F.sum((F.col("size") - F.col("most")) * F.col("size"))).first()[0] or 0
         if not open_pairs:
             return components if components is not None else components_of_edges(entries.selectExpr("id a", "id b"))
-        last = stuck or open_pairs <= PAIRS_PER_ENTRY * max(members, 1)
+        last = open_pairs <= PAIRS_PER_ENTRY * max(members, 1) or open_pairs > LITTLE_GAIN * before
+        before = open_pairs
         now = now.join(lists.select("hash", "main"), "hash")
         if last:
             # One of two texts that aren't linked yet is outside of the list's largest group.
@@ -218,7 +221,6 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) ->
                      .select(F.col("m.id").alias("a"), F.col("o.id").alias("b")).distinct())
             pairs = (_likely(pairs, texts, similarity).groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
         found = _similar(pairs, docs, similarity, words)
-        stuck = not found.limit(1).count()
         links = found if links is None else links.union(found)
         components = components_of_edges(links)
         if last:
