@@ -158,3 +158,13 @@ def test_components_match_union_find_on_random_graphs(spark, links):
     got = sorted(tuple(r) for r in connected_components(analytics.identity_memberships(frame)).collect())
     expected = sorted((k, root) for k, root, _ in _components(rows))
     assert got == expected
+
+
+def test_classifier_takes_a_text_feature_with_many_values(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.learn import fit_classifier, predict
+    rows = spark.range(400).select(F.format_string("k%d", F.col("id") % 100).alias("kind"), (F.col("id") % 7).alias("size"),
+                                   (F.col("id") % 100 < 50).cast("int").alias("loss"))
+    model = fit_classifier(rows, ["kind"], ["size"], "loss")
+    assert predict(model, rows, ["size"]).where("prediction = loss").count() == 400

@@ -99,6 +99,8 @@ def test_json_reasons_on_odd_bodies(spark):
     cases = [
         ('[{"Row ID": 1}]', None), ("[]", None), ('[{"a": 1}', "malformed"),
         ('{"a": 1}\n{"b": 2}\n', "json_lines"), ('{"a": 1}', "not_array"), ('"text"', "not_array"),
+        ('[{"a": 1}]\n[{"a": 2}]', "malformed"), ('[{"a": 1}],[{"a": 2}]', "malformed"), ('[{"a": 1}],[1]] x', "malformed"),
+        ('{"a": 1} junk', "malformed"), ('{"a": 1}\n{"a": 2', "malformed"), ('{"a": 1}\n{"a": 2} junk', "malformed"), ("null", "not_array"),
         ("[1, 2]", "malformed"), ("", "malformed"), ('[{"a": 1}] trailing', "malformed"),
     ]
     df = spark.createDataFrame([(b,) for b, _ in cases], "body string")

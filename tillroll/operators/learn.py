@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MISSING_NUMBER = -1.0
+LEAST_BINS = 64
 
 
-def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str) -> Pipeline:
-    """Index text features (NULL and unseen values get their own index), then boosted trees."""
+def feature_pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
+    """Index text features (NULL and unseen values get their own index) and join all into one vector."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in categorical
@@ -24,9 +25,7 @@ def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], labe
         inputCols=[f"{c}_idx" for c in categorical] + [f"{c}_num" for c in numeric],
         outputCol="features", handleInvalid="keep",
     )
-    trees = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=5, maxIter=20,
-                          maxBins=64, seed=7)
-    return Pipeline(stages=[*indexers, assembler, trees])
+    return Pipeline(stages=[*indexers, assembler])
 
 
 def with_numeric_features(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -38,7 +37,11 @@ def with_numeric_features(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 def fit_classifier(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str) -> PipelineModel:
     prepared = with_numeric_features(train, numeric).withColumn(label, F.col(label).cast("double"))
-    return classifier_pipeline(categorical, numeric, label).fit(prepared)
+    features = feature_pipeline(categorical, numeric).fit(prepared)
+    # Trees need a bin for every value of a text feature, and one for unseen values.
+    values = [len(indexer.labels) + 1 for indexer in features.stages[:len(categorical)]]
+    trees = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=5, maxIter=20, maxBins=max([LEAST_BINS, *values]), seed=7)
+    return PipelineModel([*features.stages, trees.fit(features.transform(prepared))])
 
 
 def predict(model: PipelineModel, rows: DataFrame, numeric: Sequence[str]) -> DataFrame:

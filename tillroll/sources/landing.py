@@ -90,9 +90,32 @@ def _key_path(key: str) -> str:
 PARSED = "_json"
 
 
+def _with_mark(text: Column, mark: str, kind: str) -> Column:
+    """[text's JSON value, mark] as an array of ``kind``; NULL unless ``text`` is exactly one such value.
+
+    The parser ignores what follows a complete value, so the text is parsed with
+    its own hash behind it, put into ``mark``, and the hash must come out second.
+    """
+    number = F.xxhash64(text)
+    end = F.format_string(mark, number)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), f"array<{kind}>")
+    second = F.get(parsed, F.lit(1))
+    found = F.try_variant_get(second if kind == "variant" else F.get(second, F.lit(0)), "$", "bigint")
+    return F.when((F.size(parsed) == 2) & (found == number), parsed)
+
+
+def _whole_value(text: Column) -> Column:
+    return _with_mark(text, "%s", "variant")
+
+
+def _whole_array(text: Column) -> Column:
+    """The elements of a text that is one JSON array; only each element is bound by VARIANT's size limit."""
+    return F.get(_with_mark(text, "[%s]", "array<variant>"), F.lit(0))
+
+
 def with_parsed_body(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add the body parsed once as VARIANT (column ``_json``, NULL when invalid)."""
-    return files.withColumn(PARSED, F.try_parse_json(F.col(body)))
+    """Add the elements of the body's JSON array (column ``_json``, NULL when the body is anything else)."""
+    return files.withColumn(PARSED, _whole_array(F.col(body)))
 
 
 def json_body_reason(body: str | Column = "body", parsed: Column | None = None) -> Column:
@@ -100,26 +123,26 @@ def json_body_reason(body: str | Column = "body", parsed: Column | None = None)
 
     'json_lines': at least two non-blank lines, each alone a JSON object;
     'not_array': one valid JSON value that is not an array;
-    'malformed': anything else (truncated or otherwise broken).
-    ``parsed`` is the body already parsed by :func:`with_parsed_body`.
+    'malformed': anything else (truncated, followed by other text or otherwise broken).
+    ``parsed`` holds the elements already parsed by :func:`with_parsed_body`.
     """
     text = F.col(body) if isinstance(body, str) else body
-    value = parsed if parsed is not None else F.try_parse_json(text)
-    elements = F.try_variant_get(value, "$", "array<variant>")
+    elements = parsed if parsed is not None else _whole_array(text)
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(r"^\s*$"))
-    each_object = F.forall(
-        lines, lambda line: F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
-    )
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    objects_only = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    each_object = F.forall(lines, lambda line: F.coalesce(_is_object(F.get(_whole_value(line), F.lit(0))), F.lit(False)))
+    objects_only = F.forall(elements, lambda e: F.coalesce(_is_object(e), F.lit(False)))
     return (
-        F.when(trimmed.startswith("{") & (F.size(lines) >= 2) & each_object, F.lit("json_lines"))
-        .when(elements.isNotNull() & trimmed.endswith("]") & objects_only, F.lit(None))
-        .when(value.isNotNull() & elements.isNull(), F.lit("not_array"))
+        F.when(elements.isNotNull(), F.when(~objects_only, F.lit("malformed")))
+        .when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(lines) >= 2) & each_object, F.lit("json_lines"))
+        .when(_whole_value(text).isNotNull(), F.lit("not_array"))
         .otherwise(F.lit("malformed"))
     )
 
 
+def _is_object(value: Column) -> Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
 def json_elements(files: DataFrame, body: str = "body") -> DataFrame:
     """One row per array element of good bodies: the file's other columns, element, e.
 
@@ -131,7 +154,7 @@ def json_elements(files: DataFrame, body: str = "body") -> DataFrame:
     good = parsed.where(json_body_reason(body, F.col(PARSED)).isNull())
     return good.select(
         *keep,
-        F.posexplode(F.try_variant_get(F.col(PARSED), "$", "array<variant>")).alias("element", "e"),
+        F.posexplode(PARSED).alias("element", "e"),
     )
 
 
