@@ -5,17 +5,21 @@ All texts, addresses, numbers and secrets are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, repeats, sharding, topk, toxicity
+from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, queries, repeats, sharding, topk, toxicity
+from tillroll.sinks.storage import shared_folder
 
 #: Columns named like those that operators make for themselves.
 SCHEMA = "doc_id long, text string, source string, id long, keep_id string, turn int, shard string, score string, component string, n int"
@@ -135,6 +139,27 @@ def test_shards_are_even_and_gapless(spark, texts):
     assert {(r["doc_id"], r["shard"], r["slot"]) for r in got} == {(r["doc_id"], r["shard"], r["slot"]) for r in again}
 
 
+def test_shards_hold_whole_documents_in_slot_order(spark, texts, tmp_path):
+    docs = frame(spark, texts).drop("shard")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = set(glob.glob(f"{urlparse(shared_folder(spark)).path}/shards-*"))
+    got = {r["doc_id"]: r for r in queries.sharded_documents(spark, str(tmp_path)).collect()}
+    folder, = set(glob.glob(f"{urlparse(shared_folder(spark)).path}/shards-*")) - before
+    stored = []
+    for shard in range(queries.SHARDS):
+        rows = [r for file in sorted(glob.glob(f"{folder}/shard={shard}/*.parquet")) for r in pq.ParquetFile(file).read().to_pylist()]
+        assert [r.pop("slot") for r in rows] == list(range(len(rows)))
+        assert all((got[r["doc_id"]]["shard"], got[r["doc_id"]]["slot"]) == (shard, slot) for slot, r in enumerate(rows))
+        stored += rows
+    assert sorted(stored, key=lambda r: r["doc_id"]) == [r.asDict() for r in docs.orderBy("doc_id").collect()]
+
+
+def test_large_records_get_small_buckets(spark):
+    docs = frame(spark, ["x" * 1000] * 64)
+    sharded = sharding.shuffle_into_shards(docs, 2, size_col=F.octet_length("text"), bucket_bytes=4000)
+    assert sharded.rdd.getNumPartitions() == 16 and sharded.count() == 64
+
+
 def test_no_source_is_a_block_off_its_share(spark):
     sources = ["big"] * 700 + ["mid"] * 200 + ["small"] * 60 + [None] * 40
     docs = frame(spark, [str(i) for i in range(1000)], sources)

@@ -8,11 +8,13 @@ counts and digests in place of texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, repeats, sharding, topk, toxicity
+from tillroll.sinks.storage import shared_folder
 
 SHARDS = 8
 NEAREST = 5
@@ -44,14 +46,14 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shard and slot of every document in a random order cut into equal shards."""
-    text = F.col("text")
-    records = _table(spark, source_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
-    return (sharding.shuffle_into_shards(records, SHARDS)
-            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                    F.lit(None).cast("int").alias("grown_shard")))
+    """Write all documents in a random order cut into equal shards; shard and slot of each, as read back."""
+    sharded = sharding.shuffle_into_shards(_table(spark, source_dir, "documents"), SHARDS, size_col=F.octet_length("text"))
+    folder = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(sharded, folder)
+    text = F.coalesce("text", F.lit(""))
+    return (spark.read.schema(sharded.schema).parquet(folder)
+            .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                    F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Pass one scatters the records uniformly over buckets with a seeded hash; the
 number of buckets follows the data, so one bucket always fits in a task.  Pass
 two shuffles each bucket by Fisher-Yates and lays the buckets end to end; the
-shards are equal cuts of that order.  All random choices are seeded hashes, so
+shards are equal cuts of that order.  Buckets reach their tasks in that order
+too, so the shards are written without moving the records again.  All random choices are seeded hashes, so
 a task that runs again after a lost executor repeats its choices.
 """
 
@@ -31,30 +32,32 @@ def _fisher_yates(length: Column, bucket: Column, seed: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), length - 1), F.array().cast("array<int>"), step)
 
 
-def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, size_col: str | None = None,
+def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, size_col: str | Column | None = None,
                         bucket_rows: int = BUCKET_ROWS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``records`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     The shards' row counts differ by one at most.  Where rows fall depends on
-    ``seed`` and the rows' values alone.  ``size_col`` names a column with each
+    ``seed`` and the rows' values alone.  ``size_col`` is a column with each
     record's bytes, to keep buckets of large records small.  Records should
     differ in some column: equal rows meet in one bucket.  NULLs are values
     like any other; an empty table gives an empty result.  Columns named
-    ``shard`` or ``slot`` are replaced.
+    ``shard`` or ``slot`` are replaced.  Partitions follow each other in the
+    order of the shards and slots.
     """
     records = records.drop("shard", "slot")
-    size = F.coalesce(F.sum(size_col), F.lit(0)) if size_col else F.lit(0)
+    size = F.lit(0) if size_col is None else F.coalesce(F.sum(size_col), F.lit(0))
     rows, stored = records.agg(F.count(F.lit(1)), size).first()
     buckets = max(1, math.ceil(rows / bucket_rows), math.ceil(stored / bucket_bytes))
+    tasks = max(math.ceil(stored / bucket_bytes), min(buckets, int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     record = F.struct(*[F.col(f"`{c}`") for c in records.columns])
     scatter = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in records.columns])
     filled = (records.select(F.pmod(scatter, F.lit(buckets)).alias("bucket"), F.struct(scatter.alias("h"), record.alias("r")).alias("item"))
-              .groupBy("bucket").agg(F.sort_array(F.collect_list("item")).alias("items")))
+              .repartitionByRange(tasks, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("item")).alias("items")))
     first = (records.select(F.pmod(scatter, F.lit(buckets)).alias("bucket")).groupBy("bucket").count()
              .select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before")))
     shuffled = (filled.withColumn("order", _fisher_yates(F.size("items"), F.col("bucket"), seed))
-                .join(first, "bucket")
+                .join(F.broadcast(first), "bucket")
                 .select("before", F.posexplode(F.transform("order", lambda i: F.get("items", i)["r"])).alias("at", "r")))
     placed = shuffled.select("r.*", (F.col("before") + F.col("at")).alias("__place"))
     # Shard s holds the places from ceil(s * rows / shards) on; whole numbers only, so no place is rounded.
@@ -65,6 +68,8 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 0, size_col
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the shards under ``path``, one folder ``shard=<n>`` each, rows in slot order."""
-    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").mode("errorifexists").parquet(path))
+    """Write what ``shuffle_into_shards`` returns under ``path``, one folder ``shard=<n>`` for each shard with rows.
+
+    A shard's files, in the order of their names, hold its rows in slot order.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").mode("errorifexists").parquet(path)
