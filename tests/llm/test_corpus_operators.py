@@ -89,10 +89,10 @@ def test_near_duplicates_of_a_large_group(spark, monkeypatch):
     assert Counter(r["component_id"] for r in got) == {0: 120, 120: 1}
 
 
-def test_repeated_passages(spark, texts):
-    got = {r["doc_id"]: r for r in repeats.cut_repeats(frame(spark, texts)).collect()}
+def without_repeats(rows):
+    """The result for (id, text) pairs, read in the given order."""
     seen = set()
-    for i, text in enumerate(texts):
+    for i, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -101,7 +101,21 @@ def test_repeated_passages(spark, texts):
             seen.add(data[at:at + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         runs = len(re.findall(b"\1+", bytes(gone)))
-        assert tuple(got[i]) == (i, len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept)
+        yield i, len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept
+
+
+def test_repeated_passages(spark, texts):
+    got = repeats.cut_repeats(frame(spark, texts)).orderBy("doc_id").collect()
+    assert list(map(tuple, got)) == list(without_repeats(enumerate(texts)))
+
+
+def test_repeated_passages_of_rows_that_share_or_lack_an_id(spark, texts):
+    pick = random.Random(8)
+    rows = [(pick.choice([None, 3, 5, i + 10, 2**63 - 2]), t) for i, t in enumerate(texts)]
+    rows += rows[:30] + rows[60:90] * 2
+    got = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    rows.sort(key=lambda r: (r[0] is None, r[0] or 0, hashlib.sha256((r[1] or "").encode()).hexdigest()))
+    assert Counter(map(tuple, got)) == Counter(without_repeats(rows))
 
 
 def test_repeats_in_texts_longer_than_a_segment(spark, monkeypatch):

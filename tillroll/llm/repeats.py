@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.array_files import map_array, save_array
+from tillroll.llm.rows import NUMBER, numbered
 from tillroll.llm.text_hashes import Hasher, byte_values, mixed, parts
 from tillroll.sinks.storage import shared_folder
 
@@ -37,6 +38,8 @@ ANCHOR = 32
 SEGMENT = 8 << 20
 PLACE_BITS = np.uint64(24)
 HELD_STRETCHES = 300_000
+#: A start holds the place in the text in its lower bits and above them the number that tells rows with the same id apart.
+TEXT_BITS = 31
 STRETCH = np.dtype([("anchor", "u8"), ("whole", "u8"), ("doc", "i8"), ("start", "i8"), ("bytes", "u2")])
 WINDOW = np.dtype([("hash", "u8"), ("doc", "i8"), ("start", "i8")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i8"), ("bytes", "i4")])
@@ -90,9 +93,18 @@ def part_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
 
 
-def home_of(docs: np.ndarray, count: int) -> np.ndarray:
-    """The file that holds a document's places."""
-    return part_of(mixed(docs.astype(np.uint64)), count)
+def row_keys(docs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A key to look rows up by: the id itself where the number is 0.  Others may, very rarely, share one."""
+    return docs.astype(np.uint64) + mixed(numbers.astype(np.uint64))
+
+
+def home_of(keys: np.ndarray, count: int) -> np.ndarray:
+    """The file that holds a row's places."""
+    return part_of(mixed(keys), count)
+
+
+def homes_of(spans: np.ndarray, count: int) -> np.ndarray:
+    return home_of(row_keys(spans["doc"], spans["start"] >> TEXT_BITS), count)
 
 
 def again(records: np.ndarray, field: str) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +123,7 @@ def spans_of(records: np.ndarray, length: int | None = None) -> np.ndarray:
 
 
 class Places:
-    """Places by document, in files that a worker maps when it needs them."""
+    """Places by row, in files that a worker maps when it needs them."""
 
     def __init__(self, folder: str, name: str, homes: int):
         self.folder, self.name, self.homes = folder, name, homes
@@ -119,27 +131,33 @@ class Places:
     def store(self, packed_spans: DataFrame) -> "Places":
         def save(key, table):
             spans = unpacked(table, SPAN)
-            save_array(f"{self.folder}/{self.name}-{key[0].as_py()}.npy", spans[np.argsort(spans["doc"], kind="stable")])
+            order = np.argsort(row_keys(spans["doc"], spans["start"] >> TEXT_BITS), kind="stable")
+            save_array(f"{self.folder}/{self.name}-{key[0].as_py()}.npy", spans[order])
             return pa.table({"key": key[0:1]})
 
         self.stored = {r["key"] for r in packed_spans.groupBy("key").applyInArrow(save, "key int").collect()}
         return self
 
-    def of(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, span) of all places in the given documents."""
+    def of(self, docs: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, span) of all places in the given rows; starts are places in the text alone."""
         kept = self.__dict__.setdefault("kept", {})
-        home, rows, spans = home_of(docs, self.homes), [np.zeros(0, np.int64)], [np.zeros(0, SPAN)]
+        wanted = row_keys(docs, numbers)
+        home, rows, spans = home_of(wanted, self.homes), [np.zeros(0, np.int64)], [np.zeros(0, SPAN)]
         for key in set(home.tolist()) & self.stored:
             if key not in kept:
                 every = map_array(f"{self.folder}/{self.name}-{key}.npy")
-                kept[key] = every, np.ascontiguousarray(every["doc"])
+                kept[key] = every, row_keys(every["doc"], every["start"] >> TEXT_BITS)
             own = np.flatnonzero(home == key)
-            every, ids = kept[key]
-            first, last = (np.searchsorted(ids, docs[own], side) for side in ("left", "right"))
+            every, keys = kept[key]
+            first, last = (np.searchsorted(keys, wanted[own], side) for side in ("left", "right"))
             count = last - first
             rows.append(np.repeat(own, count))
             spans.append(every[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())])
-        return np.concatenate(rows), np.concatenate(spans)
+        row, span = np.concatenate(rows), np.concatenate(spans)
+        same = (span["doc"] == docs[row]) & (span["start"] >> TEXT_BITS == numbers[row])
+        row, span = row[same], span[same]
+        span["start"] &= (1 << TEXT_BITS) - 1
+        return row, span
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "kept"}
@@ -152,15 +170,19 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
     Earlier means in a document with a smaller id, or before in the same one;
     strings are judged on the texts as given.  Returns (<id_col>, n_bytes,
     n_removed, n_spans, kept_sha256) and, with ``with_text``, the bytes that are
-    left.  Texts count as UTF-8 bytes, a NULL text as empty.  Ids are unique
-    whole numbers; a NULL id counts as the largest.  Other columns are not read.
+    left.  Texts count as UTF-8 bytes, a NULL text as empty.  Ids are whole
+    numbers; a NULL id counts as the largest.  Rows with the same id follow each
+    other by their texts' SHA-256, so one of several equal rows keeps its text.
+    Other columns are not read.
     """
     spark = docs.sparkSession
     folder = f"{shared_folder(spark)}/repeats-{uuid.uuid4().hex}"
     # Hashes are compared in small ranges, several to a shuffle partition; documents' places lie in fewer, larger files.
     homes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = 4 * homes
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).alias("text"))
+    own_id = F.col(id_col).cast("long")
+    texts = numbered(docs.select(F.coalesce(own_id, F.lit(2**63 - 1)).alias("id"), F.col(text_col).alias("text"), own_id.alias("own")),
+                     "id", "text").select("id", "text", NUMBER, "own")
 
     def find_stretches(batches):
         """Stretches by anchor; those that repeat one of the same task go straight to their document's file."""
@@ -170,17 +192,17 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
             records, repeats = again(np.concatenate(held), "whole")
             yield packed(records[~repeats], part_of(records["anchor"][~repeats], ranges))
             spans = spans_of(records[repeats])
-            out = packed(spans, ranges + home_of(spans["doc"], homes))
+            out = packed(spans, ranges + homes_of(spans, homes))
             if len(out):
                 yield out
 
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, numbers = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, at, data, offsets in segments(batch.column(1), length):
                 own, start, end, anchors, whole = stretches(hasher, data, offsets, length, anchor)
                 records = np.zeros(len(own), STRETCH)
                 records["anchor"], records["whole"], records["doc"] = anchors, whole, ids[row + own]
-                records["start"], records["bytes"] = start - offsets[own] + at, end - start
+                records["start"], records["bytes"] = start - offsets[own] + at | numbers[row + own] << TEXT_BITS, end - start
                 held.append(records)
                 if sum(map(len, held)) > HELD_STRETCHES:
                     yield from send()
@@ -196,7 +218,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
         cut, first = spans_of(records[repeats]), records[~repeats]
         _, group, sizes = np.unique(first["anchor"], return_inverse=True, return_counts=True)
         look = spans_of(first[sizes[group] > 1])
-        return pa.Table.from_batches([packed(cut, home_of(cut["doc"], homes)), packed(look, homes + home_of(look["doc"], homes))])
+        return pa.Table.from_batches([packed(cut, homes_of(cut, homes)), packed(look, homes + homes_of(look, homes))])
 
     compared = f"{folder}/stretches.parquet"
     form = "key int, records binary"
@@ -208,9 +230,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
     def find_windows(batches):
         hasher = Hasher()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, numbers = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, at, data, offsets in segments(batch.column(1), length):
-                own, spans = look.of(ids[row:row + len(offsets) - 1])
+                own, spans = look.of(*(x[row:row + len(offsets) - 1] for x in (ids, numbers)))
                 start = spans["start"] - at + offsets[own]
                 fits = (start >= 0) & (start + spans["bytes"] <= len(data))
                 own, start, count = own[fits], start[fits], spans["bytes"][fits].astype(np.int64) - length + 1
@@ -220,24 +242,24 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
                 own = np.repeat(own, count)
                 windows = np.zeros(len(place), WINDOW)
                 windows["hash"] = hasher.stretches(hasher.running(byte_values()[data]), place, place + length)
-                windows["doc"], windows["start"] = ids[row + own], place - offsets[own] + at
+                windows["doc"], windows["start"] = ids[row + own], place - offsets[own] + at | numbers[row + own] << TEXT_BITS
                 yield packed(windows, part_of(windows["hash"], ranges))
 
     def compare_windows(key, table):
         records, repeats = again(unpacked(table, WINDOW), "hash")
         spans = spans_of(records[repeats], length)
-        return pa.Table.from_batches([packed(spans, home_of(spans["doc"], homes))])
+        return pa.Table.from_batches([packed(spans, homes_of(spans, homes))])
 
     single = Places(folder, "single", homes).store(
         texts.mapInArrow(find_windows, form).groupBy("key").applyInArrow(compare_windows, form))
 
     def cut(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, numbers = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, data, offsets in parts(batch.column(1)):
                 change = np.zeros(len(data) + 1, np.int32)
                 for places in (whole, single):
-                    own, spans = places.of(ids[row:row + len(offsets) - 1])
+                    own, spans = places.of(*(x[row:row + len(offsets) - 1] for x in (ids, numbers)))
                     start = spans["start"] + offsets[own]
                     np.add.at(change, start, 1)
                     np.add.at(change, start + spans["bytes"], -1)
@@ -249,14 +271,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, id_
                 removed, runs = (np.r_[0, np.cumsum(x)][offsets] for x in (gone, begins))
                 left = [data[a:b][~gone[a:b]].tobytes() if n else data[a:b].tobytes()
                         for a, b, n in zip(offsets[:-1], offsets[1:], np.diff(removed))]
-                columns = [batch.column(0).slice(row, len(left)), pa.array(np.diff(offsets)), pa.array(np.diff(removed)),
+                columns = [batch.column(3).slice(row, len(left)), pa.array(np.diff(offsets)), pa.array(np.diff(removed)),
                            pa.array(np.diff(runs)), pa.array([hashlib.sha256(x).hexdigest() for x in left])]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(left, pa.binary())] * with_text,
                                                  ["id", "n", "removed", "spans", "sha", "left"][:5 + with_text])
 
     result = texts.mapInArrow(cut, "id long, n long, removed long, spans long, sha string" + ", left binary" * with_text)
-    own_id = F.when(F.col("id") < 2**63 - 1, F.col("id")).alias(id_col)
-    return result.select(own_id, F.col("n").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
+    return result.select(F.col("id").alias(id_col), F.col("n").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
                          F.col("sha").alias("kept_sha256"), *[F.col("left").alias("kept")] * with_text)
 
 
