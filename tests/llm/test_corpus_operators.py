@@ -258,3 +258,15 @@ def test_empty_tables(spark):
                ngram_lm.score_texts(nothing, F.lit(True)), pii.personal_data(nothing), toxicity.score(nothing, toxicity.fit(nothing, labels)),
                topk.nearest_vectors(vectors, F.lit(True), 5)]
     assert all(r.count() == 0 for r in results)
+
+
+def test_rows_that_share_or_lack_an_id_are_dropped_by_their_own_text(spark):
+    copy, near = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(61))
+    rows = [(1, copy), (None, copy), (None, "without an id"), (None, "also without an id"), (5, copy), (5, "its own words stay here"),
+            (9, "twice the very same"), (9, "twice the very same"), (None, "no id and twice"), (None, "no id and twice"), (7, ""), (7, "")]
+    alone = [(None, "without an id"), (None, "also without an id"), (5, "its own words stay here"), (9, "twice the very same"),
+             (None, "no id and twice"), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert Counter(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == Counter(alone + [(5, copy)])
+    docs = spark.createDataFrame([(i, near if i == 5 and t == copy else t) for i, t in rows], docs.schema).repartition(4)
+    assert Counter(map(tuple, near_dedup.drop_near_duplicates(docs).collect())) == Counter(alone + [(1, copy)])

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import without_ids
+from tillroll.llm.rows import NUMBER, numbered, without_ids
 
 SALTS = 16
 
@@ -48,6 +48,8 @@ def duplicate_marks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``duplicate_marks`` drops; columns unchanged."""
-    marks = duplicate_marks(docs, id_col, text_col)
-    return without_ids(docs, marks.where(~F.col("kept")).select(id_col), id_col)
+    """``docs`` with one row of every group of equal texts, one with the largest id; columns unchanged."""
+    rows = numbered(docs, id_col, text_col)
+    rows = rows.withColumn(NUMBER, F.struct(F.col(id_col).alias("id"), F.col(NUMBER).alias("number")))
+    marks = duplicate_marks(rows, NUMBER, text_col)
+    return without_ids(rows, marks.where(~F.col("kept")).select(NUMBER), NUMBER).drop(NUMBER)

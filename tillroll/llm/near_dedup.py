@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import BROADCAST_IDS, without_ids
+from tillroll.llm.rows import BROADCAST_IDS, NUMBER, numbered, without_ids
 from tillroll.llm.text_hashes import Hasher, mixed, parts, word_hashes
 from tillroll.operators.graph import components_of_edges
 from tillroll.sinks.storage import ensure_checkpoint_dir
@@ -229,9 +229,23 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of every group of near duplicates; columns unchanged."""
-    groups = near_duplicate_groups(docs, similarity, words, id_col, text_col)
-    return without_ids(docs, groups.where(~F.col("kept")).select(id_col), id_col)
+    """``docs`` with one row of every group of near duplicates; columns unchanged.
+
+    Every row is judged by its own text, also if it shares its id or has none.
+    Of equal rows one stays, even without words.
+    """
+    rows = numbered(docs, id_col, text_col)
+    own = F.col(id_col).cast("long")
+    least, most, last = rows.agg(F.coalesce(F.min(own), F.lit(0)), F.coalesce(F.max(own), F.lit(0)), F.coalesce(F.max(NUMBER), F.lit(0))).first()
+    # Rows without an id of their own get free numbers above all ids, or below them if there are too few.
+    free = F.lit(most + 1) + F.col(NUMBER) if most + 1 + last < 2**63 else F.lit(least - 1) - F.col(NUMBER)
+    alone = (F.col(NUMBER) == 0) & own.isNotNull()
+    shared = rows.where(F.col(NUMBER) > 0).select(free.alias("row"), F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest"))
+    first = shared.groupBy("id", "digest").agg(F.min("row").alias("row"))
+    rows = rows.withColumn(NUMBER, F.when(alone, own).otherwise(free))
+    groups = near_duplicate_groups(rows, similarity, words, NUMBER, text_col)
+    dropped = groups.where(~F.col("kept")).select(NUMBER).union(shared.select("row").exceptAll(first.select("row")))
+    return without_ids(rows, dropped, NUMBER).drop(NUMBER)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
