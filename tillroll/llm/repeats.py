@@ -86,7 +86,7 @@ def packed(records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
 
 
 def unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column("records")] or [np.zeros(0, kind)])
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column("records")] or [np.zeros(0, kind)])
 
 
 def part_of(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -95,7 +95,8 @@ def part_of(hashes: np.ndarray, count: int) -> np.ndarray:
 
 def row_keys(docs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """A key to look rows up by: the id itself where the number is 0.  Others may, very rarely, share one."""
-    return docs.astype(np.uint64) + mixed(numbers.astype(np.uint64))
+    keys = docs.astype(np.uint64)
+    return keys + mixed(numbers.astype(np.uint64)) if numbers.any() else keys
 
 
 def home_of(keys: np.ndarray, count: int) -> np.ndarray:
@@ -123,7 +124,7 @@ def spans_of(records: np.ndarray, length: int | None = None) -> np.ndarray:
 
 
 class Places:
-    """Places by row, in files that a worker maps when it needs them."""
+    """Places by row, in files that a worker maps when it needs them; it holds those of its own rows only."""
 
     def __init__(self, folder: str, name: str, homes: int):
         self.folder, self.name, self.homes = folder, name, homes
@@ -131,8 +132,10 @@ class Places:
     def store(self, packed_spans: DataFrame) -> "Places":
         def save(key, table):
             spans = unpacked(table, SPAN)
-            order = np.argsort(row_keys(spans["doc"], spans["start"] >> TEXT_BITS), kind="stable")
+            keys = row_keys(spans["doc"], spans["start"] >> TEXT_BITS)
+            order = np.argsort(keys, kind="stable")
             save_array(f"{self.folder}/{self.name}-{key[0].as_py()}.npy", spans[order])
+            save_array(f"{self.folder}/{self.name}-keys-{key[0].as_py()}.npy", keys[order])
             return pa.table({"key": key[0:1]})
 
         self.stored = {r["key"] for r in packed_spans.groupBy("key").applyInArrow(save, "key int").collect()}
@@ -145,8 +148,7 @@ class Places:
         home, rows, spans = home_of(wanted, self.homes), [np.zeros(0, np.int64)], [np.zeros(0, SPAN)]
         for key in set(home.tolist()) & self.stored:
             if key not in kept:
-                every = map_array(f"{self.folder}/{self.name}-{key}.npy")
-                kept[key] = every, row_keys(every["doc"], every["start"] >> TEXT_BITS)
+                kept[key] = [map_array(f"{self.folder}/{self.name}-{part}{key}.npy") for part in ("", "keys-")]
             own = np.flatnonzero(home == key)
             every, keys = kept[key]
             first, last = (np.searchsorted(keys, wanted[own], side) for side in ("left", "right"))
