@@ -174,7 +174,8 @@ def test_large_records_get_small_buckets(spark):
     assert sharded.rdd.getNumPartitions() == 16 and sharded.count() == 64
 
 
-def test_no_source_is_a_block_off_its_share(spark):
+def test_no_source_is_a_block_off_its_share(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
     sources = ["big"] * 700 + ["mid"] * 200 + ["small"] * 60 + [None] * 40
     docs = frame(spark, [str(i) for i in range(1000)], sources)
     order = mixing.mixing_order(docs, {"big": 5, "mid": 3, "small": 1, None: 1}, block_rows=4).collect()
@@ -187,6 +188,8 @@ def test_no_source_is_a_block_off_its_share(spark):
         if turn in blocks:
             assert all(had[s] < weight[s] * (turn + 1) + 1 for s in weight)
     assert all(r["release"] <= r["turn"] < r["deadline"] for r in order)
+    rows = Counter((r["source"], r["block"]) for r in order)
+    assert rows == {(s, b): 4 for s, n in Counter(sources).items() for b in range(n // 4)}
     assert mixing.mix_sources(docs).columns == docs.columns and mixing.mix_sources(docs).count() == 1000
 
 

@@ -1,6 +1,6 @@
 """Interleaving of sources at target weights by proportionate-fair scheduling.
 
-Every source's rows are cut into blocks.  Time runs in turns, one block each.
+Every source's rows are cut into blocks of equal size, in random order.  Time runs in turns, one block each.
 The k-th block of a source with weight w may not start before turn k / w and
 must have run by turn (k + 1) / w; among the blocks that may start, the one
 with the earliest deadline runs.  After any number of turns t every source has
@@ -20,10 +20,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sinks.storage import ensure_checkpoint_dir
+
 BLOCK_ROWS = 256
 FRAME_TURNS = 1000
 #: Without given weights a source weighs its rows to this power, which lifts small sources.
 FLATTENING = 0.7
+#: Rows are numbered by ranges of their hashes, with so many rows on average.
+RANGE_ROWS = 2048
 
 
 def frame_shares(weights: Mapping, turns: int) -> dict:
@@ -56,6 +60,23 @@ def frame_schedule(shares: Mapping, turns: int) -> list[tuple]:
     return schedule
 
 
+def _block_starts(hashed: DataFrame, block_rows: int) -> DataFrame:
+    """Where blocks begin when each source's rows are numbered without gaps in the order of their hashes.
+
+    ``hashed`` has the columns __of (source), __part (range of hashes) and h.
+    Returns per source and range the last block that began before it, -1 if
+    none did, and the hashes at which others begin in it.
+    """
+    ensure_checkpoint_dir(hashed.sparkSession)
+    lists = hashed.groupBy("__of", "__part").agg(F.sort_array(F.collect_list("h")).alias("hashes")).checkpoint()
+    rows = F.size("hashes").cast("long")
+    before = (lists.select(F.col("__of").alias("s"), F.col("__part").alias("p"), rows.alias("rows"))
+              .select("s", "p", (F.sum("rows").over(Window.partitionBy("s").orderBy("p")) - F.col("rows")).alias("before")))
+    begins = F.filter("hashes", lambda h, i: (F.col("before") + i) % block_rows == 0)
+    return (lists.join(F.broadcast(before), F.col("__of").eqNullSafe(F.col("s")) & (F.col("__part") == F.col("p")))
+            .select("__of", "__part", F.floor((F.col("before") - 1) / block_rows).alias("__last"), begins.alias("__begins")))
+
+
 def _with_turns(docs: DataFrame, weights: Mapping | None, id_col: str, source_col: str, block_rows: int,
                 seed: int) -> DataFrame:
     """``docs`` with a struct ``__mix``: source, weight, block, release, deadline, turn and a random number."""
@@ -67,21 +88,27 @@ def _with_turns(docs: DataFrame, weights: Mapping | None, id_col: str, source_co
         wanted = {s: n ** FLATTENING for s, n in counts.items()}
     turns = max(FRAME_TURNS, 10 * len(wanted))
     shares = frame_shares(wanted, turns) if wanted else {}
-    frame = [(s, shares[s], -(-counts[s] // block_rows), k, turn, release, deadline)
+    frame = [(s, shares[s], -(-counts[s] // RANGE_ROWS), k, turn, release, deadline)
              for s, k, turn, release, deadline in (frame_schedule(shares, turns) if shares else [])]
     # The frame has one row per turn: at most ten per source, or FRAME_TURNS.
     kind = docs.schema[source_col].dataType.simpleString()
-    table = docs.sparkSession.createDataFrame(frame, f"s {kind}, share long, blocks long, k long, at long, frees long, due long")
-    sources = F.broadcast(table.where("k = 0").select(F.col("s").alias("__s"), F.struct("share", "blocks").alias("__source")))
+    table = docs.sparkSession.createDataFrame(frame, f"s {kind}, share long, parts long, k long, at long, frees long, due long")
+    sources = F.broadcast(table.where("k = 0").select(F.col("s").alias("__s"), F.struct("share", "parts").alias("__source")))
     slots = F.broadcast(table.select(F.col("s").alias("__t"), F.col("k").alias("__k"), F.struct("at", "frees", "due").alias("__slot")))
 
-    block = F.pmod(F.xxhash64(F.lit(seed), docs[id_col]), F.col("__source.blocks"))
+    # Other columns tell rows apart that share an id or have none.
+    values = [docs[id_col], *[docs[c] for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]]
+    h = F.xxhash64(F.lit(seed), *values)
+    part = F.shiftright((F.shiftright(h, 32) + 2**31) * F.col("__source.parts"), 32)
+    sourced = docs.join(sources, source.eqNullSafe(F.col("__s")))
+    starts = F.broadcast(_block_starts(sourced.select(source.alias("__of"), part.alias("__part"), h.alias("h")), block_rows))
+    block = F.col("__last") + F.size(F.filter("__begins", lambda begin: begin <= h))
     share = F.col("__source.share")
     before = F.floor(block / share) * turns
     mix = F.struct(source.alias("source"), (share / F.lit(turns)).alias("weight"), block.alias("block"),
                    (before + F.col("__slot.frees")).alias("release"), (before + F.col("__slot.due")).alias("deadline"),
-                   (before + F.col("__slot.at")).alias("turn"), F.xxhash64(F.lit(seed + 1), docs[id_col]).alias("random"))
-    return (docs.join(sources, source.eqNullSafe(F.col("__s")))
+                   (before + F.col("__slot.at")).alias("turn"), F.xxhash64(F.lit(seed + 1), *values).alias("random"))
+    return (sourced.join(starts, source.eqNullSafe(F.col("__of")) & (part == F.col("__part")))
             .join(slots, source.eqNullSafe(F.col("__t")) & (block % share == F.col("__k")))
             .select(*[docs[c] for c in docs.columns], mix.alias("__mix")))
 
@@ -95,10 +122,11 @@ def mixing_order(docs: DataFrame, weights: Mapping | None = None, id_col: str =
     FLATTENING.  Returns (<id_col>, source, weight, block, release, deadline,
     turn, row): sorting by turn, then row, gives the mix.  All rows are placed;
     the turns of a source that has run out stay empty.  A NULL source is a
-    source of its own, and rows that repeat an id share its block.  The driver
-    holds one number per source and one frame of turns.
+    source of its own.  Blocks have ``block_rows`` rows, a source's last one fewer;
+    only rows equal in all columns always share a block.  The driver holds one
+    number per source and one frame of turns.
     """
-    placed = _with_turns(docs.select(id_col, source_col), weights, id_col, source_col, block_rows, seed)
+    placed = _with_turns(docs, weights, id_col, source_col, block_rows, seed)
     row = F.row_number().over(Window.partitionBy("turn").orderBy("random", "id"))
     return (placed.select(F.col(id_col).alias("id"), "__mix.*").withColumn("row", row)
             .select(F.col("id").alias(id_col), "source", "weight", "block", "release", "deadline", "turn", "row"))
