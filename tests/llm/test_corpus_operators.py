@@ -193,6 +193,17 @@ def test_no_source_is_a_block_off_its_share(spark, monkeypatch):
     assert mixing.mix_sources(docs).columns == docs.columns and mixing.mix_sources(docs).count() == 1000
 
 
+def test_mixed_documents_are_stored_whole_in_order(spark, texts, tmp_path):
+    docs = frame(spark, texts, [("a", "b", None)[i % 3] for i in range(len(texts))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = set(glob.glob(f"{urlparse(shared_folder(spark)).path}/mixed-*"))
+    got = queries.mixed_documents(spark, str(tmp_path)).orderBy("turn", "row").collect()
+    folder, = set(glob.glob(f"{urlparse(shared_folder(spark)).path}/mixed-*")) - before
+    stored = [r for file in sorted(glob.glob(f"{folder}/*.parquet")) for r in pq.ParquetFile(file).read().to_pylist()]
+    assert [r["doc_id"] for r in stored] == [r["doc_id"] for r in got]
+    assert all(r["text"] == texts[r["doc_id"]] for r in stored) and len(stored) == len(texts)
+
+
 def test_nearest_vectors_equal_sorting(spark):
     pick = random.Random(2)
     rows = [(i, [pick.randint(-9, 9) for _ in range(4)]) for i in range(300)] + [(i, [5, 5, 5, 5]) for i in range(300, 420)]

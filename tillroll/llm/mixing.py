@@ -126,15 +126,23 @@ def mixing_order(docs: DataFrame, weights: Mapping | None = None, id_col: str =
     only rows equal in all columns always share a block.  The driver holds one
     number per source and one frame of turns.
     """
-    placed = _with_turns(docs, weights, id_col, source_col, block_rows, seed)
+    return places(_with_turns(docs, weights, id_col, source_col, block_rows, seed), id_col)
+
+
+def places(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """What ``mixing_order`` returns, from rows that ``mix_sources`` laid out ``with_place``."""
     row = F.row_number().over(Window.partitionBy("turn").orderBy("random", "id"))
-    return (placed.select(F.col(id_col).alias("id"), "__mix.*").withColumn("row", row)
+    return (mixed.select(F.col(id_col).alias("id"), "__mix.*").withColumn("row", row)
             .select(F.col("id").alias(id_col), "source", "weight", "block", "release", "deadline", "turn", "row"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping | None = None, id_col: str = "doc_id",
-                source_col: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
-    """``docs`` in mixed order: partitions follow each other in the order of the turns; columns unchanged."""
+                source_col: str = "source", block_rows: int = BLOCK_ROWS, seed: int = 0, with_place: bool = False) -> DataFrame:
+    """``docs`` in mixed order: partitions follow each other in the order of the turns.
+
+    Columns are unchanged, but ``with_place`` adds one that ``places`` reads.
+    """
     placed = _with_turns(docs, weights, id_col, source_col, block_rows, seed)
     order = ["__mix.turn", "__mix.random"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("__mix")
+    mixed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed if with_place else mixed.drop("__mix")

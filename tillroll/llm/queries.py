@@ -57,8 +57,11 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Place of every document in a mix of the sources at flattened weights."""
-    return mixing.mixing_order(_table(spark, source_dir, "documents"))
+    """Write all documents in a mix of the sources at flattened weights; place of each, as read back."""
+    mixed = mixing.mix_sources(_table(spark, source_dir, "documents"), with_place=True)
+    folder = f"{shared_folder(spark)}/mixed-{uuid.uuid4().hex}"
+    mixed.write.parquet(folder)
+    return mixing.places(spark.read.schema(mixed.schema).parquet(folder))
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
