@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, mixing, near_dedup, ngram_lm, pii, repeats, sharding, topk, toxicity
+from tillroll.llm import (
+    bpe, codebooks, exact_dedup, mixing, near_dedup, ngram_lm, packing, pii, repeats, resampling, sharding, topk, toxicity,
+)
 from tillroll.sinks.storage import shared_folder
 
 SHARDS = 8
@@ -112,3 +114,24 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that an earlier place holds too."""
     return repeats.cut_repeats(_table(spark, source_dir, "documents"), length=100, with_text=False)
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' tokens as sequences of power-of-two length; place and digest of each, as read back."""
+    packed = packing.pack_documents(_table(spark, source_dir, "documents"), word_vocabulary(), longest=2048)
+    stored = packing.write_buckets(packed, f"{shared_folder(spark)}/sequences-{uuid.uuid4().hex}")
+    return stored.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         F.lit(0).cast("long").alias("offset"))
+
+
+def compressed_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen codes of 64 entries for every embedding, with its error and that of its label."""
+    coded, books = codebooks.product_codes(_table(spark, source_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    return codebooks.group_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks.books_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark, by single words."""
+    return resampling.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=10)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sinks.storage import ensure_checkpoint_dir, shared_folder
@@ -57,3 +57,22 @@ def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     first = F.get(F.array(*[F.lit(n).cast("long") for n in before]), part)
     stored = stored.withColumn(NUMBER, first + F.col(NUMBER).bitwiseAND(F.lit(2**33 - 1)))
     return docs.join(ids, same, "left_anti").select("*", alone).union(stored)
+
+
+def ranked_rows(rows: DataFrame, order: list[Column], rank: str) -> DataFrame:
+    """``rows`` in the given order, each with its place from 1 on as column ``rank``, without gaps.
+
+    A global sort stored in the shared folder: every later read finds the same
+    places, and no task holds more than its own range.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/ranked-{uuid.uuid4().hex}"
+    placed = rows.orderBy(*order).withColumn(rank, F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    stored = spark.read.schema(placed.schema).parquet(path)
+    # The upper bits are the partition, the lower 33 the row in it; partitions' sizes close the gaps.
+    part = F.shiftright(rank, 33).cast("int")
+    sizes = {r["part"]: r["count"] for r in stored.groupBy(part.alias("part")).count().collect()}
+    before = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1))
+    first = F.get(F.array(*[F.lit(n).cast("long") for n in before]), part)
+    return stored.withColumn(rank, first + F.col(rank).bitwiseAND(F.lit(2**33 - 1)))
