@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Bytes of text encoded at a time, unless a single text is longer.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: A task forgets its words beyond so many.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: Strings handed to the library at a time; its results take far more room than the ids.
-CALL_STRINGS = 10_000
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+CALL_STRINGS = 5_000
+#: Composed Latin letters beyond ASCII; the dotted capital I is left out, as its lower case is two characters.
+LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+#: Words that can be lower-cased and cut into pieces here; a special token is written with "<|".
+PLAIN = re.compile(rf"[\x00-\x7f{LATIN}]*")
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+")
 
 
 def tokenizers_of(vocabulary_json: str) -> tuple[Tokenizer, Tokenizer]:
-    """The tokenizer as it is, and one for ready lower-case ASCII pieces of words, which skips the slow preparation."""
+    """The tokenizer as it is, and one for ready lower-case pieces of words, which skips the slow preparation."""
     model = json.loads(vocabulary_json)
     model.update(truncation=None, padding=None)
     whole = Tokenizer.from_str(json.dumps(model))
@@ -54,14 +59,14 @@ class WordIds:
         for at in range(0, len(strings), CALL_STRINGS):
             part = strings[at:at + CALL_STRINGS]
             for string, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                into[string] = np.array(coded.ids, "<u4").tobytes()
+                into[string] = array("I", coded.ids).tobytes()
 
     def learn(self, words: list[str]) -> None:
         if len(self.words) + len(self.pieces) > REMEMBERED_WORDS:
             self.words, self.pieces = {}, {}
         new = [w for w in words if w not in self.words]
-        # A special token is written with "<|", in one case only; other ASCII words may be lower-cased ahead.
-        plain = {w: PIECES.findall(w.lower()) for w in new if w.isascii() and "<|" not in w}
+        plain = {w: [w.lower()] if w.isalpha() else PIECES.findall(w.lower())
+                 for w in new if (w.isascii() or PLAIN.fullmatch(w)) and "<|" not in w}
         self._encode(self.whole, [w for w in new if w not in plain], self.words)
         self._encode(self.bare, list(set().union(*plain.values()).difference(self.pieces)), self.pieces)
         for word, pieces in plain.items():
@@ -74,11 +79,12 @@ class WordIds:
         words = coded.dictionary.to_pylist()
         self.learn(words)
         ids = [self.words[w] for w in words]
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
         word = coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[word])])
-        at = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], sizes[word])
+        at = np.repeat(starts[word] - ends[:-1], sizes[word])
+        at += np.arange(ends[-1])
         offsets = split.offsets.to_numpy()
         return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(ends[offsets - offsets[0]])
 
@@ -109,13 +115,13 @@ def pack_documents(docs: DataFrame, vocabulary_json: str, longest: int = 2048, e
     def pack(batches):
         encoder = WordIds(*shared.value)
         for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
-            sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
             at = 0
             while at < len(batch):
                 before = sizes[at - 1] if at else 0
                 end = max(at + 1, int(np.searchsorted(sizes, before + PART_BYTES, "right")))
-                ids, counts = encoder.encode(texts.slice(at, end - at))
+                texts = batch.column(1).slice(at, end - at).cast(pa.large_string())
+                ids, counts = encoder.encode(pc.fill_null(texts, ""))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 pieces = [binary_lengths(n, longest) for n in (counts + 1).tolist()]
                 row = np.repeat(np.arange(at, end), [len(p) for p in pieces])
