@@ -27,7 +27,7 @@ from tillroll.plans import retail
 from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, append_table, ensure_namespace, replace_table
 from tillroll.sources import landing, snapshot
-from tillroll.sources.workbooks import CUSTOMER_SHEET_COLUMNS
+from tillroll.sources.workbooks import CUSTOMER_SHEET_COLUMNS, decode_workbooks
 from tillroll.sources.workbooks import scan_workbooks as scan_workbooks_of
 
 ORDER_LANDING_COLUMNS = ["file_name"] + [name for _, name, _ in landing.ORDER_FIELDS]
@@ -231,17 +231,15 @@ CUSTOMER_LANDING_COLUMNS = ["path", "sheet_row"] + CUSTOMER_SHEET_COLUMNS
 
 
 def ingest_customer_workbooks(spark: SparkSession, workbooks: DataFrame, target: TableTarget) -> dict[str, str]:
-    """Append new workbooks' sheet rows to customers_landing; quarantine workbooks lacking the sheet."""
+    """Append new workbooks' sheet rows to customers_landing; quarantine unusable workbooks."""
     ensure_namespace(spark, target)
     ensure_checkpoint_dir(spark)
     tables = {"rows": target.name("customers_landing"), "quarantine": target.name("customers_quarantine")}
     fresh = _unseen(spark, workbooks, "path", list(tables.values()))
-    decoded = scan_workbooks_of(fresh).checkpoint(eager=True)
-    missing = decoded.where(F.col("missing_sheet")).select(
-        "path", F.lit("missing_sheet").alias("reason")
-    )
-    append_table(spark, missing, tables["quarantine"], fmt=target.format, root=target.root)
-    rows = decoded.where(~F.col("missing_sheet")).select(*CUSTOMER_LANDING_COLUMNS)
+    decoded = decode_workbooks(fresh).checkpoint(eager=True)
+    bad = decoded.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason"))
+    append_table(spark, bad, tables["quarantine"], fmt=target.format, root=target.root)
+    rows = decoded.where(F.col("problem").isNull()).select(*CUSTOMER_LANDING_COLUMNS)
     append_table(spark, rows, tables["rows"], fmt=target.format, root=target.root)
     return tables
 

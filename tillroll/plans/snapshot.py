@@ -10,6 +10,7 @@ table with its previous complete contents.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -40,14 +41,21 @@ class SnapshotRun:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+STANDARD_FORM = {
+    "products": retail.standardize_products,
+    "customers": retail.standardize_customers,
+    "orders": retail.standardize_orders,
+}
+
+
 def publish_raw(spark: SparkSession, source_dir: str, target: TableTarget) -> dict[str, str]:
-    """Read the three sources with declared schemas and publish them renamed."""
-    frames = {
-        "products": retail.standardize_products(snapshot.products(spark, source_dir)),
-        "customers": retail.standardize_customers(snapshot.customers(spark, source_dir)),
-        "orders": retail.standardize_orders(snapshot.orders(spark, source_dir)),
-    }
-    return publish_layer(spark, frames, "raw", target)
+    """Read the three extracts with declared schemas and publish them renamed."""
+    return publish_raw_frames(spark, snapshot.extracts(spark, source_dir), target)
+
+
+def publish_raw_frames(spark: SparkSession, sources: Mapping[str, DataFrame], target: TableTarget) -> dict[str, str]:
+    """Publish products, customers and orders from any source under their standard names."""
+    return publish_layer(spark, {entity: STANDARD_FORM[entity](frame) for entity, frame in sources.items()}, "raw", target)
 
 
 def publish_enriched(spark: SparkSession, raw: dict[str, str], target: TableTarget) -> dict[str, str]:
@@ -115,14 +123,26 @@ def run_snapshot(
     source_dir: str,
     target: TableTarget = TableTarget(),
     show_reports: bool = True,
+) -> SnapshotRun:
+    """The full refresh over the extracts stored in ``source_dir``; see :func:`run_refresh`."""
+    return run_refresh(spark, snapshot.extracts(spark, source_dir), target, show_reports)
+
+
+def run_refresh(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    target: TableTarget = TableTarget(),
+    show_reports: bool = True,
 ) -> SnapshotRun:
     """Publish raw, enriched and aggregate tables, then run the four reports.
 
-    With ``show_reports`` each report's first rows (ordered by its keys) are
-    computed and logged, as an operator would look at them after a run.
+    ``sources`` holds the frames of products, customers and orders, whatever
+    they were read from.  With ``show_reports`` each report's first rows
+    (ordered by its keys) are computed and logged, as an operator would look
+    at them after a run.
     """
     run = SnapshotRun()
-    raw = publish_raw(spark, source_dir, target)
+    raw = publish_raw_frames(spark, sources, target)
     enriched = publish_enriched(spark, raw, target)
     aggregate = publish_aggregate(spark, enriched, target)
     for layer in (raw, enriched, aggregate):
@@ -153,15 +173,19 @@ def report_previews(reports: dict[str, DataFrame], n: int = PREVIEW_ROWS) -> dic
     return previews
 
 
-def table_summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+def table_summary(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """Per table as read back: table_name, row_count and exact profit_total.
 
     profit_total sums the profit (or total_profit) column to the cent and is
     NULL for tables without one.
     """
+    return frame_summary({short: spark.table(qualified) for short, qualified in tables.items()})
+
+
+def frame_summary(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """What :func:`table_summary` returns, over frames by table name."""
     parts = []
-    for short, qualified in tables.items():
-        frame = spark.table(qualified)
+    for short, frame in frames.items():
         measure = next((c for c in ("profit", "total_profit") if c in frame.columns), None)
         total = money_total(measure) if measure else F.lit(None).cast("double")
         parts.append(frame.agg(

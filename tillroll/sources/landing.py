@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The order fields of a JSON order object: source key, standard name and the
@@ -56,6 +57,13 @@ def earliest_delivery(landed: DataFrame, key: str = "file_name", when: str = "la
     )
 
 
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A landing log (file_name, landed_at, body) of the text files delivered under ``folder``, a path or glob."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("landed_at"),
+                        F.col("content").cast("string").alias("body"))
+
+
 def _json_kind(value: Column) -> Column:
     """JSON kind of a VARIANT value: string, integer, number, boolean, object, array or null.
 
@@ -208,6 +216,9 @@ def _csv_records(files: pd.DataFrame) -> pd.DataFrame:
     csv.field_size_limit(2**31 - 1)
     for file_name, body in zip(files["file_name"], files["body"]):
         text = body[1:] if body.startswith("\ufeff") else body
+        # The reader also ends records at a CR alone, so those are hidden from it.
+        mark = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in text)
+        text = re.sub("\r(?!\n)", mark, text)
         number = 0
         for record in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"'):
             if not record:
@@ -215,7 +226,7 @@ def _csv_records(files: pd.DataFrame) -> pd.DataFrame:
             number += 1
             out_file.append(file_name)
             out_line.append(number)
-            out_fields.append([field if field != "" else None for field in record])
+            out_fields.append([field.replace(mark, "\r") if field != "" else None for field in record])
             out_count.append(len(record))
     return pd.DataFrame({"file_name": out_file, "line_no": out_line, "fields": out_fields, "n_fields": out_count})
 

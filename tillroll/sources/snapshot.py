@@ -55,6 +55,11 @@ SNAPSHOT_SCHEMAS = {
     "order_files": LANDED_FILES_SCHEMA,
     "product_files": LANDED_FILES_SCHEMA,
     "customer_workbooks": WORKBOOK_FILES_SCHEMA,
+    # The extracts of the run before, and order files sent in the weeks after.
+    "product_rows_before": PRODUCT_ROWS_SCHEMA,
+    "customer_rows_before": CUSTOMER_ROWS_SCHEMA,
+    "order_rows_before": ORDER_ROWS_SCHEMA,
+    "order_files_later": LANDED_FILES_SCHEMA,
 }
 
 
@@ -75,3 +80,9 @@ def customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_snapshot(spark, source_dir, "order_rows")
+
+
+def extracts(spark: SparkSession, source_dir: str, suffix: str = "") -> dict[str, DataFrame]:
+    """The three extracts of one snapshot by entity; ``suffix`` names another run's, such as ``_before``."""
+    names = {"products": "product_rows", "customers": "customer_rows", "orders": "order_rows"}
+    return {entity: read_snapshot(spark, source_dir, name + suffix) for entity, name in names.items()}

@@ -11,10 +11,12 @@ whole inside one task; Spark spreads the workbooks over tasks.
 from __future__ import annotations
 
 import sys
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SHEET_NAME = "Worksheet"
 # Standard customer columns in the order of the sheet's columns A to K.
@@ -46,6 +48,12 @@ def _text_of(node) -> str:
 
 
 def _number_text(value: str) -> str:
+    """A stored number as decimal text: no exponent and no trailing '.0'."""
+    if "e" in value.lower():
+        try:
+            value = format(Decimal(value), "f")
+        except InvalidOperation:
+            return value
     return value[:-2] if value.endswith(".0") else value
 
 
@@ -101,33 +109,45 @@ def decode_workbook(content: bytes, sheet_name: str = SHEET_NAME, width: int = 1
     return rows
 
 
-WORKBOOK_ROW_SCHEMA = (
-    "path string, sheet_row int, missing_sheet boolean, "
-    + ", ".join(f"{c} string" for c in CUSTOMER_SHEET_COLUMNS)
-)
+DECODED_SCHEMA = "path string, sheet_row int, problem string, " + ", ".join(f"{c} string" for c in CUSTOMER_SHEET_COLUMNS)
 
 
 def _decode_files(files: pd.DataFrame) -> pd.DataFrame:
     records = []
     for path, content in zip(files["path"], files["content"]):
-        rows = decode_workbook(bytes(content))
+        try:
+            rows = decode_workbook(bytes(content))
+            problem = "missing_sheet" if rows is None else None
+        # A damaged archive or sheet can fail in many ways; it must not stop the other workbooks.
+        except Exception:
+            rows, problem = None, "unreadable"
         if rows is None:
-            records.append([path, None, True] + [None] * len(CUSTOMER_SHEET_COLUMNS))
+            records.append([path, None, problem] + [None] * len(CUSTOMER_SHEET_COLUMNS))
             continue
         for number, cells in rows:
-            records.append([path, number, False] + cells)
-    return pd.DataFrame(records, columns=["path", "sheet_row", "missing_sheet"] + CUSTOMER_SHEET_COLUMNS)
+            records.append([path, number, None] + cells)
+    return pd.DataFrame(records, columns=["path", "sheet_row", "problem"] + CUSTOMER_SHEET_COLUMNS)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decode workbooks (path, content) into sheet rows.
+
+    ``problem`` is NULL for a sheet row.  A workbook without rows to read
+    yields one row naming why: 'missing_sheet', or 'unreadable' if it is damaged.
+    """
+    # One workbook per Python call: a task holds one file in memory at a time.
+    return files.select("path", "content").groupBy("path").applyInPandas(_decode_files, DECODED_SCHEMA)
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
     """Decode a folder listing of workbooks (path, content) into sheet rows.
 
     Works on ``spark.read.format("binaryFile")`` output or any frame with
-    path and content.  A workbook without the sheet yields one row with
-    ``missing_sheet`` true and no cells.
+    path and content.  A workbook whose sheet is missing or unreadable yields
+    one row with ``missing_sheet`` true and no cells.
     """
-    # One workbook per Python call: a task holds one file in memory at a time.
-    return files.select("path", "content").groupBy("path").applyInPandas(_decode_files, WORKBOOK_ROW_SCHEMA)
+    return decode_workbooks(files).select(
+        "path", "sheet_row", F.col("problem").isNotNull().alias("missing_sheet"), *CUSTOMER_SHEET_COLUMNS)
 
 
 # Functions of this module run inside Python workers; ship them by value so that
