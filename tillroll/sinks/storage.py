@@ -55,3 +55,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     context.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
     return context.getCheckpointDir()
+
+
+# Folders that this application has made, by their full addresses.
+_made: set[str] = set()
+
+
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system of ``folder`` and its full address there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(path)
+
+
+def note_made(spark: SparkSession, folder: str) -> None:
+    """Remember a folder with a new name that the application is about to write."""
+    if _context(spark) is not None:
+        _made.add(_file_system(spark, folder)[1].toString())
+
+
+def made_under(spark: SparkSession, prefix: str) -> set[str]:
+    """Full addresses of the folders made by this application whose address starts with ``prefix``."""
+    start = _file_system(spark, prefix)[1].toString()
+    return {folder for folder in _made if folder.startswith(start)}
+
+
+def full_address(spark: SparkSession, folder: str) -> str:
+    return _file_system(spark, folder)[1].toString()
+
+
+def delete_made(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application made itself; any other is refused."""
+    system, path = _file_system(spark, folder)
+    if path.toString() not in _made:
+        raise ValueError(f"{folder} was not made by this application")
+    system.delete(path, True)
+    _made.discard(path.toString())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sinks.storage import new_version_name, shared_folder
+from tillroll.sinks.storage import new_version_name, note_made, shared_folder
 
 
 class SchemaChangedError(ValueError):
@@ -98,11 +98,19 @@ def replace_table(
         return name
     base = _storage_root(spark, root)
     location = f"{base}/{parts[0]}/{parts[1]}/{parts[2]}/{new_version_name()}"
+    note_made(spark, location)
     df.write.format(fmt).mode("errorifexists").save(location)
     if before_switch is not None:
         before_switch(location)
+    point_table(spark, name, location, df.schema, fmt)
+    return location
+
+
+def point_table(spark: SparkSession, name: str, location: str, schema: StructType, fmt: str = "parquet") -> None:
+    """Make table ``name`` read the folder ``location``, whose rows have ``schema``; creates a missing table."""
     quoted = _quoted(name)
-    if exists and _shape(spark.table(name).schema) == _shape(df.schema):
+    exists = spark.catalog.tableExists(name)
+    if exists and _shape(spark.table(name).schema) == _shape(schema):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
@@ -118,7 +126,6 @@ def replace_table(
             # Another writer created the table meanwhile: point it here instead.
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
-    return location
 
 
 def table_location(spark: SparkSession, name: str) -> str:
