@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import money_total, round_money
 from tillroll.functions.text import valid_key, year_token
 from tillroll.operators import graph, learn, sketches
+from tillroll.operators.affinity import frequent_pairs
 from tillroll.plans import reports, retail
 from tillroll.sinks.storage import ensure_checkpoint_dir, new_version_name, shared_folder
 from tillroll.sources import snapshot
@@ -111,3 +112,10 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     named = retail.join_customers(per_customer, reports.customer_dimension(spark, source_dir))
     segmented = learn.segment(named, ["profit", "orders", "avg_discount"], VALUE_SEGMENTS)
     return segmented.select("customer_id", "customer_name", "profit", "orders", "avg_discount", "segment")
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that share at least three orders, with how much more often than by chance."""
+    orders = snapshot.orders(spark, source_dir).where(valid_key("product_id"))
+    return frequent_pairs(orders, "order_id", "product_id", min_baskets=3).withColumnsRenamed(
+        {"item_a": "product_a", "item_b": "product_b"})
