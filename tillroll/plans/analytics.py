@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_total, round_money
-from tillroll.functions.text import valid_key, year_token
+from tillroll.functions.text import dmy_date, valid_key, year_token
 from tillroll.operators import graph, learn, sketches
 from tillroll.operators.affinity import frequent_pairs
+from tillroll.operators.forecast import forecast_year
 from tillroll.plans import reports, retail
 from tillroll.sinks.storage import ensure_checkpoint_dir, new_version_name, shared_folder
 from tillroll.sources import snapshot
@@ -119,3 +122,29 @@ def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = snapshot.orders(spark, source_dir).where(valid_key("product_id"))
     return frequent_pairs(orders, "order_id", "product_id", min_baskets=3).withColumnsRenamed(
         {"item_a": "product_a", "item_b": "product_b"})
+
+
+FORECAST_START = dt.date(2024, 1, 1)
+
+
+def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales (sum of line prices) by product category and month, from lines dated d/m/yyyy.
+
+    Lines are summed per product and month before they meet the dimension.
+    """
+    dated = orders.select("product_id", F.trunc(dmy_date("order_date"), "month").alias("month"), "price")
+    per_product = dated.where("month IS NOT NULL AND price IS NOT NULL").groupBy("product_id", "month").agg(
+        F.sum(F.col("price").try_cast("decimal(28,6)")).alias("sales"))
+    return retail.join_products(per_product, products).groupBy("category", "month").agg(F.sum("sales").alias("sales"))
+
+
+def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's sales forecast for the months of a year from the years before, next to what was sold."""
+    ensure_checkpoint_dir(spark)
+    products = retail.product_dimension(retail.standardize_products(snapshot.products(spark, source_dir)))
+    sales = monthly_sales(snapshot.orders(spark, source_dir), products).checkpoint()
+    ahead = forecast_year(sales, "category", "month", "sales", FORECAST_START)
+    actual = sales.select(F.col("category").alias("_category"), F.col("month").alias("_month"), "sales")
+    known = ahead["category"].eqNullSafe(actual["_category"]) & (ahead["month"] == actual["_month"])
+    sold = F.round(F.coalesce("sales", F.lit(0)).cast("double"), 2)
+    return ahead.join(actual, known, "left").select("category", "month", sold.alias("actual"), "forecast")
