@@ -108,8 +108,9 @@ def test_report_previews_are_ordered_and_capped(spark, data_root):
 
 
 def test_snapshot_with_dimensions_too_big_to_broadcast(spark, data_root, monkeypatch):
+    from tillroll.operators import joins
     from tillroll.plans import snapshot as snapshot_job
-    monkeypatch.setattr(snapshot_job, "fits_broadcast", lambda frame: False)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda frame: False)
     source_dir = os.path.join(data_root, "odd")
     target = TableTarget(namespace=f"t_{uuid.uuid4().hex[:10]}")
     run = snapshot_job.run_snapshot(spark, source_dir, target, show_reports=False)

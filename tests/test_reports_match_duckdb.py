@@ -35,10 +35,7 @@ def test_query_matches_duckdb(spark, data_root, scale, name):
 def test_sort_merge_path_with_salted_hot_keys(spark, data_root, monkeypatch, name):
     from tillroll.operators import joins
 
-    def too_big(dimension):
-        return dimension.checkpoint(eager=True), False
-
-    monkeypatch.setattr(reports, "settled_dimension", too_big)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda frame: False)
     source_dir = os.path.join(data_root, "odd")
     hot = joins.hot_keys(spark.read.parquet(f"{source_dir}/order_rows.parquet"), "customer_id")
     assert "CU-00000007" in hot

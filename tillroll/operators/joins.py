@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sinks.storage import ensure_checkpoint_dir
+
 # A dimension is broadcast to every task only when it is measured to be below
 # this many bytes of text and this many rows; otherwise it is sort-merge
 # joined, with the facts' hot keys salted (see attach).
@@ -32,11 +36,13 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
     return rows <= max_rows and size <= max_bytes
 
 
-# A fact key is hot when it holds at least this share of all lines; at most
-# 1 / HOT_SHARE keys can qualify, so the list of hot keys is small by proof.
+# By default a fact key is hot when it holds at least this share of all lines;
+# at most 1 / HOT_SHARE keys can qualify, so the list of hot keys is small by proof.
 HOT_SHARE = 0.01
 # Each hot key's lines are spread over this many join partitions.
 SALT_BUCKETS = 32
+# No more keys than this are told apart as hot, whatever the number of partitions.
+MAX_HOT_KEYS = 5_000
 
 
 def hot_keys(facts: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
@@ -52,15 +58,43 @@ def hot_keys(facts: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
     return [row[0] for row in heavy.select(key).collect()]
 
 
-def settled_dimension(dimension: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a dimension once and decide from its measured size whether to broadcast.
+@dataclass(frozen=True)
+class JoinPlan:
+    """How every fact line meets a dimension: broadcast, or sort-merge joined with hot keys salted.
 
-    The dimension is checkpointed (written under the checkpoint folder), so
-    the measuring pass and the join read the stored rows instead of
-    recomputing it.  Returns the stored dimension and the decision.
+    ``hot`` lists the hot keys by the number of salts that each needs, and
+    ``buckets`` is the number of salts for lines with a NULL key.
     """
-    stored = dimension.checkpoint(eager=True)
-    return stored, fits_broadcast(stored)
+
+    dimension: DataFrame
+    broadcast: bool
+    hot: Mapping[int, Sequence] | None = None
+    buckets: int = SALT_BUCKETS
+
+
+def plan_join(facts: DataFrame, dimension: DataFrame, key: str, stored: bool = False) -> JoinPlan:
+    """Measure a dimension and, if it is too big to broadcast, find the facts' hot keys.
+
+    The dimension is stored first, so that measuring and joining don't work it
+    out twice; ``stored`` says that it is a table already.  A key is hot if it
+    holds more lines than an even partition of the join would; it gets as many
+    salts as keep each below half of that.
+    """
+    spark = facts.sparkSession
+    ensure_checkpoint_dir(spark)
+    if not stored:
+        dimension = dimension.checkpoint()
+    if fits_broadcast(dimension):
+        return JoinPlan(dimension, True)
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even = max(1.0, total / min(partitions, MAX_HOT_KEYS))
+    hot: dict[int, list] = {}
+    for row in counts.where(F.col(key).isNotNull() & (F.col("_n") >= even)).collect():
+        # Powers of two, so that there are few different numbers of salts.
+        hot.setdefault(1 << math.ceil(math.log2(2 * row["_n"] / even)), []).append(row[key])
+    return JoinPlan(dimension, False, hot, max(SALT_BUCKETS, 2 * partitions))
 
 
 def attach(
@@ -70,7 +104,7 @@ def attach(
     columns: Sequence[str],
     renamed: dict[str, str] | None = None,
     broadcast: bool | None = None,
-    hot: list | None = None,
+    hot: Sequence | Mapping[int, Sequence] | None = None,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left-join ``columns`` of a one-row-per-key ``dimension`` onto every fact row.
@@ -87,10 +121,11 @@ def attach(
     the one holding NULL or very frequent keys, under adaptive execution.
 
     ``hot`` (with a sort-merge join) lists very frequent keys, for example
-    from :func:`hot_keys`: their lines, and lines with a NULL key, are spread
-    over ``buckets`` salted partitions and only those keys' dimension rows
-    are copied ``buckets`` times, so no task receives a whole hot key even
-    without adaptive execution.
+    from :func:`hot_keys`, or by their number of salts from :func:`plan_join`.
+    Their lines, and lines with a NULL key even if the list is empty, are
+    spread over ``buckets`` salted partitions and only those keys' dimension
+    rows are copied, so no task receives a whole hot key even without adaptive
+    execution.
     """
     renamed = renamed or {}
     right = dimension.select(
@@ -99,7 +134,7 @@ def attach(
     )
     if broadcast is True:
         right = F.broadcast(right)
-    elif hot:
+    elif hot is not None:
         return _salted_join(facts, right, key, hot, buckets)
     elif broadcast is False:
         right = right.hint("merge")
@@ -107,15 +142,17 @@ def attach(
     return joined.drop("_dim_key")
 
 
-def _salted_join(facts: DataFrame, right: DataFrame, key: str, hot: list, buckets: int) -> DataFrame:
-    """Left join on (key, salt): hot and NULL keys spread over ``buckets`` salts."""
-    spread = F.col(key).isin(*hot) | F.col(key).isNull()
-    salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(buckets)))
-    salted_facts = facts.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
-    copies = F.when(F.col("_dim_key").isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-        F.array(F.lit(0))
-    )
-    salted_right = right.withColumn("_dim_salt", F.explode(copies)).hint("merge")
+def _salted_join(facts: DataFrame, right: DataFrame, key: str, hot: Sequence | Mapping[int, Sequence], buckets: int) -> DataFrame:
+    """Left join on (key, salt): hot and NULL keys are spread over their salts."""
+    classes = hot if isinstance(hot, Mapping) else {buckets: hot} if hot else {}
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns])
+    salt = F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(buckets)))
+    copies = F.when(F.col("_dim_key").isNull(), F.array(F.lit(0)))
+    for salts, keys in classes.items():
+        salt = salt.when(F.col(key).isin(*keys), F.pmod(row_hash, F.lit(salts)))
+        copies = copies.when(F.col("_dim_key").isin(*keys), F.sequence(F.lit(0), F.lit(salts - 1)))
+    salted_facts = facts.withColumn("_salt", salt.otherwise(0).cast("int"))
+    salted_right = right.withColumn("_dim_salt", F.explode(copies.otherwise(F.array(F.lit(0))))).hint("merge")
     joined = salted_facts.join(
         salted_right,
         (salted_facts[key] == salted_right["_dim_key"]) & (salted_facts["_salt"] == salted_right["_dim_salt"]),

@@ -16,7 +16,8 @@ def filter_valid_key(df: DataFrame, key: str) -> DataFrame:
     The key is kept as stored: ' A' and 'A' stay different, and a tab or a
     no-break space is a valid key.
     """
-    return df.where(valid_key(key))
+    # The test for NULL is part of the rule already, but alone it can be pushed into the scan.
+    return df.where(F.col(f"`{key}`").isNotNull() & valid_key(key))
 
 
 def first_per_key(

@@ -8,8 +8,6 @@ profit analyses over the enriched orders.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +18,9 @@ from tillroll.operators.aggregates import preview, top_per_group
 from tillroll.operators.columns import project
 from tillroll.operators.columns import strip_line_breaks as strip_all_line_breaks
 from tillroll.operators.keys import filter_valid_key as keep_valid_key
-from tillroll.operators.joins import hot_keys, settled_dimension
+from tillroll.operators.joins import plan_join
 from tillroll.operators.keys import first_per_key as first_row_per_key
 from tillroll.plans import retail
-from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sources import snapshot
 
 
@@ -116,75 +113,29 @@ def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.customer_dimension(_customers(spark, source_dir))
 
 
-def _settled(spark: SparkSession, dimension: DataFrame) -> tuple[DataFrame, bool]:
-    ensure_checkpoint_dir(spark)
-    return settled_dimension(dimension)
-
-
-def _join_plan(spark: SparkSession, facts: DataFrame, dimension: DataFrame, key: str) -> dict:
-    """How to join every fact line to a dimension.
-
-    The dimension is stored and measured: a proven-small one is broadcast;
-    otherwise the join is a sort-merge join with the fact key's hot values
-    (found in one aggregation over the key column) salted.
-    """
-    stored, small = _settled(spark, dimension)
-    hot = None if small else hot_keys(facts.select(key), key)
-    return {"dimension": stored, "broadcast": small, "hot": hot}
-
-
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order facts with customer name and country, unmatched lines kept.
-
-    Every order line meets the dimension, so the dimension is stored and
-    measured first and broadcast only when it is proven small.
-    """
-    facts = order_facts(spark, source_dir)
-    plan = _join_plan(spark, facts, customer_dimension(spark, source_dir), "customer_id")
-    return retail.join_customers(facts, plan["dimension"], broadcast=plan["broadcast"], hot=plan["hot"])
+    """Order facts with customer name and country, unmatched lines kept (dimension measured first)."""
+    facts, customers = order_facts(spark, source_dir), customer_dimension(spark, source_dir)
+    return retail.join_customers(facts, customers, plan_join(facts, customers, "customer_id"))
 
 
 def join_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order facts with category and sub-category, unmatched lines kept (dimension measured first)."""
-    facts = order_facts(spark, source_dir)
-    plan = _join_plan(spark, facts, product_dimension(spark, source_dir), "product_id")
-    return retail.join_products(facts, plan["dimension"], broadcast=plan["broadcast"], hot=plan["hot"])
+    facts, products = order_facts(spark, source_dir), product_dimension(spark, source_dir)
+    return retail.join_products(facts, products, plan_join(facts, products, "product_id"))
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched orders: one row per order line with customer and product attributes.
-
-    Both dimensions are stored and measured first; each is broadcast only
-    when proven small, else joined by sort-merge with hot keys salted.
-    """
-    facts = order_facts(spark, source_dir)
-    # The two dimensions are stored and measured as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pending_customers = pool.submit(
-            _join_plan, spark, facts, customer_dimension(spark, source_dir), "customer_id")
-        pending_products = pool.submit(
-            _join_plan, spark, facts, product_dimension(spark, source_dir), "product_id")
-        customers, products = pending_customers.result(), pending_products.result()
-    with_customers = retail.join_customers(
-        facts, customers["dimension"], broadcast=customers["broadcast"], hot=customers["hot"]
-    )
-    return retail.join_products(
-        with_customers, products["dimension"], broadcast=products["broadcast"], hot=products["hot"]
-    ).select(*retail.ENRICHED_COLUMNS)
+    """Enriched orders: one row per order line with customer and product attributes."""
+    return retail.star_join(order_facts(spark, source_dir), customer_dimension(spark, source_dir), product_dimension(spark, source_dir))
 
 
 # Aggregate layer and reports ----------------------------------------------
 
 
 def profit_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact profit by year, category, sub-category and customer name.
-
-    Summed from facts pre-aggregated per year, customer and product, so the
-    dimension joins see one row per key combination.
-    """
-    return retail.profit_aggregate_from_facts(
-        order_facts(spark, source_dir), customer_dimension(spark, source_dir), product_dimension(spark, source_dir)
-    )
+    """Exact profit by year, category, sub-category and customer name, summed once over the enriched orders."""
+    return retail.profit_aggregate(star_join(spark, source_dir))
 
 
 def _report(spark: SparkSession, source_dir: str, keys: list[str]) -> DataFrame:

@@ -9,14 +9,16 @@ category, sub-category and customer name (the aggregate layer).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import merge_money_parts, money_parts, round_money
+from tillroll.functions.money import money_parts, round_money
 from tillroll.functions.text import year_token
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.columns import project, standardize
-from tillroll.operators.joins import attach
+from tillroll.operators.joins import JoinPlan, attach, plan_join
 from tillroll.operators.keys import filter_valid_key, first_per_key
 
 # Standard column names of the raw layer, in published order.
@@ -90,23 +92,38 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
-def join_customers(facts: DataFrame, customers: DataFrame, broadcast: bool | None = None,
-                   hot: list | None = None) -> DataFrame:
-    """Attach customer_name and customer_country by exact customer_id."""
-    return attach(facts, customers, "customer_id", ["customer_name", "country"],
-                  renamed={"country": "customer_country"}, broadcast=broadcast, hot=hot)
+def join_customers(facts: DataFrame, customers: DataFrame, plan: JoinPlan | None = None, **how) -> DataFrame:
+    """Attach customer_name and customer_country by exact customer_id.
+
+    ``plan`` is the measured plan for ``customers``; without one Spark picks
+    the strategy unless ``how`` gives options of :func:`attach`.
+    """
+    return _attach(facts, customers, plan, how, "customer_id", ["customer_name", "country"], {"country": "customer_country"})
+
+
+def join_products(facts: DataFrame, products: DataFrame, plan: JoinPlan | None = None, **how) -> DataFrame:
+    """Attach category and sub_category by exact product_id; options as for :func:`join_customers`."""
+    return _attach(facts, products, plan, how, "product_id", ["category", "sub_category"], None)
 
 
-def join_products(facts: DataFrame, products: DataFrame, broadcast: bool | None = None,
-                  hot: list | None = None) -> DataFrame:
-    """Attach category and sub_category by exact product_id."""
-    return attach(facts, products, "product_id", ["category", "sub_category"], broadcast=broadcast, hot=hot)
+def _attach(facts: DataFrame, dimension: DataFrame, plan: JoinPlan | None, how: dict, key: str, columns: list[str],
+            renamed: dict[str, str] | None) -> DataFrame:
+    if plan is not None:
+        dimension, how = plan.dimension, {"broadcast": plan.broadcast, "hot": plan.hot, "buckets": plan.buckets}
+    return attach(facts, dimension, key, columns, renamed=renamed, **how)
 
 
-def star_join(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Enriched orders: facts with customer and product attributes, one row per line."""
-    with_customers = join_customers(facts, customers)
-    return join_products(with_customers, products).select(*ENRICHED_COLUMNS)
+def star_join(facts: DataFrame, customers: DataFrame, products: DataFrame, stored: bool = False) -> DataFrame:
+    """Enriched orders: facts with customer and product attributes, one row per line.
+
+    Every line meets both dimensions, so these are stored (unless ``stored``
+    says they are tables) and measured first, side by side: see :func:`plan_join`.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        of_customers = pool.submit(plan_join, facts.select("customer_id"), customers, "customer_id", stored)
+        of_products = pool.submit(plan_join, facts.select("product_id"), products, "product_id", stored)
+    with_customers = join_customers(facts, customers, of_customers.result())
+    return join_products(with_customers, products, of_products.result()).select(*ENRICHED_COLUMNS)
 
 
 def profit_aggregate(enriched: DataFrame) -> DataFrame:
@@ -127,20 +144,6 @@ def facts_by_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def profit_aggregate_from_facts(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The profit aggregate computed without materializing the enriched orders.
-
-    Facts are summed per (year, customer_id, product_id) first; the partial
-    sums are joined to the dimensions and summed again per report group.
-    Equal to ``profit_aggregate(star_join(...))`` because the joins neither
-    drop nor repeat rows and the sums are exact.
-    """
-    partial = facts_by_keys(facts, ["year", "customer_id", "product_id"])
-    with_customers = join_customers(partial, customers)
-    joined = join_products(with_customers, products)
-    return joined.groupBy(*AGGREGATE_KEYS).agg(merge_money_parts("profit").alias("total_profit"))
-
-
 # The four profit reports over the aggregate: name and group keys, in run order.
 REPORTS = [
     ("profit_by_year", ["year"]),

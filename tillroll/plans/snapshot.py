@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 from pathlib import Path
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_total
 from tillroll.operators.aggregates import preview
-from tillroll.operators.joins import fits_broadcast, hot_keys
 from tillroll.plans import retail
-from tillroll.sinks.storage import ensure_checkpoint_dir
 from tillroll.sinks.tables import TableTarget, publish_layer
 from tillroll.sources import snapshot
 
@@ -65,22 +62,8 @@ def publish_enriched(spark: SparkSession, raw: dict[str, str], target: TableTarg
         "customers": retail.customer_dimension(spark.table(raw["customers"])),
     }
     written = publish_layer(spark, dimensions, "enriched", target)
-    ensure_checkpoint_dir(spark)
-    customers = spark.table(written["customers"])
-    products = spark.table(written["products"])
-    # The stored dimensions are measured cheaply; a small one is broadcast,
-    # a large one sort-merge joined with the facts' hot keys salted.
-    facts = retail.order_facts(spark.table(raw["orders"]))
-    def join_plan(dimension: DataFrame, key: str) -> dict:
-        small = fits_broadcast(dimension)
-        return {"broadcast": small, "hot": None if small else hot_keys(facts.select(key), key)}
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pending = {"customers": pool.submit(join_plan, customers, "customer_id"),
-                   "products": pool.submit(join_plan, products, "product_id")}
-        plans = {name: future.result() for name, future in pending.items()}
-    with_customers = retail.join_customers(facts, customers, **plans["customers"])
-    enriched = retail.join_products(with_customers, products, **plans["products"]).select(*retail.ENRICHED_COLUMNS)
+    enriched = retail.star_join(retail.order_facts(spark.table(raw["orders"])), spark.table(written["customers"]),
+                                spark.table(written["products"]), stored=True)
     written.update(publish_layer(spark, {"orders": enriched}, "enriched", target))
     return written
 
