@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from urllib.parse import urlparse
 
@@ -249,6 +250,28 @@ def test_personal_data(spark):
     assert clean[0] == "mail <email> or a@b" and clean[4] is None
 
 
+def test_redaction_keeps_to_each_rows_own_spans(spark):
+    """Made-up addresses in rows that share an id or lack one."""
+    rows = [(1, "write to bob@example.org"), (1, "nothing here but ann@example.org"), (None, "a@b.example x"), (None, "xxxx yyyy c@d.example"),
+            (None, None), (2, "192.0.2.7 and 192.0.2.8"), (1, "write to bob@example.org"), (3, "clean")]
+    got = pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (1, "write to <email>"), (1, "nothing here but <email>"), (None, "<email> x"), (None, "xxxx yyyy <email>"), (None, None),
+        (2, "<ip> and <ip>"), (1, "write to <email>"), (3, "clean")], key=str)
+
+
+def test_shouting_is_found_in_linear_time():
+    """The plain pattern takes minutes on a long text in capitals; on short ones both agree."""
+    plain = re.compile(r"\b[A-Z]{4,}\b[^.?]*!")
+    pick = random.Random(4)
+    for _ in range(3000):
+        text = "".join(pick.choices(["LOUD", "ABC", " ", "!", ".", "?", "x", "1", "_"], k=pick.randint(0, 12)))
+        assert bool(toxicity.STYLES["~shouted"](text)) == bool(plain.search(text)), text
+    started = time.monotonic()
+    assert not toxicity.STYLES["~shouted"]("LOUD WORDS " * 100_000) and toxicity.STYLES["~shouted"]("LOUD WORDS " * 100_000 + "!")
+    assert time.monotonic() - started < 5
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     """At least nine of ten toxic texts with unseen labels are found, and clean ones are left alone."""
     folder = f"{data_root}/sf0.1"

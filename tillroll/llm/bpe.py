@@ -30,7 +30,9 @@ END = "</w>"
 SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 #: A task forgets its words beyond so many characters of them.
-REMEMBERED_CHARS = 10_000_000
+REMEMBERED_CHARS = 5_000_000
+#: The pairs of tokens that a Python worker keeps between its tasks.
+REMEMBERED_PAIRS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -137,6 +139,12 @@ class WordEncoder:
                 return token
         raise ValueError(f"the vocabulary has no symbol for {text[end - 1]!r}")
 
+    def forget(self) -> None:
+        """Drop all words; what is known of the vocabulary stays."""
+        self.chunk_ids, self.chunk_tokens, self.words, self.chars = {}, {}, {}, 0
+        if len(self.fits) > REMEMBERED_PAIRS:
+            self.fits = {}
+
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Per text its ids as little-endian 32-bit integers and their decoded text."""
         split = []
@@ -147,7 +155,7 @@ class WordEncoder:
                 chunks += ["\0 " + piece] if n % 2 else _chunks(piece)
             split.append(chunks)
         if self.chars > REMEMBERED_CHARS:
-            self.chunk_ids, self.chunk_tokens, self.words, self.fits, self.chars = {}, {}, {}, {}, 0
+            self.forget()
         new = {c: self.find_words(c) for c in set().union(*split).difference(self.chunk_ids) if c[:2] != "\0 "}
         self.learn(set().union(*new.values()).difference(self.words))
         for chunk, words in new.items():
@@ -215,6 +223,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
                                 pa.array([t for _, t in coded])]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "i", "d", "ids", "decoded"][:len(columns)])
                 at += len(part)
+        encoder.forget()
 
     kind = rows.schema["id"].dataType.simpleString()
     names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids", "decoded"] * with_content

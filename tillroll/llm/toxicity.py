@@ -30,7 +30,18 @@ THRESHOLD = 0.7
 #: English insults, which vote even if no labelled text holds them.
 INSULTS = ["idiot", "stupid", "moron", "loser", "trash", "scum", "pathetic", "worthless", "disgusting", "clown", "dumb", "filth"]
 WORD = re.compile(r"[^\W\d_]+")
-STYLES = {"~masked": re.compile(r"\w[*#@$]{2,}\w"), "~shouted": re.compile(r"\b[A-Z]{4,}\b[^.?]*!"), "~urged": re.compile(r"[!?]{3,}")}
+CAPITALS = re.compile(r"\b[A-Z]{4,}\b")
+#: A task remembers the forms of so many words.
+REMEMBERED_WORDS = 150_000
+
+
+def _shouted(text: str) -> bool:
+    """Whether a word in capitals has an exclamation mark after it in the same sentence; looks at each sentence once."""
+    ends = ((sentence, sentence.rfind("!")) for sentence in re.split("[.?]", text)) if "!" in text else ()
+    return any(CAPITALS.search(sentence, 0, end) for sentence, end in ends if end > 0)
+
+
+STYLES = {"~masked": re.compile(r"\w[*#@$]{2,}\w").search, "~shouted": _shouted, "~urged": re.compile(r"[!?]{3,}").search}
 #: A voter asks whether a text has at least so many matching words.
 LEVELS = (1, 2, 4)
 #: Or, for all words of the lexicon together, whether one in so many words matches.
@@ -51,7 +62,7 @@ def votes(text: str, forms_of) -> list[str]:
         counts["~any"] += 1
     dense = [f"~dense {n}" for n in DENSITIES if counts["~any"] * n >= len(words) > 0]
     return (dense + [f"{form} {level}" for form, n in counts.items() for level in LEVELS if n >= level]
-            + [name for name, style in STYLES.items() if style.search(text)])
+            + [name for name, style in STYLES.items() if style(text)])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
@@ -124,9 +135,10 @@ def _scanner(voters: list[str]):
 
     class Known(dict):
         def __missing__(self, word):
-            if len(self) > 1_000_000:
+            if len(self) > REMEMBERED_WORDS:
                 self.clear()
-            self[word] = found = [f for f in _forms(word) if f in wanted]
+            # Most words have none of the forms and share one empty tuple.
+            self[word] = found = tuple(f for f in _forms(word) if f in wanted)
             return found
 
     return Known().__getitem__
