@@ -65,7 +65,10 @@ def test_exact_duplicates(spark, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(map(max, groups.values()))
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize("group_texts", [near_dedup.GROUP_TEXTS, 3])
+def test_near_duplicates_equal_all_pairs(spark, texts, group_texts, monkeypatch):
+    """Also when groups of more than three texts are taken apart."""
+    monkeypatch.setattr(near_dedup, "GROUP_TEXTS", group_texts)
     got = {r["doc_id"]: r for r in near_dedup.near_duplicate_groups(frame(spark, texts), 0.8, 4).collect()}
     sets = []
     for text in texts:
@@ -81,8 +84,10 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
         assert tuple(got[i]) == (i, len(s), group[i], group[i] == i)
 
 
-def test_near_duplicates_of_a_large_group(spark, monkeypatch):
+@pytest.mark.parametrize("group_texts", [near_dedup.GROUP_TEXTS, 50])
+def test_near_duplicates_of_a_large_group(spark, monkeypatch, group_texts):
     """Hundreds of variants of one text form one group, also when pairs are formed in turns."""
+    monkeypatch.setattr(near_dedup, "GROUP_TEXTS", group_texts)
     monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", 1)
     body = [f"w{i}" for i in range(120)]
     variants = [" ".join(body[:k] + [f"edit{k}"] + body[k + 1:]) for k in range(0, 120, 1)] + ["something else entirely here"]
@@ -90,6 +95,23 @@ def test_near_duplicates_of_a_large_group(spark, monkeypatch):
     assert Counter(r["component_id"] for r in got) == {0: 120, 120: 1}
 
 
+def test_sets_are_linked_as_by_all_pairs():
+    """Variants of a few sets at every similarity, with some ids twice."""
+    pick = np.random.default_rng(3)
+    for _ in range(20):
+        bases = pick.integers(0, 2**63, (3, 150)).astype(np.uint64)
+        sets = [np.unique(np.concatenate([b[pick.random(150) > pick.random() * 0.3], pick.integers(0, 2**63, 8).astype(np.uint64)]))
+                for b in bases[pick.integers(0, 3, 60)]]
+        ids = pick.integers(0, 500, 60)
+        group = ids.copy()
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                both = len(np.intersect1d(a, b))
+                if ids[i] == ids[j] or 100 * both >= 80 * (len(a) + len(b) - both):
+                    group[group == max(group[i], group[j])] = min(group[i], group[j])
+        assert near_dedup.link_sets(ids, sets, 0.8).tolist() == group.tolist()
+
+
 def without_repeats(rows):
     """The result for (id, text) pairs, read in the given order."""
     seen = set()

@@ -7,9 +7,12 @@ hashes, because passages that many texts share tell nothing about the rest.
 The sketch of the union estimates a pair's similarity, and only likely pairs
 are compared on their full sets.
 
-A list may hold thousands of texts.  What is asked is which texts are linked,
-so members are first compared with a random member of their lists, and all
-remaining pairs are formed only between texts that are not linked yet.
+What is asked is which texts are linked, not by which pairs.  Texts that lists
+connect, directly or through others, form a group; no link leaves it.  A task
+receives a group's full sets once and compares only texts that are not linked
+yet, so pairs never become rows.  A group beyond a task's memory is taken apart
+instead: its members are first compared with a random member of their lists,
+and the remaining pairs are formed between texts that are not linked yet.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import BROADCAST_IDS, NUMBER, numbered, without_ids
 from tillroll.llm.text_hashes import Hasher, mixed, parts, word_hashes
-from tillroll.operators.graph import components_of_edges
+from tillroll.operators.graph import components_of_edges, connected_components
 from tillroll.sinks.storage import ensure_checkpoint_dir
 
 WORDS = 5
@@ -33,7 +36,10 @@ SIMILARITY = 0.8
 #: Hashes in a sketch.  A pair at the threshold keeps fewer than SHARED_LEAST of them in common once in ten million.
 SKETCH = 32
 SHARED_LEAST = 13
-#: Pairs are formed at once when there are at most so many per listed text.
+#: A group of at most so many texts, and bytes of shingle hashes, is compared within one task.
+GROUP_TEXTS = 20_000
+GROUP_BYTES = 32 << 20
+#: In a larger group, pairs are formed at once when there are at most so many per listed text.
 PAIRS_PER_ENTRY = 8
 #: They are also formed once a turn leaves more than this share of them open: what is left in the lists is mostly unrelated.
 LITTLE_GAIN = 0.9
@@ -127,6 +133,72 @@ def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "a_sketch", "b_sketch").mapInArrow(estimate, "a long, b long, estimate double")
 
 
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set the smallest id that it is linked with, directly or through others, or its own.
+
+    Sets are sorted hashes.  A set is compared with all others or belongs to the
+    largest component, so that one of any two unlinked sets has met the other.
+    """
+    names, root = np.unique(ids, return_inverse=True)
+    size = np.array([len(s) for s in sets])
+    kept = np.minimum(size, SKETCH)
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(size)[:-1])
+    sketches = np.full((len(sets), SKETCH), np.iinfo(np.uint64).max, np.uint64)
+    for row, s in zip(sketches, sets):
+        row[:min(len(s), SKETCH)] = s[:SKETCH]
+    listed = np.concatenate([c[:SKETCH] for c in codes])
+    order = np.argsort(listed, kind="stable")
+    members = np.repeat(np.arange(len(sets)), kept)[order]
+    ends = np.searchsorted(listed[order], np.arange(len(values) + 1))
+    percent, least = round(similarity * 100), min(similarity / 2, SHARED_LEAST / SKETCH)
+    waiting, inside = np.ones(len(sets), bool), np.zeros(len(values), bool)
+    while len(rest := np.flatnonzero(waiting & (root != np.bincount(root).argmax()))):
+        one = rest[0]
+        waiting[one] = False
+        shared = np.bincount(np.concatenate([members[ends[c]:ends[c + 1]] for c in codes[one][:SKETCH]]), minlength=len(sets))
+        fits = np.minimum(size, size[one]) * 100 >= percent * np.maximum(size, size[one])
+        others = np.flatnonzero((shared > 0) & fits & (root != root[one]))
+        others = others[_estimates(np.broadcast_to(sketches[one], (len(others), SKETCH)), sketches[others]) >= least]
+        inside[codes[one]] = True
+        for other in others[np.argsort(-shared[others], kind="stable")]:
+            if root[other] != root[one]:
+                both = np.count_nonzero(inside[codes[other]])
+                if 100 * both >= percent * (size[one] + size[other] - both):
+                    low, high = sorted((root[one], root[other]))
+                    root[root == high] = low
+        inside[codes[one]] = False
+    return names[root]
+
+
+def _linked_within(docs: DataFrame, members: DataFrame, few: bool, similarity: float, words: int) -> DataFrame:
+    """(node, component) of the texts among ``members`` (id, group), each group compared in one task."""
+
+    def full_sets(batches):
+        hasher, seen = Hasher(), set()
+        for batch in batches:
+            for row, data, offsets in parts(batch.column(1)):
+                sets = [s.tobytes() for s in shingle_sets(hasher, data, offsets, words)]
+                part = pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), batch.column(2).slice(row, len(sets)),
+                                                   pa.array(sets, pa.binary())], ["id", "group", "set"])
+                # A row that is repeated with its id is sent on once.
+                keys = [(i, hashlib.blake2b(s, digest_size=16).digest()) for i, s in zip(part.column(0).to_pylist(), sets)]
+                new = []
+                for key in keys:
+                    new.append(key not in seen)
+                    seen.add(key)
+                yield part.filter(pa.array(new, pa.bool_()))
+
+    def link(group: pa.Table) -> pa.Table:
+        ids = group["id"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["set"]]
+        return pa.table({"node": ids, "component": link_sets(ids, sets, similarity)})
+
+    sets = (docs.join(F.broadcast(members) if few else members, "id").select("id", "text", "group")
+            .mapInArrow(full_sets, "id long, group long, set binary"))
+    return sets.groupBy("group").applyInArrow(link, "node long, component long").distinct()
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, words: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     pairs = pairs.select("a", "b").checkpoint()
@@ -189,6 +261,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
 def _links(docs: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
     """(node, component) of all linked texts with different sets."""
     entries = _listed(texts, similarity).checkpoint()
+    groups = connected_components(entries.select(F.col("id").alias("node"), F.col("hash").alias("attr")))
+    members = (entries.select("id", "n").distinct().join(groups, F.col("id") == F.col("node"))
+               .select("id", "n", F.col("component").alias("group")).checkpoint())
+    large = (members.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), (F.sum("n") * 8).alias("bytes"))
+             .where((F.col("texts") > GROUP_TEXTS) | (F.col("bytes") > GROUP_BYTES)).select("group").checkpoint())
+    few = members.count() <= BROADCAST_IDS
+    if not large.count():
+        return _linked_within(docs, members.drop("n"), few, similarity, words).checkpoint()
+    small = _linked_within(docs, members.drop("n").join(large, "group", "left_anti"), few, similarity, words)
+    apart = entries.join(members.join(large, "group", "left_semi").select("id").distinct(), "id", "left_semi")
+    return small.union(_links_across(docs, texts, apart.select("hash", "id", "n").checkpoint(), similarity, words)).checkpoint()
+
+
+def _links_across(docs: DataFrame, texts: DataFrame, entries: DataFrame, similarity: float, words: int) -> DataFrame:
+    """(node, component) of the linked texts among ``entries``, whose groups no task could hold."""
     members, size = entries.count(), "least(m.n, o.n) >= {0} * greatest(m.n, o.n)".format(similarity)
     links = None
     components = None
