@@ -162,6 +162,18 @@ def test_encoding_equals_the_tokenizers_library(spark, texts):
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_stays_the_same_when_words_are_forgotten(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.WordEncoder(file.read())
+    texts = [t or "" for t in texts]
+    first = list(encoder.encode(texts))
+    learned = len(encoder.chunk_ids)
+    assert list(encoder.encode(texts[:20])) == first[:20]
+    encoder.forget_rare()
+    assert 0 < len(encoder.chunk_ids) < learned
+    assert list(encoder.encode(texts)) == first
+
+
 def test_shards_are_even_and_gapless(spark, texts):
     docs = frame(spark, texts).select("doc_id", "text", "n")
     got = sharding.shuffle_into_shards(docs, 8, seed=3, bucket_rows=10).collect()

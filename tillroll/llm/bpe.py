@@ -31,6 +31,9 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 #: A task forgets its words beyond so many characters of them.
 REMEMBERED_CHARS = 10_000_000
+#: Between its tasks, a Python worker keeps at most so many words and pairs of tokens.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_PAIRS = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -61,6 +64,7 @@ class WordEncoder:
         self.words: dict[str, tuple[bytes, str]] = {}
         self.chunk_ids: dict[str, bytes] = {}
         self.chunk_tokens: dict[str, str] = {}
+        self.again: set[str] = set()
         self.find_words = regex.compile(WORD).findall
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.chars = 0
@@ -137,6 +141,16 @@ class WordEncoder:
                 return token
         raise ValueError(f"the vocabulary has no symbol for {text[end - 1]!r}")
 
+    def forget_rare(self) -> None:
+        """Keep only what came up again after it was learned, if that is not too much."""
+        kept = self.again if len(self.again) <= REMEMBERED_WORDS else set()
+        self.chunk_ids = {c: self.chunk_ids[c] for c in kept}
+        self.chunk_tokens = {c: self.chunk_tokens[c] for c in kept}
+        self.words = {c: self.words[c] for c in kept if c in self.words}
+        self.again, self.chars = set(), sum(map(len, kept))
+        if len(self.fits) > REMEMBERED_PAIRS:
+            self.fits = {}
+
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Per text its ids as little-endian 32-bit integers and their decoded text."""
         split = []
@@ -147,8 +161,10 @@ class WordEncoder:
                 chunks += ["\0 " + piece] if n % 2 else _chunks(piece)
             split.append(chunks)
         if self.chars > REMEMBERED_CHARS:
-            self.chunk_ids, self.chunk_tokens, self.words, self.fits, self.chars = {}, {}, {}, {}, 0
-        new = {c: self.find_words(c) for c in set().union(*split).difference(self.chunk_ids) if c[:2] != "\0 "}
+            self.forget_rare()
+        found = set().union(*split)
+        new = {c: self.find_words(c) for c in found.difference(self.chunk_ids) if c[:2] != "\0 "}
+        self.again |= found & self.chunk_ids.keys()
         self.learn(set().union(*new.values()).difference(self.words))
         for chunk, words in new.items():
             self.chunk_ids[chunk] = b"".join([self.words[w][0] for w in words])
@@ -215,6 +231,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
                                 pa.array([t for _, t in coded])]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "i", "d", "ids", "decoded"][:len(columns)])
                 at += len(part)
+        encoder.forget_rare()
 
     kind = rows.schema["id"].dataType.simpleString()
     names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids", "decoded"] * with_content

@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 #: Hashes in a sketch.  A pair at the threshold keeps fewer than SHARED_LEAST of them in common once in ten million.
 SKETCH = 32
 SHARED_LEAST = 13
+#: Bytes of text hashed at a time, unless a single text is longer; a worker needs about 60 times as much.
+HASHED_BYTES = 1 << 18
 #: A group of at most so many texts, and bytes of shingle hashes, is compared within one task.
 GROUP_TEXTS = 20_000
 GROUP_BYTES = 32 << 20
@@ -87,7 +89,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches):
         hasher = Hasher()
         for batch in batches:
-            for row, data, offsets in parts(batch.column(1)):
+            for row, data, offsets in parts(batch.column(1), HASHED_BYTES):
                 sets = list(shingle_sets(hasher, data, offsets, words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
@@ -177,7 +179,7 @@ def _linked_within(docs: DataFrame, members: DataFrame, few: bool, similarity: f
     def full_sets(batches):
         hasher, seen = Hasher(), set()
         for batch in batches:
-            for row, data, offsets in parts(batch.column(1)):
+            for row, data, offsets in parts(batch.column(1), HASHED_BYTES):
                 sets = [s.tobytes() for s in shingle_sets(hasher, data, offsets, words)]
                 part = pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), batch.column(2).slice(row, len(sets)),
                                                    pa.array(sets, pa.binary())], ["id", "group", "set"])
@@ -210,7 +212,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, words: int) -
     def full_sets(batches):
         hasher = Hasher()
         for batch in batches:
-            for row, data, offsets in parts(batch.column(1)):
+            for row, data, offsets in parts(batch.column(1), HASHED_BYTES):
                 sets = [s.tobytes() for s in shingle_sets(hasher, data, offsets, words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(sets, pa.binary())], ["id", "set"])
 
