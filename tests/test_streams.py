@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import landing_rules as ref
 from tests.conftest import assert_same_rows
@@ -74,6 +75,24 @@ def test_streaming_profit_by_year_matches_ingested_rows(spark, data_root):
     assert_same_rows(got, [tuple(r) for r in expected])
 
 
+def _log_of_two_part_files(spark):
+    """A made-up landing log stored as a folder of two part files; a file that comes again is in both."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    body = '[{"Row ID": "%s", "Order Date": "3/4/2021", "Profit": %s}]'
+    parts = [[("a.json", 1, body % ("1", 2.5)), ("b.json", 2, "no array")],
+             [("a.json", 3, body % ("1", 2.5)), ("c.json", 4, body % ("2", 4.25))]]
+    for rows in parts:
+        (spark.createDataFrame(rows, "file_name string, landed_at long, body string")
+         .withColumn("landed_at", F.timestamp_seconds("landed_at")).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/order_files.parquet"))
+    return folder
+
+
+def test_stream_ingest_reads_a_log_of_several_part_files(spark):
+    got = streams.order_files_stream_ingest(spark, _log_of_two_part_files(spark))
+    assert sorted((r.file_name, r.row_id, r.profit) for r in got.collect()) == [("a.json", "1", 2.5), ("c.json", "2", 4.25)]
+
+
 def _full_aggregate_with_landed(source_dir, files):
     con = duckdb.connect()
     landed = pd.DataFrame(

@@ -37,6 +37,14 @@ def stream_paths(spark: SparkSession, source_dir: str) -> order_stream.StreamPat
     return order_stream.StreamPaths(f"{shared_folder(spark)}/streams/{STREAM_LAYOUT}/{_key(source_dir)}/orders")
 
 
+def landed_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-file log of ``source_dir`` as a stream, be it one file or a folder of part files.
+
+    Only a path with a pattern may name a single file, so the name stands in braces.
+    """
+    return order_stream.landed_files_stream(spark, f"{source_dir.rstrip('/')}/{{{ORDER_LOG}}}")
+
+
 def register_folder_table(spark: SparkSession, name: str, folder: str) -> None:
     """Expose a streaming file-sink folder as a catalog table (reads honor the sink's log)."""
     if not spark.catalog.tableExists(name):
@@ -51,7 +59,7 @@ def order_files_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     orders_stream_quarantine of the source folder's landing namespace.
     """
     paths = stream_paths(spark, source_dir)
-    landed = order_stream.landed_files_stream(spark, source_dir, ORDER_LOG)
+    landed = landed_order_files(spark, source_dir)
     for query in order_stream.start_order_ingest(landed, paths):
         query.awaitTermination()
     target = landing_target(source_dir)
