@@ -93,6 +93,11 @@ def test_stream_ingest_reads_a_log_of_several_part_files(spark):
     assert sorted((r.file_name, r.row_id, r.profit) for r in got.collect()) == [("a.json", "1", 2.5), ("c.json", "2", 4.25)]
 
 
+def test_running_profit_reads_a_log_of_several_part_files(spark):
+    got = streams.streaming_profit_by_year(spark, _log_of_two_part_files(spark))
+    assert [tuple(r) for r in got.collect()] == [("2021", 2, 6.75)]
+
+
 def _full_aggregate_with_landed(source_dir, files):
     con = duckdb.connect()
     landed = pd.DataFrame(
