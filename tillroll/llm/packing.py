@@ -6,13 +6,13 @@ Every piece is a sequence of its own, so nothing is padded and no sequence mixes
 documents.  Sequences of equal length are stored together, ready to be batched.
 
 The vocabulary is a JSON file of the ``tokenizers`` library whose tokens never
-reach across white space.  So each task encodes its distinct words once.
+reach across white space.  So each distinct word of a part of the texts is
+encoded once.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import sys
 from array import array
 
@@ -24,69 +24,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.bpe import byte_symbols
+
 #: Bytes of text encoded at a time, unless a single text is longer.
 PART_BYTES = 4 << 20
-#: A task forgets its words beyond so many.
-REMEMBERED_WORDS = 300_000
 #: Strings handed to the library at a time; its results take far more room than the ids.
 CALL_STRINGS = 5_000
 #: Composed Latin letters beyond ASCII; the dotted capital I is left out, as its lower case is two characters.
 LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
 #: Words that can be lower-cased and cut into pieces here; a special token is written with "<|".
-PLAIN = re.compile(rf"[\x00-\x7f{LATIN}]*")
-PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+")
+PLAIN = rf"^[\x00-\x7f{LATIN}]*$"
+PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+"
 
 
-def tokenizers_of(vocabulary_json: str) -> tuple[Tokenizer, Tokenizer]:
-    """The tokenizer as it is, and one for ready lower-case pieces of words, which skips the slow preparation."""
+def tokenizer_of(vocabulary_json: str) -> Tokenizer:
     model = json.loads(vocabulary_json)
     model.update(truncation=None, padding=None)
-    whole = Tokenizer.from_str(json.dumps(model))
-    byte_level = model["pre_tokenizer"]["pretokenizers"][-1]
-    return whole, Tokenizer.from_str(json.dumps(model | {"normalizer": None, "pre_tokenizer": byte_level}))
+    return Tokenizer.from_str(json.dumps(model))
+
+
+def _pick(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen ones of the lists that stand in ``values`` one after another, and the size of each."""
+    starts, picked = np.cumsum(sizes) - sizes, sizes[chosen]
+    ends = np.cumsum(picked)
+    at = np.repeat(starts[chosen] - ends + picked, picked)
+    at += np.arange(len(at))
+    return values[at], picked
+
+
+def _sums(sizes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of ``sizes`` between each two offsets."""
+    return np.diff(np.concatenate([[0], np.cumsum(sizes)])[offsets])
 
 
 class WordIds:
-    """Token ids of words, each encoded once; remembers a bounded number of words."""
-
-    def __init__(self, whole: Tokenizer, bare: Tokenizer):
-        self.whole, self.bare = whole, bare
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    @staticmethod
-    def _encode(tokenizer: Tokenizer, strings: list[str], into: dict[str, bytes]) -> None:
-        for at in range(0, len(strings), CALL_STRINGS):
-            part = strings[at:at + CALL_STRINGS]
-            for string, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                into[string] = array("I", coded.ids).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        if len(self.words) + len(self.pieces) > REMEMBERED_WORDS:
-            self.words, self.pieces = {}, {}
-        new = [w for w in words if w not in self.words]
-        plain = {w: [w.lower()] if w.isalpha() else PIECES.findall(w.lower())
-                 for w in new if (w.isascii() or PLAIN.fullmatch(w)) and "<|" not in w}
-        self._encode(self.whole, [w for w in new if w not in plain], self.words)
-        self._encode(self.bare, list(set().union(*plain.values()).difference(self.pieces)), self.pieces)
-        for word, pieces in plain.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
+    """Token ids of texts; of the texts handed over together, each distinct piece of a word is encoded once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
+
+    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces are lower-cased and cut already, so the tokenizer's model takes them without its slow preparation."""
+        ids, sizes, tokenize = array("I"), [], self.model.tokenize
+        for piece in pieces:
+            if not (piece.isascii() and piece.isprintable()):
+                piece = piece.encode("utf-8").decode("latin-1").translate(self.symbols)
+            coded = [token.id for token in tokenize(piece)] if piece else []
+            ids.extend(coded)
+            sizes.append(len(coded))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Words hold no space, so it can part their pieces; one more stands behind the last piece.
+        split = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(words), PIECES, r"\0 "), " ")
+        coded = split.flatten().dictionary_encode()
+        ids, sizes = _pick(*self._piece_ids(coded.dictionary.to_pylist()), coded.indices.to_numpy())
+        return ids, _sums(sizes, split.offsets.to_numpy())
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, sizes = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(words), CALL_STRINGS):
+            for coded in self.tokenizer.encode_batch_fast(words[at:at + CALL_STRINGS], add_special_tokens=False):
+                parts.append(np.array(coded.ids, np.uint32))
+                sizes.append(len(parts[-1]))
+        return np.concatenate(parts), np.array(sizes, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self.learn(words)
-        ids = [self.words[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[word])])
-        at = np.repeat(starts[word] - ends[:-1], sizes[word])
-        at += np.arange(ends[-1])
+        words = coded.dictionary
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring(words, "<|"))
+        plain_ids, plain_sizes = self._plain_ids(words.filter(plain))
+        other_ids, other_sizes = self._other_ids(words.filter(pc.invert(plain)).to_pylist())
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(is_plain, np.cumsum(is_plain) - 1, len(plain_sizes) + np.cumsum(~is_plain) - 1)
+        ids, sizes = _pick(np.concatenate([plain_ids, other_ids]), np.concatenate([plain_sizes, other_sizes]),
+                           place[coded.indices.to_numpy()])
         offsets = split.offsets.to_numpy()
-        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(ends[offsets - offsets[0]])
+        return ids, _sums(sizes, offsets - offsets[0])
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -110,10 +127,10 @@ def pack_documents(docs: DataFrame, vocabulary_json: str, longest: int = 2048, e
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest length must be a power of two, got {longest}")
     rows = docs.select(id_col, text_col).toDF("id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers_of(vocabulary_json))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_of(vocabulary_json))
 
     def pack(batches):
-        encoder = WordIds(*shared.value)
+        encoder = WordIds(shared.value)
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
             at = 0
