@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import duckdb_rows
+from tillroll.operators import learn
 from tillroll.plans import analytics, duckdb_sql
 
 SCALES = ["sf0.01", "odd"]
@@ -168,3 +169,9 @@ def test_classifier_takes_a_text_feature_with_many_values(spark):
                                    (F.col("id") % 100 < 50).cast("int").alias("loss"))
     model = fit_classifier(rows, ["kind"], ["size"], "loss")
     assert predict(model, rows, ["size"]).where("prediction = loss").count() == 400
+
+
+def test_equal_examples_count_once_with_their_number_as_weight(spark):
+    rows = [("a", 1.0)] * 3 + [("a", 0.0)] + [(None, 1.0)] * 2
+    got = learn.counted(spark.createDataFrame(rows, "kind string, label double"))
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", 0.0, 1.0), ("a", 1.0, 3.0), (None, 1.0, 2.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,10 +12,27 @@ from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sinks.storage import ensure_checkpoint_dir
+
 MISSING_NUMBER = -1.0
 LEAST_BINS = 64
 
 
+#: Different examples in one task of a fit, about.
+EXAMPLES_PER_TASK = 200_000
+
+
+def counted(examples: DataFrame) -> DataFrame:
+    """Each different example once, with the number of its copies as ``weight``.
+
+    A model fitted on these with their weights has seen every example.  They are
+    stored, in as many parts as their number asks for.
+    """
+    ensure_checkpoint_dir(examples.sparkSession)
+    groups = examples.groupBy(*examples.columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
+    return groups.repartition(max(1, math.ceil(groups.count() / EXAMPLES_PER_TASK)))
+
+
 def feature_pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
     """Index text features (NULL and unseen values get their own index) and join all into one vector."""
     indexers = [
@@ -36,11 +54,14 @@ def with_numeric_features(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str) -> PipelineModel:
-    prepared = with_numeric_features(train, numeric).withColumn(label, F.col(label).cast("double"))
+    """Boosted trees on every row of ``train``; equal examples count as one with their number as its weight."""
+    prepared = counted(with_numeric_features(train, numeric).select(
+        *categorical, *[f"{c}_num" for c in numeric], F.col(label).cast("double").alias(label)))
     features = feature_pipeline(categorical, numeric).fit(prepared)
     # Trees need a bin for every value of a text feature, and one for unseen values.
     values = [len(indexer.labels) + 1 for indexer in features.stages[:len(categorical)]]
-    trees = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=5, maxIter=20, maxBins=max([LEAST_BINS, *values]), seed=7)
+    trees = GBTClassifier(labelCol=label, featuresCol="features", weightCol="weight", maxDepth=5, maxIter=20,
+                          maxBins=max([LEAST_BINS, *values]), seed=7)
     return PipelineModel([*features.stages, trees.fit(features.transform(prepared))])
 
 
