@@ -284,6 +284,26 @@ def test_personal_data(spark):
     assert clean[0] == "mail <email> or a@b" and clean[4] is None
 
 
+def test_every_example_teaches_what_personal_data_looks_like(spark, monkeypatch):
+    """Made-up addresses, more than a small sample would hold."""
+    taught, count = [], pii.counted
+
+    def counted(examples):
+        groups = count(examples)
+        taught.append(groups.agg(F.sum("weight")).first()[0])
+        return groups
+
+    monkeypatch.setattr(pii, "counted", counted)
+    texts = [" ".join(f"n{i}@host{j}.example" for i in range(100)) for j in range(70)]
+    pii.personal_data(frame(spark, texts))
+    assert taught == [7000]
+
+
+def test_threshold_is_the_lowest_with_few_false_alarms(spark):
+    scores = [(0.9, 1.0, 97.0), (0.8, 0.0, 1.0), (0.7, 1.0, 1.0), (0.6, 0.0, 3.0)]
+    assert pii._threshold(spark.createDataFrame(scores, "p double, label double, weight double")) == pytest.approx(0.7, abs=1e-4)
+
+
 def test_redaction_keeps_to_each_rows_own_spans(spark):
     """Made-up addresses in rows that share an id or lack one."""
     rows = [(1, "write to bob@example.org"), (1, "nothing here but ann@example.org"), (None, "a@b.example x"), (None, "xxxx yyyy c@d.example"),

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.learn import counted
 from tillroll.sinks.storage import ensure_checkpoint_dir
 
 LOCAL, HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -32,9 +33,9 @@ PATTERNS = {
 CHECKED = list(PATTERNS)[:4]
 #: Words before a span that speak of personal data.
 HINTS = r"(?i)(password|passwd|pwd|secret|token|api.?key|phone|tel|call|mobile|fax|card|account|ssn|iban)[\"' ]*[:=]?[\"' ]*$"
-#: Proposals that the trees are fitted and calibrated on, about.
-TRAINING_SPANS = 6000
 PRECISION = 0.98
+#: Thresholds that are tried between 0 and 1.
+STEPS = 10_000
 FEATURES = ["length", "digits", "upper", "lower", "breaks", "dots", "variety", "hint", "joined", "groups"]
 
 
@@ -99,23 +100,35 @@ def _chosen(spans: DataFrame) -> DataFrame:
     others = spans.where(~F.col("kind").isin(CHECKED))
     # Numbers of two digits and the like are no use as examples.
     examples = spans.where("length >= 7").withColumn("label", (F.col("passes") | (F.col("hint") > 0)).cast("double"))
-    share = min(1.0, TRAINING_SPANS / max(1, examples.count()))
-    draw = F.pmod(F.xxhash64("key", "kind", "from"), F.lit(1 << 30))
-    drawn = examples.where(draw < int(share * (1 << 30))).withColumn("fits", draw % 3 > 0)
+    # Two thirds fit the trees, the rest sets the threshold.
+    split = (F.pmod(F.xxhash64("key", "kind", "from"), F.lit(3)) > 0).alias("fits")
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    drawn = assemble.transform(drawn).select("features", "label", "fits").checkpoint()
-    classes = {(r["fits"], r["label"]) for r in drawn.select("fits", "label").distinct().collect()}
-    if len(classes) < 4:
-        return others.limit(0)
-    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, featuresCol="features").fit(drawn.where("fits"))
-    likely = vector_to_array("probability")[1]
-    measured = trees.transform(drawn.where("not fits")).select(likely.alias("p"), "label").orderBy(F.desc("p")).collect()
-    threshold, right = 1.0, 0
-    for n, row in enumerate(measured, 1):
-        right += row["label"]
-        if right >= PRECISION * n:
-            threshold = row["p"]
-    return trees.transform(assemble.transform(others)).where(likely >= max(threshold, 0.5))
+    known = assemble.transform(counted(examples.select(*FEATURES, "label", split))).cache()
+    try:
+        classes = known.select("fits", "label").distinct().count()
+        if classes < 4:
+            return others.limit(0)
+        trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, featuresCol="features", weightCol="weight").fit(known.where("fits"))
+        threshold = _threshold(trees.transform(known.where("not fits")).select(_likely().alias("p"), "label", "weight"))
+    finally:
+        known.unpersist()
+    return trees.transform(assemble.transform(others)).where(_likely() >= max(threshold, 0.5))
+
+
+def _likely() -> Column:
+    return vector_to_array("probability")[1]
+
+
+def _threshold(measured: DataFrame) -> float:
+    """The lowest score, in steps, from which on at least PRECISION of all examples (p, label, weight) are right."""
+    steps = (measured.groupBy(F.floor(F.col("p") * STEPS).alias("step"))
+             .agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("right")).collect())
+    threshold, count, right = 1.0, 0.0, 0.0
+    for row in sorted(steps, key=lambda r: -r["step"]):
+        count, right = count + row["all"], right + row["right"]
+        if right >= PRECISION * count:
+            threshold = row["step"] / STEPS
+    return threshold
 
 
 def _key(id_col: Column, text: Column) -> Column:
