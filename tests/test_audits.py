@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duckdb_rows
 from tillroll.functions.text import date_format_class
+from tillroll.operators import quality
 from tillroll.plans import audits, duckdb_sql
 
 NAMES = ["key_quality_profile", "orphan_order_keys", "dimension_duplicate_audit",
@@ -33,3 +34,11 @@ def test_date_format_classes(spark):
     df = spark.createDataFrame(cases, "d string, expected string")
     got = df.select(date_format_class("d").alias("c"), "expected").collect()
     assert [r.c for r in got] == [r.expected for r in got]
+
+
+def test_repeated_rows_are_compared_in_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
+    rows = [("a", 1), ("a", 1), (None, 2), (None, 2), (None, 2), ("b", None), ("c", 3)]
+    found = quality.repeated_rows(spark.createDataFrame(rows, "x string, y int"))
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 1, 2), (None, 2, 3)]

@@ -6,6 +6,7 @@ distinct key (combined map-side) rather than one row per input line.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -94,9 +95,20 @@ def duplicate_audit(
     )
 
 
+#: Whole rows compared in one task, about.
+ROWS_PER_TASK = 250_000
+
+
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Groups of identical rows (NULLs equal) with more than one member."""
-    return (df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
+    """Groups of identical rows (NULLs equal) with more than one member.
+
+    Nearly every row is a group of its own, so combining rows before they are
+    shuffled would only fill memory.  The number of tasks follows the number of
+    rows, which keeps what each must hold the same on larger tables.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    dealt = df.repartition(max(1, math.ceil(df.count() / ROWS_PER_TASK)), *columns)
+    return (dealt.groupBy(*columns)
             .agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
 
