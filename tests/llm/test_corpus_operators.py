@@ -162,6 +162,38 @@ def test_encoding_equals_the_tokenizers_library(spark, texts):
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_knows_the_letters_that_the_library_knows():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(queries.word_vocabulary())
+    # Letters of recent Unicode versions, special tokens within words, and spaces beyond ASCII.
+    made = ["a\u1c89b \ua7cbc", "x<|endoftext|>Y <|ENDOFTEXT|>", "a\u0085b\u3000c \u0130\u0301"]
+    for text, (ids, decoded) in zip(made, bpe.WordEncoder(queries.word_vocabulary()).encode(made), strict=True):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert memoryview(ids).cast("I").tolist() == expected
+        assert decoded == library.decode(expected, skip_special_tokens=False)
+
+
+def test_new_words_take_little_time_to_encode():
+    from tokenizers import Tokenizer
+
+    pick = random.Random(3)
+    # Made-up words, nearly all of which stand in one place only.
+    parts = ["th", "er", "on", "an", "re", "ing", "st", "ou"]
+    made = [" ".join("".join(pick.choices(parts, k=pick.randint(2, 6))) for _ in range(400)) for _ in range(100)]
+    library, own = [], []
+    for _ in range(3):
+        encoders = Tokenizer.from_str(queries.word_vocabulary()), bpe.WordEncoder(queries.word_vocabulary())
+        start = time.process_time()
+        expected = [encoders[0].encode(t, add_special_tokens=False).ids for t in made]
+        middle = time.process_time()
+        got = list(encoders[1].encode(made))
+        library.append(middle - start)
+        own.append(time.process_time() - middle)
+        assert [memoryview(ids).cast("I").tolist() for ids, _ in got] == expected
+    assert min(own) < 1.5 * min(library)
+
+
 def test_encoding_stays_the_same_when_words_are_forgotten(texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = bpe.WordEncoder(file.read())

@@ -3,9 +3,10 @@
 The BPE encoding of a string ends in exactly one token that may follow the
 encoding of what stands before it: the pair of the two may not contain a merge
 that would have joined them.  So the state of a prefix is its last token alone,
-and a word's encoding is read back from the states of its prefixes.  Each task
-puts the distinct words of a batch into a trie and walks it depth first, so
-the state of a prefix that many words share is computed once.
+and a word's encoding is read back from the states of its prefixes.  The
+distinct pieces of a part's words are put into a trie, whose nodes are visited
+level by level, all nodes of a level at once, so the state of a prefix that
+many words share is computed once.
 
 The vocabulary is a JSON file of the ``tokenizers`` library with word ends
 (``</w>``), lower case and no white space.
@@ -15,25 +16,36 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import sys
-import types
-import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 END = "</w>"
-#: Unicode white space, which separates words and is dropped.
-SPACE = r"\t-\r \x85\xa0  -     　"
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
-#: A task forgets its words beyond so many characters of them.
-REMEMBERED_CHARS = 10_000_000
-#: Between its tasks, a Python worker keeps at most so many words and pairs of tokens.
-REMEMBERED_WORDS = 100_000
-REMEMBERED_PAIRS = 300_000
+#: Composed Latin letters beyond ASCII; the dotted capital I is left out, as its lower case is two characters.
+LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+#: Words that can be lower-cased and cut into pieces as a column.
+PLAIN = rf"^[\x00-\x7f{LATIN}]*$"
+PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+"
+#: Characters of text encoded at a time, unless a single text is longer.
+PART_CHARS = 2_000_000
+#: A task forgets words that did not come up again when it remembers more than so many.
+REMEMBERED_WORDS = 200_000
+#: A level of the trie with fewer words is not worth a visit; what is left are long words.
+FEW_WORDS = 16
+#: Slots for pairs of tokens whose answer is remembered, as a power of two.
+PAIR_BITS = 18
+#: Above all ranks of merges.
+NEVER = 1 << 40
+#: No text holds this byte, so it marks special tokens among pieces of words.
+SPECIAL = b"\xff"
 
 
 def byte_symbols() -> list[str]:
@@ -43,159 +55,272 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
+    """The values of the wanted keys; ``keys`` are sorted."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], missing)
+
+
+def _sorted_table(table: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = np.array(list(table), np.int64), np.array(list(table.values()), np.int64)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 class WordEncoder:
     """Encodes words of one vocabulary; remembers words and token pairs it has seen."""
 
     def __init__(self, vocabulary_json: str):
         model = json.loads(vocabulary_json)
+        ids = model["model"]["vocab"]
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        names = {n: t for t, n in [*ids.items(), *special.items()]}
+        self.size = max(names) + 1
+        self.tokens = pa.array([names.get(n, "") for n in range(self.size)], pa.large_string())
+
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
-        self.ids = model["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.rank = {(a, b): n for n, (a, b) in enumerate(pairs)}
-        self.parts = {a + b: (a, b) for a, b in reversed(pairs)}
-        # By its last two symbols, how long a token can be.
-        self.reach: dict[str, int] = {}
-        for token in self.ids:
-            text, suffix = token.removesuffix(END), END * token.endswith(END)
-            self.reach[text[-2:] + suffix] = max(len(text), self.reach.get(text[-2:] + suffix, 0))
-        self.symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.sound: dict[str, bool] = {}
-        self.words: dict[str, tuple[bytes, str]] = {}
-        self.chunk_ids: dict[str, bytes] = {}
-        self.chunk_tokens: dict[str, str] = {}
-        self.again: set[str] = set()
-        self.find_words = regex.compile(WORD).findall
-        self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.chars = 0
-
-    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
-        """The symbols at one edge of a token while it grows, each with the rank of the merge that ends it."""
-        edge, ends = [], float("inf")
-        while True:
-            edge.append((token, ends))
-            if token not in self.parts:
-                return edge
-            ends = self.rank[self.parts[token]]
-            token = self.parts[token][side]
-
-    def _joined_before(self, left: str, right: str, limit: float) -> bool:
+        self.merges = _sorted_table({ids[a] * self.size + ids[b]: n for n, (a, b) in enumerate(pairs)})
+        # The merge that makes a token, -1 for single symbols, and the two tokens that it joins.
+        self.made, self.left, self.right = (np.full(self.size, -1) for _ in range(3))
+        for n, (a, b) in reversed([*enumerate(pairs)]):
+            token = ids[a + b]
+            self.made[token], self.left[token], self.right[token] = n, ids[a], ids[b]
+        if any(max(self.made[ids[a]], self.made[ids[b]]) >= n for n, (a, b) in enumerate(pairs)):
+            raise ValueError("the vocabulary merges tokens before it makes them")
+        self.pairs = np.full(1 << PAIR_BITS, -1)
+
+        # Only a token that is the encoding of its own text ever comes up.
+        sound = ~self._joined_before(self.left, self.right, self.made)
+        for token in np.argsort(self.made, kind="stable").tolist():
+            if self.made[token] >= 0:
+                sound[token] &= sound[self.left[token]] and sound[self.right[token]]
+        # Tokens are paths from their last byte to their first; those that end a word start at node 1, others at 0.
+        symbols, steps, ends = {s: b for b, s in enumerate(byte_symbols())}, {}, {}
+        for token, number in ids.items():
+            node = int(token.endswith(END))
+            for symbol in reversed(token.removesuffix(END)):
+                node = steps.setdefault(node * 256 + symbols[symbol], len(steps) + 2)
+            if sound[number]:
+                ends[node] = number
+        self.steps = _sorted_table(steps)
+        self.token_at = np.array([ends.get(n, -1) for n in range(len(steps) + 2)])
+
+        # The library's own preparation of texts, without the vocabulary.
+        self.special = {SPECIAL + t.encode(): n for t, n in special.items()}
+        self.find_special = re.compile("(" + "|".join(map(re.escape, special)) + ")").split if special else lambda word: [word]
+        bare = {"vocab": {}, "merges": []}
+        self.library = Tokenizer.from_str(json.dumps(
+            model | {"model": model["model"] | bare, "added_tokens": [], "truncation": None, "padding": None}))
+        self.symbols = str.maketrans({s: chr(b) for s, b in symbols.items()})
+        self.forget()
+
+    def forget(self) -> None:
+        self.chunks = pa.array([], pa.large_string())
+        self.chunk_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.again = np.zeros(0, bool)
+
+    def forget_rare(self) -> None:
+        """Keep only words that came up again after they were learned, if those are not too many."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > REMEMBERED_WORDS // 2:
+            self.forget()
+        else:
+            self.chunks, self.chunk_ids = self.chunks.take(pa.array(kept)), self.chunk_ids.take(pa.array(kept))
+            self.again = np.zeros(len(kept), bool)
+
+    def _joined_before(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """Whether a merge ranked below ``limit`` joins the two while they grow side by side.
 
-        Of equal merges the leftmost comes first.
+        They are taken apart again, the later merge first, so that the tokens at
+        the border are those that stood there together.  Of equal merges the
+        leftmost comes first.
         """
-        for a, a_ends in self._edge(left, 1):
-            for b, b_ends in self._edge(right, 0):
-                rank = self.rank.get((a, b), limit)
-                if rank < limit and rank < a_ends and rank <= b_ends:
-                    return True
-        return False
-
-    def is_sound(self, token: str) -> bool:
-        """Whether the token is the encoding of its own text; others never come up."""
-        if token not in self.sound:
-            parts = self.parts.get(token)
-            self.sound[token] = parts is None or (
-                self.is_sound(parts[0]) and self.is_sound(parts[1]) and not self._joined_before(*parts, self.rank[parts]))
-        return self.sound[token]
-
-    def may_follow(self, left: str, right: str) -> bool:
-        pair = left, right
-        if pair not in self.fits:
-            self.fits[pair] = not self._joined_before(left, right, float("inf"))
-        return self.fits[pair]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words along their trie, prefixes before what extends them.
-
-        In sorted order the words are the leaves of their trie as a depth-first
-        walk meets them, and ``last`` is the path to the current one: a word
-        keeps the states of the prefix that it shares with the word before it.
+        joined, row = np.zeros(len(left), bool), np.arange(len(left))
+        left_ends, right_ends = limit, limit - 1
+        while len(row):
+            rank = _find(*self.merges, left * self.size + right, NEVER)
+            meets = (rank < left_ends) & (rank <= right_ends)
+            joined[row[meets]] = True
+            left_made, right_made = self.made[left], self.made[right]
+            later = left_made > right_made
+            left, left_ends = np.where(later, self.right[left], left), np.where(later, left_made, left_ends)
+            right, right_ends = np.where(later, right, self.left[right]), np.where(later, right_ends, right_made)
+            rest = ~meets & (np.maximum(left_made, right_made) >= 0)
+            row, left, right, left_ends, right_ends = (x[rest] for x in (row, left, right, left_ends, right_ends))
+        return joined
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
+
+    def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left * self.size + right
+        kept = self.pairs[self._slots(pairs)]
+        fits, new = kept % 2 == 1, kept >> 1 != pairs
+        if new.any():
+            distinct, place = np.unique(pairs[new], return_inverse=True)
+            found = ~self._joined_before(*np.divmod(distinct, self.size), np.full(len(distinct), NEVER))
+            self.pairs[self._slots(distinct)] = distinct * 2 + found
+            fits[new] = found[place]
+        return fits
+
+    def _last_tokens(self, nodes: np.ndarray, start: int, parent: np.ndarray, symbol: np.ndarray,
+                     last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last token of each node's prefix, and the node before that token; ``last`` holds those of all shorter prefixes."""
+        tokens, before = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+        row, at, path = np.arange(len(nodes)), nodes, np.full(len(nodes), start)
+        while len(row):
+            path = _find(*self.steps, path * 256 + symbol[at], -1)
+            if path.min() < 0:
+                raise ValueError(f"the vocabulary has no symbol for byte {symbol[at][path.argmin()]}")
+            at = parent[at]
+            token = self.token_at[path]
+            ends = token >= 0
+            inner = np.flatnonzero(ends & (at > 0))
+            ends[inner] = self.may_follow(last[at[inner]], token[inner])
+            tokens[row[ends]], before[row[ends]] = token[ends], at[ends]
+            row, at, path = row[~ends], at[~ends], path[~ends]
+        return tokens, before
+
+    @cached_property
+    def _paths(self) -> tuple[dict[int, int], list[int]]:
+        """The paths of the tokens for single look-ups."""
+        return dict(zip(*(x.tolist() for x in self.steps))), self.token_at.tolist()
+
+    def _alone(self, piece: bytes) -> list[int]:
+        """The ids of a special token or of a single piece, whose prefixes are visited one after another."""
+        if piece in self.special:
+            return [self.special[piece]]
+        steps, token_at = self._paths
+        last, before, fits = [-1], [0], {}
+
+        def visit(at: int, path: int) -> tuple[int, int]:
+            while True:
+                at -= 1
+                path = steps[path * 256 + piece[at]]
+                pair = last[at], token_at[path]
+                if pair[1] >= 0:
+                    if at and pair not in fits:
+                        fits[pair] = bool(self.may_follow(*np.array(pair)[:, None])[0])
+                    if not at or fits[pair]:
+                        return pair[1], at
+
+        for end in range(1, len(piece)):
+            token, start = visit(end, 0)
+            last.append(token)
+            before.append(start)
+        token, at = visit(len(piece), 1)
+        ids = [token]
+        while at:
+            ids.append(last[at])
+            at = before[at]
+        return ids[::-1]
+
+    def learn(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces of words, each a list.
+
+        In sorted order the pieces are the leaves of their trie, so those that
+        share a prefix stand together and each level's nodes are found in one pass.
         """
-        spelled = sorted((w.encode("utf-8").decode("latin-1").translate(self.symbols), w) for w in words)
-        before, last = "", [""]
-        for text, word in spelled:
-            shared = 0
-            for a, b in zip(before, text):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(text) + 1):
-                last.append(self._last_token(text, end, last, ""))
-            before = text
-            tokens = [self._last_token(text, len(text), last, END)]
-            at = len(text) - len(tokens[0]) + len(END)
-            while at:
-                tokens.append(last[at])
-                at -= len(last[at])
-            tokens.reverse()
-            self.words[word] = b"".join([self.ids[t].to_bytes(4, "little") for t in tokens]), " ".join(tokens)
-
-    def _last_token(self, text: str, end: int, last: list[str], suffix: str) -> str:
-        """The last token of the first ``end`` symbols; ``last`` holds those of all shorter prefixes."""
-        reach = self.reach.get(text[max(0, end - 2):end] + suffix, 1)
-        for start in range(max(0, end - reach), end):
-            token = text[start:end] + suffix
-            if token in self.ids and (not start or self.fits.get((last[start], token)) or self.may_follow(last[start], token)) and self.is_sound(token):
-                return token
-        raise ValueError(f"the vocabulary has no symbol for {text[end - 1]!r}")
-
-    def forget_rare(self) -> None:
-        """Keep only what came up again after it was learned, if that is not too much."""
-        kept = self.again if len(self.again) <= REMEMBERED_WORDS else set()
-        self.chunk_ids = {c: self.chunk_ids[c] for c in kept}
-        self.chunk_tokens = {c: self.chunk_tokens[c] for c in kept}
-        self.words = {c: self.words[c] for c in kept if c in self.words}
-        self.again, self.chars = set(), sum(map(len, kept))
-        if len(self.fits) > REMEMBERED_PAIRS:
-            self.fits = {}
+        order = pc.array_sort_indices(pieces)
+        pieces = pieces.take(order)
+        starts = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        size, starts = np.diff(starts), starts[:-1]
+        parent, last, before = (np.zeros(size.sum() + 1, np.int64) for _ in range(3))
+        symbol, node = np.zeros(len(parent), np.uint8), np.zeros(len(pieces), np.int64)
+        filled = np.flatnonzero(size)
+        single = data[starts[filled]] == SPECIAL[0]
+        alone, open_, nodes, depth = filled[single].tolist(), filled[~single], 1, 0
+        while len(open_) >= FEW_WORDS:
+            above, symbols = node[open_], data[starts[open_] + depth]
+            new = np.ones(len(open_), bool)
+            new[1:] = (above[1:] != above[:-1]) | (symbols[1:] != symbols[:-1])
+            node[open_] = nodes - 1 + np.cumsum(new)
+            level = np.arange(nodes, nodes + new.sum())
+            parent[level], symbol[level] = above[new], symbols[new]
+            last[level], before[level] = self._last_tokens(level, 0, parent, symbol, last)
+            nodes, depth = nodes + len(level), depth + 1
+            open_ = open_[size[open_] > depth]
+        alone = {n: self._alone(pieces[n].as_py()) for n in [*alone, *open_.tolist()]}
+
+        rest = np.setdiff1d(filled, np.array([*alone], np.int64), assume_unique=True)
+        token, at = self._last_tokens(node[rest], 1, parent, symbol, last)
+        found = []
+        while len(rest):
+            found.append((rest, token))
+            inner = at > 0
+            rest, at = rest[inner], at[inner]
+            token, at = last[at], before[at]
+        count = np.zeros(len(pieces), np.int64)
+        for rows, _ in found:
+            count[rows] += 1
+        for n, ids in alone.items():
+            count[n] = len(ids)
+        ends = np.cumsum(count)
+        ids = np.zeros(count.sum(), np.uint32)
+        for back, (rows, tokens) in enumerate(found, 1):
+            ids[ends[rows] - back] = tokens
+        for n, own in alone.items():
+            ids[ends[n] - len(own):ends[n]] = own
+        place = np.zeros(len(pieces), np.int64)
+        place[order.to_numpy()] = np.arange(len(pieces))
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids).take(pa.array(place))
+
+    def _cut(self, word: str) -> list[bytes]:
+        """The pieces of any word, as the library prepares them."""
+        pieces = []
+        for n, part in enumerate(self.find_special(word)):
+            if n % 2:
+                pieces.append(SPECIAL + part.encode())
+            elif part:
+                cut = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                pieces += [piece.translate(self.symbols).encode("latin-1") for piece, _ in cut]
+        return pieces
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each a list."""
+        plain = pc.match_substring_regex(words, PLAIN)
+        for token in self.special:
+            plain = pc.and_not(plain, pc.match_substring(words, token.removeprefix(SPECIAL).decode()))
+        # Words hold no space, so it can part their pieces; one more stands behind the last piece.
+        cut = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), PIECES, r"\0 "), " ")
+        others = [self._cut(w) for w in words.filter(pc.invert(plain)).to_pylist()]
+        pieces = pa.concat_arrays([cut.flatten().cast(pa.large_binary()), pa.array([p for o in others for p in o], pa.large_binary())])
+        coded = pieces.dictionary_encode()
+        ids = self.learn(coded.dictionary).take(coded.indices)
+        ends = np.cumsum(np.concatenate([[0], np.diff(cut.offsets.to_numpy()), [len(o) for o in others]]).astype(np.int64))
+        by_word = pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[ends], ids.values)
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        return by_word.take(pa.array(np.where(is_plain, np.cumsum(is_plain) - 1, is_plain.sum() + np.cumsum(~is_plain) - 1)))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids: its tokens, parted by spaces."""
+        tokens = pa.LargeListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
+        return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Per text its ids as little-endian 32-bit integers and their decoded text."""
-        split = []
-        for text in texts:
-            pieces = self.find_special(text) if any(s in text for s in self.special) else [text]
-            chunks: list[str] = []
-            for n, piece in enumerate(pieces):
-                chunks += ["\0 " + piece] if n % 2 else _chunks(piece)
-            split.append(chunks)
-        if self.chars > REMEMBERED_CHARS:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        if len(self.chunk_ids) > REMEMBERED_WORDS:
             self.forget_rare()
-        found = set().union(*split)
-        new = {c: self.find_words(c) for c in found.difference(self.chunk_ids) if c[:2] != "\0 "}
-        self.again |= found & self.chunk_ids.keys()
-        self.learn(set().union(*new.values()).difference(self.words))
-        for chunk, words in new.items():
-            self.chunk_ids[chunk] = b"".join([self.words[w][0] for w in words])
-            self.chunk_tokens[chunk] = " ".join([self.words[w][1] for w in words])
-            self.chars += len(chunk)
-        for token, number in self.special.items():
-            self.chunk_ids["\0 " + token], self.chunk_tokens["\0 " + token] = number.to_bytes(4, "little"), token
-        for chunks in split:
-            yield b"".join(map(self.chunk_ids.__getitem__, chunks)), " ".join(map(self.chunk_tokens.__getitem__, chunks))
-
-
-def _chunks(text: str) -> list[str]:
-    """The parts of a text between white space, composed and lower-cased.
-
-    Each character is lower-cased alone, so a sigma is the same at the end of a word.
-    """
-    if text.isascii():
-        folded = text.lower()
-    else:
-        folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-    # str.split() also parts at four control characters, which here are symbols.
-    return regex.findall(f"[^{SPACE}]+", folded) if regex.search("[\x1c-\x1f]", folded) else folded.split()
-
-
-def _worker_encoder(vocabulary_json: str) -> WordEncoder:
-    """The encoder that this Python worker keeps between its tasks."""
-    kept = sys.modules.setdefault("tillroll_worker_encoders", types.ModuleType("tillroll_worker_encoders"))
-    name = hashlib.sha256(vocabulary_json.encode()).hexdigest()
-    if not hasattr(kept, name):
-        setattr(kept, name, WordEncoder(vocabulary_json))
-    return getattr(kept, name)
+        known = pc.index_in(coded.dictionary, value_set=self.chunks)
+        new = known.is_null()
+        self.again[known.drop_null().to_numpy()] = True
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        is_new = new.to_numpy(zero_copy_only=False)
+        place[is_new] = len(self.chunks) + np.arange(is_new.sum())
+        words = coded.dictionary.filter(new)
+        self.chunks = pa.concat_arrays([self.chunks, words])
+        self.chunk_ids = pa.concat_arrays([self.chunk_ids, self._word_ids(words)])
+        self.again = np.concatenate([self.again, np.zeros(len(words), bool)])
+
+        by_word = self.chunk_ids.take(pa.array(place[coded.indices.to_numpy()]))
+        ends = by_word.offsets.to_numpy()[split.offsets.to_numpy()]
+        ids = pa.LargeListArray.from_arrays(ends, by_word.values)
+        data = ids.values.to_numpy().astype("<u4", copy=False)
+        for start, end, text in zip(ends[:-1], ends[1:], self.decode(ids)):
+            yield data[start:end].tobytes(), text.as_py()
 
 
 def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -209,17 +334,15 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
     Rows are handled alone, so repeated rows repeat; other columns are not read.
     """
     rows = docs.select(id_col, text_col).toDF("id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
+    encoder = WordEncoder(vocabulary_json)
 
     def encode_batches(batches):
-        encoder = _worker_encoder(shared.value)
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             at = 0
             while at < len(batch):
-                # A part of about a million characters at a time, or one longer text.
                 part, chars = [], 0
-                while at + len(part) < len(batch) and chars < 1_000_000:
+                while at + len(part) < len(batch) and chars < PART_CHARS:
                     part.append(texts[at + len(part)].as_py() or "")
                     chars += len(part[-1])
                 coded = list(encoder.encode(part))
@@ -227,11 +350,11 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
                            pa.array([hashlib.sha256(c).hexdigest() for c, _ in coded]),
                            pa.array([hashlib.sha256(t.encode()).hexdigest() for _, t in coded])]
                 if with_content:
-                    columns += [pa.array([memoryview(c).cast("I").tolist() for c, _ in coded], pa.list_(pa.int32())),
-                                pa.array([t for _, t in coded])]
+                    numbers = np.frombuffer(b"".join([c for c, _ in coded]), "<i4")
+                    ends = np.cumsum([0, *(len(c) // 4 for c, _ in coded)], dtype=np.int32)
+                    columns += [pa.ListArray.from_arrays(ends, numbers), pa.array([t for _, t in coded])]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "i", "d", "ids", "decoded"][:len(columns)])
                 at += len(part)
-        encoder.forget_rare()
 
     kind = rows.schema["id"].dataType.simpleString()
     names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids", "decoded"] * with_content

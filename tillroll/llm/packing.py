@@ -24,17 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.bpe import byte_symbols
+from tillroll.llm.bpe import PIECES, PLAIN, byte_symbols
 
 #: Bytes of text encoded at a time, unless a single text is longer.
 PART_BYTES = 4 << 20
 #: Strings handed to the library at a time; its results take far more room than the ids.
 CALL_STRINGS = 5_000
-#: Composed Latin letters beyond ASCII; the dotted capital I is left out, as its lower case is two characters.
-LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
-#: Words that can be lower-cased and cut into pieces here; a special token is written with "<|".
-PLAIN = rf"^[\x00-\x7f{LATIN}]*$"
-PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+"
 
 
 def tokenizer_of(vocabulary_json: str) -> Tokenizer:
@@ -95,6 +90,7 @@ class WordIds:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary
+        # A special token is written with "<|".
         plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring(words, "<|"))
         plain_ids, plain_sizes = self._plain_ids(words.filter(plain))
         other_ids, other_sizes = self._other_ids(words.filter(pc.invert(plain)).to_pylist())
