@@ -206,6 +206,16 @@ def test_encoding_stays_the_same_when_words_are_forgotten(texts):
     assert list(encoder.encode(texts)) == first
 
 
+def test_mixing_sends_its_schedule_without_python_workers(spark, monkeypatch):
+    docs = frame(spark, ["x"] * 6, ["a", None, "b"] * 2)
+
+    def refuse(*_, **__):
+        raise AssertionError("rows sent as Python objects are unpacked by Python workers")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    assert sorted(r["source"] or "" for r in mixing.mixing_order(docs).collect()) == ["", "", "a", "a", "b", "b"]
+
+
 def test_shards_are_even_and_gapless(spark, texts):
     docs = frame(spark, texts).select("doc_id", "text", "n")
     got = sharding.shuffle_into_shards(docs, 8, seed=3, bucket_rows=10).collect()

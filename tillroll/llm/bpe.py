@@ -35,7 +35,7 @@ LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
 PLAIN = rf"^[\x00-\x7f{LATIN}]*$"
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+"
 #: Characters of text encoded at a time, unless a single text is longer.
-PART_CHARS = 2_000_000
+PART_CHARS = 1_000_000
 #: A task forgets words that did not come up again when it remembers more than so many.
 REMEMBERED_WORDS = 200_000
 #: A level of the trie with fewer words is not worth a visit; what is left are long words.

@@ -17,6 +17,7 @@ import heapq
 import math
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,10 @@ def _with_turns(docs: DataFrame, weights: Mapping | None, id_col: str, source_co
              for s, k, turn, release, deadline in (frame_schedule(shares, turns) if shares else [])]
     # The frame has one row per turn: at most ten per source, or FRAME_TURNS.
     kind = docs.schema[source_col].dataType.simpleString()
-    table = docs.sparkSession.createDataFrame(frame, f"s {kind}, share long, parts long, k long, at long, frees long, due long")
+    # As Arrow columns they reach Spark without Python workers, which would take memory beside those of other operators.
+    names = ["s", "share", "parts", "k", "at", "frees", "due"]
+    columns = pa.table([pa.array([turn[n] for turn in frame]) for n in range(len(names))], names)
+    table = docs.sparkSession.createDataFrame(columns, f"s {kind}, share long, parts long, k long, at long, frees long, due long")
     sources = F.broadcast(table.where("k = 0").select(F.col("s").alias("__s"), F.struct("share", "parts").alias("__source")))
     slots = F.broadcast(table.select(F.col("s").alias("__t"), F.col("k").alias("__k"), F.struct("at", "frees", "due").alias("__slot")))
 
