@@ -15,6 +15,7 @@ from collections import Counter
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -403,3 +404,21 @@ def test_rows_that_share_or_lack_an_id_are_dropped_by_their_own_text(spark):
     assert Counter(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == Counter(alone + [(5, copy)])
     docs = spark.createDataFrame([(i, near if i == 5 and t == copy else t) for i, t in rows], docs.schema).repartition(4)
     assert Counter(map(tuple, near_dedup.drop_near_duplicates(docs).collect())) == Counter(alone + [(1, copy)])
+
+
+def test_workers_hold_no_texts_after_their_last_batch():
+    class Frame:
+        columns, schema = ["doc_id", "text"], None
+
+        def mapInArrow(self, work, schema):
+            return work
+
+    def batches():
+        yield pa.RecordBatch.from_pydict({"doc_id": range(2000), "text": ["a calm text " * 100] * 2000})
+
+    before, rows = pa.total_allocated_bytes(), 0
+    for batch in toxicity.drop_toxic(Frame(), {"": -3.0})(batches()):
+        rows += len(batch)
+    assert rows == 2000
+    # Spark's writer, like this loop, still holds the last batch here.
+    assert pa.total_allocated_bytes() - before < 100_000

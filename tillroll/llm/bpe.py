@@ -28,6 +28,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tillroll.llm.workers import returning_memory
+
 END = "</w>"
 #: Composed Latin letters beyond ASCII; the dotted capital I is left out, as its lower case is two characters.
 LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
@@ -359,7 +361,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
     kind = rows.schema["id"].dataType.simpleString()
     names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids", "decoded"] * with_content
     content = ", ids array<int>, decoded string" if with_content else ""
-    coded = rows.mapInArrow(encode_batches, f"id {kind}, n long, i string, d string{content}")
+    coded = rows.mapInArrow(returning_memory(encode_batches), f"id {kind}, n long, i string, d string{content}")
     return coded.toDF(*names)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import BROADCAST_IDS, NUMBER, numbered, without_ids
 from tillroll.llm.text_hashes import Hasher, mixed, parts, word_hashes
+from tillroll.llm.workers import returning_memory
 from tillroll.operators.graph import components_of_edges, connected_components
 from tillroll.sinks.storage import ensure_checkpoint_dir
 
@@ -96,7 +97,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary())], ["id", "n", "same", "sketch"])
 
-    return docs.mapInArrow(sketch, "id long, n long, same binary, sketch binary")
+    return docs.mapInArrow(returning_memory(sketch), "id long, n long, same binary, sketch binary")
 
 
 def _listed(texts: DataFrame, similarity: float) -> DataFrame:
@@ -109,7 +110,7 @@ def _listed(texts: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])), batch.column(0).take(pa.array(row)),
                                               batch.column(1).take(pa.array(row))], ["hash", "id", "n"])
 
-    entries = texts.select("id", "n", "sketch").mapInArrow(spread, "hash long, id long, n long")
+    entries = texts.select("id", "n", "sketch").mapInArrow(returning_memory(spread), "hash long, id long, n long")
     common = entries.groupBy("hash").count().where("count > 1")
     # Ordered by rarity, two similar sketches share one of their first hashes.  Hashes of one text alone come first.
     shared = (entries.join(common, "hash").groupBy("id", "n")
@@ -132,7 +133,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             likely = pa.array(value >= min(similarity / 2, SHARED_LEAST / SKETCH))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(value)], ["a", "b", "estimate"]).filter(likely)
 
-    return pairs.select("a", "b", "a_sketch", "b_sketch").mapInArrow(estimate, "a long, b long, estimate double")
+    return pairs.select("a", "b", "a_sketch", "b_sketch").mapInArrow(returning_memory(estimate), "a long, b long, estimate double")
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -197,7 +198,7 @@ def _linked_within(docs: DataFrame, members: DataFrame, few: bool, similarity: f
         return pa.table({"node": ids, "component": link_sets(ids, sets, similarity)})
 
     sets = (docs.join(F.broadcast(members) if few else members, "id").select("id", "text", "group")
-            .mapInArrow(full_sets, "id long, group long, set binary"))
+            .mapInArrow(returning_memory(full_sets), "id long, group long, set binary"))
     return sets.groupBy("group").applyInArrow(link, "node long, component long").distinct()
 
 
@@ -225,10 +226,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, similarity: float, words: int) -
                 kept.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    sets = docs.join(ids, "id", "left_semi").mapInArrow(full_sets, "id long, set binary")
+    sets = docs.join(ids, "id", "left_semi").mapInArrow(returning_memory(full_sets), "id long, set binary")
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("set").alias(f"{end}_set")), end)
-    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long").checkpoint()
+    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(returning_memory(compare), "a long, b long").checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS,

@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.workers import returning_memory
 from tillroll.sinks.storage import ensure_checkpoint_dir
 
 #: Labelled rows that the model is fitted on, about; more are thinned out evenly by a hash of their ids.
@@ -33,6 +34,8 @@ WORD = re.compile(r"[^\W\d_]+")
 CAPITALS = re.compile(r"\b[A-Z]{4,}\b")
 #: A task remembers the forms of so many words.
 REMEMBERED_WORDS = 150_000
+#: Rows are filtered so many at a time, because what stays is a copy.
+FILTERED_ROWS = 1000
 
 
 def _shouted(text: str) -> bool:
@@ -94,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counts)],
                                          ["voter", "clean", "toxic"])
 
-    tallied = sample.select("text", "toxic").mapInArrow(tally, "voter string, clean long, toxic long")
+    tallied = sample.select("text", "toxic").mapInArrow(returning_memory(tally), "voter string, clean long, toxic long")
     totals = tallied.groupBy("voter").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
     clean, toxic = next(((r["clean"], r["toxic"]) for r in totals.where("voter = ''").collect()), (0, 0))
     if not clean or not toxic:
@@ -122,7 +125,7 @@ def _ballots(sample: DataFrame, voters: list[str]) -> tuple[np.ndarray, np.ndarr
             rows = [[place[v] for v in votes(t.as_py(), scan) if v in place] for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), batch.column(1)], ["votes", "toxic"])
 
-    rows = sample.select("text", "toxic").mapInArrow(cast, "votes array<int>, toxic int").collect()
+    rows = sample.select("text", "toxic").mapInArrow(returning_memory(cast), "votes array<int>, toxic int").collect()
     ballots = np.zeros((len(rows), len(voters)), np.float32)
     for ballot, row in zip(ballots, rows):
         ballot[row["votes"]] = 1
@@ -202,7 +205,7 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1), weights, scan))], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(add_up, f"id {kind}, score double")
+    scored = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(returning_memory(add_up), f"id {kind}, score double")
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -213,9 +216,11 @@ def drop_toxic(docs: DataFrame, weights: dict[str, float], text_col: str = "text
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = _scanner(list(weights))
         for batch in batches:
-            yield batch.filter(pa.array(scores(batch.column(place), weights, scan) < THRESHOLD))
+            for start in range(0, len(batch), FILTERED_ROWS):
+                rows = batch.slice(start, FILTERED_ROWS)
+                yield rows.filter(pa.array(scores(rows.column(place), weights, scan) < THRESHOLD))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(returning_memory(keep), docs.schema)
 
 
 def learns(id_col: str = "doc_id") -> Column:
