@@ -12,11 +12,12 @@ from itertools import combinations
 
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duckdb_rows
 from tests.landing_rules import dmy
 from tillroll.operators.affinity import frequent_pairs
-from tillroll.operators.history import as_of, versions
+from tillroll.operators.history import as_of, last_start, versions
 from tillroll.plans import analytics, custom_reports, duckdb_sql, history, landing
 from tillroll.sinks.tables import TableTarget
 from tillroll.sources.workbooks import decode_workbook
@@ -105,6 +106,26 @@ def test_versions_and_as_of_on_odd_states(spark):
                                                 (6, None, None), (7, None, None)]
 
 
+def test_profit_by_country_is_summed_between_version_starts(spark):
+    # Made-up customers: a moves at a midnight and again within a day, b is unknown before its first version.
+    given = [("a", None, "W"), ("a", "2024-01-05 00:00:00Z", "X"), ("a", "2024-01-09 00:00:00.000001Z", None), ("b", "1969-12-31 00:00:00Z", "Z")]
+    versions_of = spark.createDataFrame(given, "customer_id string, since string, country string").select(
+        "customer_id", F.col("since").cast("timestamp").alias("valid_from"), "country")
+    lines = [("a", "4/1/2024", 1.005), ("a", "05/1/2024", 2.0), ("a", "9/1/2024", 4.0), ("a", "9/1/2024", 4.0), ("a", "10/1/2024", 8.0),
+             ("a", "1/1/2030", None), ("b", "30/12/1969", 1.0), ("b", "31/12/1969", 2.0), ("b", "1/1/1970", 4.0), ("c", "5/1/2024", 1.0),
+             (None, "5/1/2024", None), ("", "1/1/0001", 2.0), ("a", "31/2/2024", 99.0), ("a", "2024-01-05", 99.0), ("a", None, 99.0)]
+    orders = spark.createDataFrame(lines, "customer_id string, order_date string, profit double")
+    got = history.profit_by_country_then_and_now(orders, versions_of)
+    assert_same_rows(map(tuple, got.collect()), [("W", None, 1, 1.01), ("X", None, 3, 10.0), (None, "Z", 1, 1.0), ("Z", "Z", 2, 6.0), (None, None, 5, 11.0)])
+    ever = versions_of.where("valid_from IS NULL")
+    assert_same_rows(map(tuple, history.profit_by_country_then_and_now(orders, ever).collect()), [("W", "W", 6, 19.01), (None, None, 6, 10.0)])
+
+    # A year of days, but two starts: lines are shuffled by the start before them, not by their day.
+    daily = spark.range(366).select(F.lit("a").alias("customer_id"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    starts = last_start(daily, versions_of.where("customer_id = 'a'"), "day", "at").groupBy("customer_id", "at").count()
+    assert {tuple(r) for r in starts.select(F.unix_seconds("at") / 86_400, "count").collect()} == {(None, 4), (19_727.0, 5), (19_732.0, 357)}
+
+
 def python_pairs(rows, least):
     baskets = defaultdict(set)
     for basket, item in rows:

country_profit_as_of: sum order lines between version starts, not per day

Symptom: the query shuffled more than it read: 119 MB for 0.09 GB of input.
Evidence: lines were summed per customer and day, which hardly merged any (2,588,695 rows left the scan of 3,232,180 lines), and the sums were shuffled again to meet the customer history.
Fix: a customer's country can only change where some version starts, so lines are now summed per customer and period between such starts. The day is looked up in a broadcast calendar with one row a day, whatever the size of the tables. The customer key is also no longer sent twice with each sum.
Effect: at 1 GB of input CPU 1343 -> 1400 s, shuffle 1.14 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 95 -> 106 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 7997 -> 7031 s, shuffle 7.09 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 131 -> 113 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1626 -> 1284 s, shuffle 1.02 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 117 -> 94 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -34,11 +34,12 @@ def as_of(events: DataFrame, history: DataFrame, key: str, at: str, value: str,
 
     ``history`` has <key>, valid_from and ``value``; a version counts from its
     very start.  Both columns are NULL for keys without history, ``then`` also
-    before the first version.  Events and versions of a key pass by in one
-    sorted stream that carries the last value along, so no pairs are formed.
-    Sum up events of a time and key first where a key has very many of them.
+    before the first version.  A NULL time is before all dated versions.  Events
+    and versions of a key pass by in one sorted stream that carries the last
+    value along, so no pairs are formed.  Sum up events of a time and key first
+    where a key has very many of them.
     """
-    columns = [F.col(f"`{c}`") for c in events.columns]
+    columns = [F.col(f"`{c}`") for c in events.columns if c != key]
     # A struct around the value tells "NULL as of then" from "no version yet".
     carried = F.struct(F.col(value).alias("v"))
     stream = events.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*columns).alias("_event"),
@@ -51,4 +52,27 @@ def as_of(events: DataFrame, history: DataFrame, key: str, at: str, value: str,
     all_of_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (stream.withColumns({"_then": F.last("_value", True).over(so_far), "_now": F.last("_value", True).over(all_of_key)})
             .where(F.col("_event").isNotNull())
-            .select("_event.*", F.col("_then.v").alias(then), F.col("_now.v").alias(now)))
+            .select(*[F.col("_key").alias(c) if c == key else F.col("_event").getField(c).alias(c) for c in events.columns],
+                    F.col("_then.v").alias(then), F.col("_now.v").alias(now)))
+
+
+def last_start(events: DataFrame, history: DataFrame, day: str, name: str) -> DataFrame:
+    """``events`` with their ``day`` replaced by ``name``, the last midnight by then at which a version had newly started.
+
+    Every key has the same value at both midnights (in UTC), so events can be
+    summed per key and ``name`` before :func:`as_of`: far fewer groups than days
+    where versions start on some days only.  NULL before the first start.  Days
+    are looked up in a calendar from the first start to the last, which has one
+    row a day however many keys, versions and events there are.
+    """
+    micros, a_day = F.unix_micros("valid_from"), 86_400_000_000
+    midnight = ((micros + F.pmod(-micros, F.lit(a_day))) / a_day).cast("int")
+    starts = sorted(row[0] for row in history.where("valid_from IS NOT NULL").select(midnight).distinct().collect())
+    if not starts:
+        return events.drop(day).withColumn(name, F.lit(None).cast("timestamp"))
+    periods = events.sparkSession.createDataFrame(zip(starts, [*starts[1:], starts[-1] + 1]), "start int, next int")
+    calendar = periods.select(F.explode(F.sequence("start", F.col("next") - 1)).alias("_day"),
+                              F.timestamp_seconds(F.col("start") * F.lit(86_400).cast("long")).alias(name))
+    # All days from the last start on are alike.
+    looked_up = events.withColumn("_day", F.least(F.unix_date(day), F.lit(starts[-1]))).drop(day)
+    return looked_up.join(F.broadcast(calendar), "_day", "left").drop("_day")

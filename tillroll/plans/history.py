@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import merge_money_parts, money_parts, round_money
 from tillroll.functions.text import dmy_date, valid_key
-from tillroll.operators.history import as_of, versions
+from tillroll.operators.history import as_of, last_start, versions
 from tillroll.plans import retail
 from tillroll.plans.landing import ingest_customer_workbooks, landing_target
 from tillroll.sinks.storage import ensure_checkpoint_dir
@@ -82,14 +82,14 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def profit_by_country_then_and_now(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Lines and exact profit by the country customers had when they ordered and the one they have now.
 
-    Takes order lines dated d/m/yyyy.  Lines are summed per customer and day
-    before they meet the history, so the busiest customer is a few thousand rows.
+    Takes order lines dated d/m/yyyy.  Before lines meet the history, they are
+    summed per customer and period in which no version of any customer starts,
+    so the busiest customer is a few thousand rows at most.
     """
     days = orders.select("customer_id", dmy_date("order_date").alias("day"), round_money("profit").alias("profit")).where("day IS NOT NULL")
-    daily = days.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("lines"), *money_parts("profit", "profit"))
-    # Midnight in UTC, whatever the session's time zone.
-    timed = daily.withColumn("at", F.timestamp_seconds(F.unix_date("day") * F.lit(86400).cast("long")))
-    placed = as_of(timed, history, "customer_id", "at", "country", "country_then", "country_now")
+    summed = last_start(days, history, "day", "at").groupBy("customer_id", "at").agg(
+        F.count(F.lit(1)).alias("lines"), *money_parts("profit", "profit"))
+    placed = as_of(summed, history, "customer_id", "at", "country", "country_then", "country_now")
     return placed.groupBy("country_then", "country_now").agg(
         F.sum("lines").alias("lines"), merge_money_parts("profit").alias("profit"))
 
